@@ -11,9 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from realty_lake.jobs.sql_parts import SALES_FACTS
 from realty_lake.operators import sales
 from realty_lake.plans import lake
 from realty_lake.plans.landing import land_deliveries, read_landed_zone
+from realty_lake.plans import landing
+from realty_lake.plans.reconcile import reconcile, reconcile_or_fail
+from realty_lake.schemas import ANALYTIC_SCHEMA, RAW_COLUMNS
 from realty_lake.sources.tables import read_table
 from realty_lake.workspace import run_folder
 
@@ -74,7 +78,69 @@ def sales_by_day_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_by_day_state(run_lake(spark, tables_dir).refresh.analytic)
 
 
+SALES_BY_DAY_STATE_SQL = f"""WITH {SALES_FACTS}
+SELECT date, property_state, count(*) AS n_sales, CAST(sum(value) AS BIGINT) AS total_value
+FROM facts GROUP BY date, property_state"""
+
+
 def quarter_sales_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state totals of the first quarter of 2024, reading only those date partitions."""
     analytic = run_lake(spark, tables_dir).refresh.analytic
     return sales.quarter_sales_by_state(analytic, "2024-01-01", "2024-03-31")
+
+
+QUARTER_SALES_BY_STATE_SQL = f"""WITH {SALES_FACTS}
+SELECT property_state, count(*) AS n_sales, CAST(sum(value) AS BIGINT) AS total_value,
+       count(DISTINCT date) AS n_days
+FROM facts WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' GROUP BY property_state"""
+
+
+LAND_RAW_ZONE_SQL = f"""WITH {SALES_FACTS}
+SELECT regexp_extract(source_file, 'transactions/(.*)$', 1) AS file, {", ".join(RAW_COLUMNS)}
+FROM current_rows"""
+
+TABLE_SHAPE_SQL = f"""WITH {SALES_FACTS}
+SELECT count(*) AS n_rows, {len(ANALYTIC_SCHEMA.fields)} AS n_columns, '{ANALYTIC_SCHEMA.simpleString()}' AS schema
+FROM current_rows"""
+
+REFRESH_LAKE_SQL = f"""WITH {SALES_FACTS}
+SELECT 'trusted' AS zone, property_state AS part_value, count(*) AS n_rows FROM facts GROUP BY property_state
+UNION ALL
+SELECT 'analytic', strftime(date, '%Y-%m-%d'), count(*) FROM facts GROUP BY date"""
+
+
+def lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each raw file in the raw, trusted and analytic zones after a refresh; fails on a mismatch."""
+    run = run_lake(spark, tables_dir)
+    report = reconcile(read_table(spark, tables_dir, "landed_sales"), run.refresh.trusted, run.refresh.analytic)
+    return reconcile_or_fail(report, run_folder(spark, "reconciliation"))
+
+
+LAKE_RECONCILIATION_SQL = f"""WITH {SALES_FACTS}
+SELECT source_file, count(*) AS raw_rows, count(*) AS trusted_rows, count(*) AS analytic_rows, true AS ok
+FROM current_rows GROUP BY source_file"""
+
+
+def land_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid batch plan landed as one CSV batch, read back."""
+    plans, rosters, drafts = (read_table(spark, tables_dir, t) for t in ("batch_plans", "agent_rosters", "deal_drafts"))
+    root = run_folder(spark, "pending") + "/transactions"
+    return landing.land_pending_batches(spark, plans, rosters, drafts, root)
+
+
+def _text_or_null(c: str) -> str:
+    return f"nullif({c}, '')"
+
+
+LAND_PENDING_BATCHES_SQL = f"""
+WITH valid AS (SELECT DISTINCT plan_id, batch, num_agents FROM batch_plans WHERE num_agents >= 1)
+SELECT v.batch, CAST(d.row_index AS VARCHAR) AS _c0,
+       {", ".join(_text_or_null("d." + c) + " AS " + c for c in ("seller_name", "seller_cpf", "seller_phone", "buyer_name", "buyer_cpf", "buyer_phone"))},
+       {", ".join(_text_or_null("r." + c) + " AS " + c for c in ("agent_name", "agent_cpf", "agent_phone"))},
+       nullif(replace(d.property_address, chr(10), ', '), '') AS property_address,
+       {_text_or_null("d.property_id")} AS property_id,
+       CAST(d.property_value AS VARCHAR) AS property_value,
+       CAST(d.total_comission_percentage AS VARCHAR) AS total_comission_percentage,
+       CAST(d.agent_comission_share AS VARCHAR) AS agent_comission_share
+FROM deal_drafts d JOIN valid v USING (plan_id)
+JOIN agent_rosters r ON r.plan_id = d.plan_id AND r.slot = d.row_index % v.num_agents"""

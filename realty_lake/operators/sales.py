@@ -8,18 +8,20 @@ state and agent), never over raw sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realty_lake.functions import parse_rate, parse_value
 
-_COUNT = F.count(F.lit(1))
+def _count() -> Column:
+    """Rows of a group, NULLs included."""
+    return F.count(F.lit(1))
 
 
 def sales_by_day_state(analytic: DataFrame) -> DataFrame:
     """Sales and total parsed value per batch date and state (NULLs are groups)."""
     return analytic.groupBy("date", "property_state").agg(
-        _COUNT.alias("n_sales"),
+        _count().alias("n_sales"),
         F.sum(parse_value("property_value")).alias("total_value"),
     )
 
@@ -51,7 +53,7 @@ def quarter_sales_by_state(analytic: DataFrame, start: str, end: str) -> DataFra
     """
     in_range = analytic.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return in_range.groupBy("property_state").agg(
-        _COUNT.alias("n_sales"),
+        _count().alias("n_sales"),
         F.sum(parse_value("property_value")).alias("total_value"),
         F.countDistinct("date").alias("n_days"),
     )
@@ -61,7 +63,7 @@ def commission_by_agent_month(facts: DataFrame) -> DataFrame:
     """Per agent and calendar month: sales, sold value, commission and the agent's earnings."""
     rows = facts.where(F.col("agent_id").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy("agent_id", "month").agg(
-        _COUNT.alias("n_sales"),
+        _count().alias("n_sales"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("total_value"),
         F.coalesce(F.sum("commission"), F.lit(0.0)).alias("commission"),
         F.coalesce(F.sum("agent_amount"), F.lit(0.0)).alias("earnings"),
@@ -78,7 +80,7 @@ def top_agents_by_state(facts: DataFrame, k: int = 5) -> DataFrame:
         F.col("property_state").isNotNull() & F.col("agent_id").isNotNull() & F.col("value").isNotNull()
     )
     totals = rows.groupBy("property_state", "agent_id").agg(
-        F.sum("value").alias("total_value"), _COUNT.alias("n_sales")
+        F.sum("value").alias("total_value"), _count().alias("n_sales")
     )
     order = Window.partitionBy("property_state").orderBy(F.desc("total_value"), F.asc("agent_id"))
     ranked = totals.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
@@ -93,7 +95,7 @@ def agent_monthly_rank(facts: DataFrame) -> DataFrame:
     table than the agents, and joined back.
     """
     rows = facts.where(F.col("agent_id").isNotNull() & F.col("month").isNotNull())
-    counts = rows.groupBy("month", "agent_id").agg(_COUNT.alias("n_sales"))
+    counts = rows.groupBy("month", "agent_id").agg(_count().alias("n_sales"))
     levels = counts.groupBy("month", "n_sales").agg(F.sum("n_sales").alias("level_rows"))
     ranks = levels.select(
         "month",
@@ -140,7 +142,7 @@ def state_month_rollup(facts: DataFrame) -> DataFrame:
     or month.
     """
     rolled = facts.rollup("property_state", "month").agg(
-        _COUNT.alias("n_sales"),
+        _count().alias("n_sales"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("total_value"),
         F.grouping_id().alias("gid"),
     )
@@ -162,7 +164,7 @@ def price_quantiles_by_state(facts: DataFrame) -> DataFrame:
     """
     rows = facts.where(F.col("property_state").isNotNull() & F.col("value").isNotNull())
     agg = rows.groupBy("property_state").agg(
-        _COUNT.alias("n"), F.percentile(F.col("value"), F.array(*map(F.lit, QUANTILES))).alias("q")
+        _count().alias("n"), F.percentile(F.col("value"), F.array(*map(F.lit, QUANTILES))).alias("q")
     )
     return agg.select(
         "property_state", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["p10", "p50", "p90"])]
@@ -197,7 +199,7 @@ def state_share_shift(facts: DataFrame) -> DataFrame:
     counts.
     """
     rows = facts.where(F.col("month").isNotNull())
-    counts = rows.groupBy("property_state", "month").agg(_COUNT.alias("n_sales"))
+    counts = rows.groupBy("property_state", "month").agg(_count().alias("n_sales"))
     months = counts.groupBy("month").agg(F.sum("n_sales").alias("month_sales"))
     months = months.withColumn("first_month", F.min("month").over(Window.partitionBy()))
     shares = counts.join(months, "month").withColumn("share", F.col("n_sales") / F.col("month_sales"))

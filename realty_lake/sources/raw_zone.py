@@ -122,9 +122,17 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COL
 
 
 def land_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Run :func:`write_csv_files` now and return its manifest as a small checkpointed table."""
-    manifest = write_csv_files(rows, root, columns)
-    return manifest.checkpoint(eager=True)
+    """Run :func:`write_csv_files` now; return its manifest, stored as a table of this run.
+
+    Storing the manifest (instead of caching or checkpointing the lazy one)
+    makes the file writes happen exactly once, in a single job.
+    """
+    from realty_lake.workspace import run_folder
+
+    spark = rows.sparkSession
+    manifest_path = run_folder(spark, "landing-manifest")
+    write_csv_files(rows, root, columns).write.parquet(manifest_path)
+    return spark.read.parquet(manifest_path)
 
 
 def scan_raw_zone(spark: SparkSession, root: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:

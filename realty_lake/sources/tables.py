@@ -51,3 +51,21 @@ def file_in_zone(source_file: str = "source_file") -> F.Column:
     path = F.col(source_file)
     tail = F.regexp_extract(path, r"transactions/(.*)$", 1)
     return F.when(tail != "", tail).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
+
+
+# Largest word list accepted by word_list(); the lists are a fixed lookup table.
+MAX_WORD_LIST = 100_000
+
+
+def word_list(words: DataFrame, list_name: str) -> list[str]:
+    """The words of one list of ``word_lists``, by index.
+
+    ``word_lists`` is a fixed lookup table of a few hundred rows, so one list
+    is brought to the driver and used as a literal; the size is checked first
+    so a wrong input cannot flood the driver.
+    """
+    rows = words.where(F.col("list_name") == list_name).select("word_index", "word")
+    n = rows.count()
+    if n > MAX_WORD_LIST:
+        raise ValueError(f"word list {list_name!r} has {n} entries, more than {MAX_WORD_LIST}")
+    return [r.word for r in sorted(rows.collect(), key=lambda r: r.word_index)]
