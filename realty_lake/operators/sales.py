@@ -201,7 +201,7 @@ def state_share_shift(facts: DataFrame) -> DataFrame:
     rows = facts.where(F.col("month").isNotNull())
     counts = rows.groupBy("property_state", "month").agg(_count().alias("n_sales"))
     months = counts.groupBy("month").agg(F.sum("n_sales").alias("month_sales"))
-    months = months.withColumn("first_month", F.min("month").over(Window.partitionBy()))
+    months = months.withColumn("first_month", counts.agg(F.min("month")).scalar())
     shares = counts.join(months, "month").withColumn("share", F.col("n_sales") / F.col("month_sales"))
     previous = shares.select(
         "property_state",

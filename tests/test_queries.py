@@ -7,7 +7,7 @@ regular scale.
 import pytest
 
 from oracle import assert_same_rows, tables_dir
-from realty_lake.jobs import lake, quality, rules, sales
+from realty_lake.jobs import lake, people, quality, rules, sales
 
 CHECKS = [
     (rules.normalize_phone, rules.NORMALIZE_PHONE_SQL),
@@ -47,6 +47,14 @@ CHECKS = [
     (lake.quarter_sales_by_state, lake.QUARTER_SALES_BY_STATE_SQL),
     (lake.lake_reconciliation, lake.LAKE_RECONCILIATION_SQL),
     (lake.land_pending_batches, lake.LAND_PENDING_BATCHES_SQL),
+    (people.person_dimension, people.PERSON_DIMENSION_SQL),
+    (people.phone_history_scd2, people.PHONE_HISTORY_SCD2_SQL),
+    (people.name_variants_per_cpf, people.NAME_VARIANTS_PER_CPF_SQL),
+    (people.repeat_buyers, people.REPEAT_BUYERS_SQL),
+    (people.agent_client_reach, people.AGENT_CLIENT_REACH_SQL),
+    (people.property_sales_history, people.PROPERTY_SALES_HISTORY_SQL),
+    (people.property_latest_owner, people.PROPERTY_LATEST_OWNER_SQL),
+    (people.ownership_chain_breaks, people.OWNERSHIP_CHAIN_BREAKS_SQL),
 ]
 
 
