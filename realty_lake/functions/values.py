@@ -38,6 +38,16 @@ def _check_digit(total: Column) -> Column:
     return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
 
 
+def bind(value: Column, body) -> Column:
+    """``body(x)`` with ``x`` bound to ``value`` evaluated once.
+
+    Column expressions are trees, so using a sub-expression many times copies
+    it; binding it to a lambda variable keeps the tree small when ``value`` is
+    itself large (for example a generated column).
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def cpf_is_valid(cpf: Column | str) -> Column:
     """True when the number has 11 digits, not all equal, and both check digits hold.
 
@@ -45,17 +55,19 @@ def cpf_is_valid(cpf: Column | str) -> Column:
     d11 = c(11 d1 + ... + 3 d9 + 2 d10), where c(s) is 0 when s mod 11 < 2
     and 11 - s mod 11 otherwise.  Punctuation is ignored.
     """
-    d = ascii_digits(cpf)
-    digit = [F.substring(d, i, 1).cast("int") for i in range(1, 12)]
-    first = sum((F.lit(10 - i) * digit[i] for i in range(9)), F.lit(0))
-    second = sum((F.lit(11 - i) * digit[i] for i in range(10)), F.lit(0))
-    ok = (
-        (F.length(d) == 11)
-        & ~d.rlike(r"^([0-9])\1{10}$")
-        & (digit[9] == _check_digit(first))
-        & (digit[10] == _check_digit(second))
-    )
-    return F.when(F.length(d) == 11, ok).otherwise(F.lit(False))
+
+    def check(d: Column) -> Column:
+        digit = [F.substring(d, i, 1).cast("int") for i in range(1, 12)]
+        first = sum((F.lit(10 - i) * digit[i] for i in range(9)), F.lit(0))
+        second = sum((F.lit(11 - i) * digit[i] for i in range(10)), F.lit(0))
+        ok = (
+            ~d.rlike(r"^([0-9])\1{10}$")
+            & (digit[9] == _check_digit(first))
+            & (digit[10] == _check_digit(second))
+        )
+        return F.when(F.length(d) == 11, ok).otherwise(F.lit(False))
+
+    return F.coalesce(bind(ascii_digits(cpf), check), F.lit(False))
 
 
 def cpf_check_digits(first_nine: Column) -> Column:
