@@ -7,7 +7,7 @@ regular scale.
 import pytest
 
 from oracle import assert_same_rows, tables_dir
-from realty_lake.jobs import lake, people, quality, rules, sales
+from realty_lake.jobs import columns, lake, people, quality, rules, sales
 
 CHECKS = [
     (rules.normalize_phone, rules.NORMALIZE_PHONE_SQL),
@@ -55,6 +55,12 @@ CHECKS = [
     (people.property_sales_history, people.PROPERTY_SALES_HISTORY_SQL),
     (people.property_latest_owner, people.PROPERTY_LATEST_OWNER_SQL),
     (people.ownership_chain_breaks, people.OWNERSHIP_CHAIN_BREAKS_SQL),
+    (columns.map_columns_native, columns.MAP_COLUMNS_SQL),
+    (columns.rename_state_column, columns.RENAME_COLUMN_SQL),
+    (columns.drop_uncleaned_columns, columns.DROP_COLUMNS_SQL),
+    (columns.strip_marker, columns.STRIP_COLUMN_MARKER_SQL),
+    (columns.csv_scan, columns.CSV_SCAN_SQL),
+    (columns.file_lineage, columns.FILE_LINEAGE_SQL),
 ]
 
 
