@@ -24,8 +24,8 @@ from realty_lake.functions import (
 from realty_lake.schemas import ANALYTIC_COLUMNS, RAW_COLUMNS, ROLES
 
 
-def analytic_rows(current: DataFrame) -> DataFrame:
-    """The analytic zone's 18 columns computed from current landed rows."""
+def analytic_rows(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The analytic zone's 18 columns computed from current landed rows, then the ``keep`` columns."""
     cleaned = {
         "filepath": F.col("source_file"),
         "seller_phone": normalize_phone("seller_phone"),
@@ -37,7 +37,7 @@ def analytic_rows(current: DataFrame) -> DataFrame:
         "property_state": state_or_null("property_address"),
         "date": batch_date("source_file"),
     }
-    return current.select(*[cleaned.get(c, F.col(c)).alias(c) for c in ANALYTIC_COLUMNS])
+    return current.select(*[cleaned.get(c, F.col(c)).alias(c) for c in ANALYTIC_COLUMNS], *keep)
 
 
 def sales_facts(current: DataFrame) -> DataFrame:

@@ -49,40 +49,50 @@ def _write_partitioned(df: DataFrame, root: str, key: str) -> None:
     )
 
 
-def _trusted_storage_schema() -> T.StructType:
+def trusted_storage_schema(extra: T.StructType | None = None) -> T.StructType:
+    """Schema of stored trusted rows: data columns, the long-state text, ``extra``, then the partition."""
     data = [c for c in TRUSTED_COLUMNS if c != "property_state"]
-    return T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in [*data, STATE_TEXT, "property_state"]]
-    )
+    fields = [T.StructField(c, T.StringType(), True) for c in [*data, STATE_TEXT]]
+    return T.StructType([*fields, *(extra.fields if extra else []), T.StructField("property_state", T.StringType(), True)])
 
 
-def write_trusted(df: DataFrame, root: str) -> None:
-    """Replace the trusted zone at ``root`` with ``df``, partitioned by property_state.
-
-    An empty or NULL state goes to the default partition.
-    """
+def to_trusted_storage(df: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Trusted rows as stored: folder-safe ``property_state`` last, long values kept in STATE_TEXT."""
     state = F.nullif(F.col("property_state"), F.lit(""))
     too_long = F.octet_length(state) > MAX_FOLDER_VALUE_BYTES
-    stored = df.select(
+    return df.select(
         *[F.col(c) for c in TRUSTED_COLUMNS if c != "property_state"],
         F.when(too_long, state).alias(STATE_TEXT),
+        *[F.col(c) for c in extra],
         _folder_safe(state).alias("property_state"),
     )
-    _write_partitioned(stored, root, "property_state")
+
+
+def from_trusted_storage(stored: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Stored trusted rows back to the trusted columns (then ``extra``)."""
+    state = F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("property_state")
+    return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS], *extra)
+
+
+def write_trusted(df: DataFrame, root: str) -> None:
+    """Replace the trusted zone at ``root`` with ``df``, partitioned by property_state.
+
+    An empty or NULL state goes to the default partition.
+    """
+    _write_partitioned(to_trusted_storage(df), root, "property_state")
 
 
 def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:
     """Read the trusted zone with an explicit schema; ``states`` prunes partitions."""
-    stored = spark.read.schema(_trusted_storage_schema()).parquet(root)
+    stored = spark.read.schema(trusted_storage_schema()).parquet(root)
     if states is not None:
         stored = stored.where(F.col("property_state").isin(states))
-    state = F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("property_state")
-    return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS])
+    return from_trusted_storage(stored)
 
 
 def scan_trusted_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Rows per stored state partition (partition values as written)."""
-    stored = spark.read.schema(_trusted_storage_schema()).parquet(root)
+    stored = spark.read.schema(trusted_storage_schema()).parquet(root)
     return stored.groupBy(F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("part_value")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
