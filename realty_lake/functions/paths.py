@@ -13,29 +13,29 @@ from pyspark.sql import functions as F
 STAMP_FORMAT = "yyyy-MM-dd-HHmmss"
 
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_BATCH_FOLDER = r"(?:^|/)batch=([0-9]{4}-[0-9]{2}-[0-9]{2}[^/]*)/part-[^/]*$"
+# The stamp of a raw file path: the last segment when it starts with a date, else the
+# value of a batch= folder directly above a final part- file; a final .csv is not kept.
+_STAMP = (
+    r"^(?:.*/)?(?:([0-9]{4}-[0-9]{2}-[0-9]{2}[^/]*?)(?:\.csv)?"
+    r"|batch=([0-9]{4}-[0-9]{2}-[0-9]{2}[^/]*?)(?:\.csv)?/part-[^/]*)$"
+)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _drop_csv_suffix(x: Column) -> Column:
-    return F.regexp_replace(x, r"\.csv$", "")
-
-
 def batch_stamp(path: Column | str) -> Column:
     """The batch stamp of a raw file path, or NULL.
 
     The file name wins when it starts with a date; otherwise a ``batch=<stamp>``
     folder directly above a final ``part-...`` file is used.  A final '.csv'
-    is not part of the stamp.
+    is not part of the stamp.  One regular expression does both.
     """
     p = _col(path)
-    name = F.regexp_extract(p, r"([^/]*)$", 1)
-    return (
-        F.when(name.rlike(_DATE_PREFIX), _drop_csv_suffix(name))
-        .when(p.rlike(_BATCH_FOLDER), _drop_csv_suffix(F.regexp_extract(p, _BATCH_FOLDER, 1)))
+    return F.coalesce(
+        F.nullif(F.regexp_extract(p, _STAMP, 1), F.lit("")),
+        F.nullif(F.regexp_extract(p, _STAMP, 2), F.lit("")),
     )
 
 
@@ -46,8 +46,11 @@ def stamp_date(stamp: Column | str) -> Column:
 
 
 def batch_date(path: Column | str) -> Column:
-    """The date of the batch a raw file belongs to, from its stamp."""
-    return stamp_date(batch_stamp(path))
+    """The date of the batch a raw file belongs to: its stamp's first ten characters as a date.
+
+    A stamp always starts with ``dddd-dd-dd``, so only the calendar check remains.
+    """
+    return F.substring(batch_stamp(path), 1, 10).try_cast("date")
 
 
 def stamp_time(stamp: Column | str) -> Column:

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from realty_lake.jobs.sql_parts import SALES_FACTS
 from realty_lake.operators import sales
 from realty_lake.operators.facts import analytic_rows, sales_facts
-from realty_lake.sources.tables import current_rows, read_table
+from realty_lake.sources.tables import current_rows_dated, read_table
 
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales facts of the current rows of ``landed_sales``."""
-    return sales_facts(current_rows(read_table(spark, tables_dir, "landed_sales")))
+    return sales_facts(current_rows_dated(read_table(spark, tables_dir, "landed_sales")))
 
 
 def typed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current sale with typed price, rates and commission amounts."""
-    return sales.typed_sales(analytic_rows(current_rows(read_table(spark, tables_dir, "landed_sales"))))
+    return sales.typed_sales(analytic_rows(current_rows_dated(read_table(spark, tables_dir, "landed_sales"))))
 
 
 TYPED_SALES_SQL = f"""WITH {SALES_FACTS}

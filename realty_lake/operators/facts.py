@@ -25,7 +25,10 @@ from realty_lake.schemas import ANALYTIC_COLUMNS, RAW_COLUMNS, ROLES
 
 
 def analytic_rows(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The analytic zone's 18 columns computed from current landed rows, then the ``keep`` columns."""
+    """The analytic zone's 18 columns computed from current landed rows, then the ``keep`` columns.
+
+    A ``date`` column already present (see ``current_rows_dated``) is used as is.
+    """
     cleaned = {
         "filepath": F.col("source_file"),
         "seller_phone": normalize_phone("seller_phone"),
@@ -35,7 +38,7 @@ def analytic_rows(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "buyer_name": strip_name_title("buyer_name"),
         "agent_name": strip_name_title("agent_name"),
         "property_state": state_or_null("property_address"),
-        "date": batch_date("source_file"),
+        "date": F.col("date") if "date" in current.columns else batch_date("source_file"),
     }
     return current.select(*[cleaned.get(c, F.col(c)).alias(c) for c in ANALYTIC_COLUMNS], *keep)
 
@@ -43,6 +46,9 @@ def analytic_rows(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def sales_facts(current: DataFrame) -> DataFrame:
     """Current landed rows (raw text kept) plus typed and derived columns.
 
+    ``current`` may already hold batch, date and month (``current_rows_dated``);
+    otherwise they are derived from each row's file path.
+
     Added: batch, date, month, c0_num, property_state, value, rate, share,
     commission, agent_amount and seller_id / buyer_id / agent_id (bare
     11-digit taxpayer numbers, else NULL).  Columns a query does not use are
@@ -51,14 +57,15 @@ def sales_facts(current: DataFrame) -> DataFrame:
     value = parse_value("property_value")
     rate = parse_rate("total_comission_percentage")
     share = parse_rate("agent_comission_share")
-    date = batch_date("source_file")
+    dated = "date" in current.columns
+    date = F.col("date") if dated else batch_date("source_file")
     return current.select(
         "source_file",
         "landed_at",
         *RAW_COLUMNS,
-        batch_stamp("source_file").alias("batch"),
+        (F.col("batch") if dated else batch_stamp("source_file")).alias("batch"),
         date.alias("date"),
-        F.trunc(date, "month").alias("month"),
+        (F.col("month") if dated else F.trunc(date, "month")).alias("month"),
         F.col("_c0").try_cast("bigint").alias("c0_num"),
         state_or_null("property_address").alias("property_state"),
         value.alias("value"),

@@ -28,6 +28,25 @@ def current_rows(landed: DataFrame) -> DataFrame:
     return landed.join(latest, ["source_file", "landed_at"], "left_semi")
 
 
+def current_rows_dated(landed: DataFrame) -> DataFrame:
+    """Current rows with their file's batch stamp, batch date and month.
+
+    The file-level columns are computed on the per-file aggregate that picks
+    the latest delivery (one row per file, not per sale), and ride along the
+    same join that keeps the current rows, so the path rules run once per file.
+    """
+    from realty_lake.functions import batch_date, batch_stamp
+
+    latest = landed.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    files = latest.select(
+        "source_file",
+        "landed_at",
+        batch_stamp("source_file").alias("batch"),
+        batch_date("source_file").alias("date"),
+    ).withColumn("month", F.trunc("date", "month"))
+    return landed.join(files, ["source_file", "landed_at"], "inner")
+
+
 def deliveries(landed: DataFrame) -> DataFrame:
     """One row per delivery (source_file, landed_at) with its row count, repeats counted."""
     return landed.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n_rows"))

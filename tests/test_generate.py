@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import tables_dir
 from realty_lake.functions import cpf_is_valid, normalize_phone
+from realty_lake.functions.values import bind
 from realty_lake.jobs import generate as jobs
 from realty_lake.operators import generate as gen
 from realty_lake.sources.tables import read_table, valid_plans
@@ -39,7 +40,7 @@ def test_agents(spark, folder):
     assert bad.count() == 0
     checks = agents.select(
         F.col("agent_name").rlike(NAME).alias("name"),
-        (F.col("agent_cpf").rlike(CPF) & cpf_is_valid("agent_cpf")).alias("cpf"),
+        (F.col("agent_cpf").rlike(CPF) & bind(F.col("agent_cpf"), cpf_is_valid)).alias("cpf"),
         _phone_ok(spark, folder, F.col("agent_phone")).alias("phone"),
     )
     assert checks.where("NOT (name AND cpf AND phone)").count() == 0
@@ -61,8 +62,8 @@ def test_identities_and_terms(spark, folder):
         ~F.col("property_address").rlike(ADDRESS)
         | F.col("property_address").contains("\n")
         | ~F.col("property_id").rlike(r"^[0-9]{11}$")
-        | ~cpf_is_valid("seller_cpf")
-        | ~cpf_is_valid("buyer_cpf")
+        | ~bind(F.col("seller_cpf"), cpf_is_valid)
+        | ~bind(F.col("buyer_cpf"), cpf_is_valid)
         | ~_phone_ok(spark, folder, F.col("seller_phone"))
     )
     assert bad.count() == 0
