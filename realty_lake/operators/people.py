@@ -2,17 +2,19 @@
 
 Every sale row gives up to three *appearances*, one per role.  Per-person
 results are aggregations over appearances (partially combined, so a very
-active agent does not overload one task); ordered histories first compress
-runs inside each batch and only then order a person's remaining changes.
+active agent does not overload one task); ordered histories number each
+person's appearances with range-partitioned slices instead of one window
+per person.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realty_lake.functions import normalize_phone, person_id, phone_number, stamp_time, strip_name_title
 from realty_lake.operators.facts import one_per_row_key
+from realty_lake.operators.ordering import number_within
 from realty_lake.schemas import ROLES
 
 
@@ -89,32 +91,27 @@ def phone_history_scd2(facts: DataFrame) -> DataFrame:
     """Versioned phone history per person: a new version opens whenever the number changes.
 
     The number is the last eleven digits, so formatting changes are not
-    versions.  Runs of an unchanged number are first collapsed inside each
-    (person, batch), which bounds the per-person ordering to the number's
-    changes across batches; the person-level window then sees only those run
-    starts.
+    versions.  Appearances are ordered per person without gathering a
+    person's appearances in one task (:func:`number_within`); a version ends
+    where the next one starts, found by an equi-join on (person, version).
     """
+    order = ["batch", "c0_num", "role_order", "number"]
     apps = appearances(facts).select(
         "person_id", "batch", "c0_num", "role_order", phone_number("raw_phone").alias("number")
     ).where(F.col("number").isNotNull())
-    within = Window.partitionBy("person_id", "batch").orderBy("c0_num", "role_order", "number")
-    run_starts = apps.withColumn("prev", F.lag("number").over(within)).where(
-        ~F.col("prev").eqNullSafe(F.col("number"))
+    changes = number_within(apps, "person_id", order, ["number"]).where(
+        ~F.col("prev_number").eqNullSafe(F.col("number"))
     )
-    across = Window.partitionBy("person_id").orderBy("batch", "c0_num", "role_order", "number")
-    versions = run_starts.withColumn("prev", F.lag("number").over(across)).where(
-        ~F.col("prev").eqNullSafe(F.col("number"))
+    versions = number_within(changes.select(*apps.columns), "person_id", order).select(
+        "person_id", F.col("seq").cast("int").alias("version"), "number", stamp_time("batch").alias("valid_from")
     )
-    ordered = Window.partitionBy("person_id").orderBy("batch", "c0_num", "role_order", "number")
-    valid_from = stamp_time("batch")
-    history = versions.select(
-        "person_id",
-        F.row_number().over(ordered).alias("version"),
-        "number",
-        valid_from.alias("valid_from"),
-        F.lead(valid_from).over(ordered).alias("valid_to"),
+    following = versions.select(
+        "person_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    history = versions.join(following, ["person_id", "version"], "left")
+    return history.select(
+        "person_id", "version", "number", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )
-    return history.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def name_variants_per_cpf(facts: DataFrame) -> DataFrame:

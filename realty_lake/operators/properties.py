@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realty_lake.functions import stamp_date, strip_name_title
 from realty_lake.operators.facts import one_per_row_key
+from realty_lake.operators.ordering import number_within
 
 
 def _count() -> Column:
@@ -18,22 +19,22 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
 
     Order per property: batch stamp, _c0 as a number, then source file.
     Adds sale_no, previous_value, change and previous_buyer_id; keeps
-    buyer_name for the owner table.
+    buyer_name for the owner table.  Numbering does not gather a property's
+    sales in one task (see :func:`number_within`).
     """
     rows = one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z"))
-    order = Window.partitionBy("property_id").orderBy("batch", "c0_num", "source_file", "_c0")
-    previous_value = F.lag("value").over(order)
-    return rows.select(
+    numbered = number_within(rows, "property_id", ["batch", "c0_num", "source_file", "_c0"], ["value", "buyer_id"])
+    return numbered.select(
         "property_id",
-        F.row_number().over(order).alias("sale_no"),
+        F.col("seq").cast("int").alias("sale_no"),
         "batch",
         "seller_id",
         "buyer_id",
         "buyer_name",
         "value",
-        previous_value.alias("previous_value"),
-        (F.col("value") / previous_value - F.lit(1)).alias("change"),
-        F.lag("buyer_id").over(order).alias("previous_buyer_id"),
+        F.col("prev_value").alias("previous_value"),
+        (F.col("value") / F.col("prev_value") - F.lit(1)).alias("change"),
+        F.col("prev_buyer_id").alias("previous_buyer_id"),
     )
 
 
