@@ -9,7 +9,9 @@ from realty_lake.jobs import sql_parts as q
 from realty_lake.operators import quality
 from realty_lake.operators.assign import assign_round_robin as assign
 from realty_lake.schemas import CPF_COLUMNS, RAW_COLUMNS, SALE_FIELDS
+from realty_lake.plans.quarantine import quarantine_and_load
 from realty_lake.sources.tables import current_rows, read_table, word_list
+from realty_lake.workspace import run_folder
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,10 +145,13 @@ FROM states GROUP BY property_state"""
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current raw rows that fail validation, with their sorted reasons."""
-    current = current_rows(_landed(spark, tables_dir))
-    _, quarantined = quality.split_quarantine(current, _states(spark, tables_dir))
-    return quarantined.select("source_file", "_c0", "reasons")
+    """Current raw rows that fail validation, with their sorted reasons, read back from the
+    quarantine table; the valid rows are loaded into a trusted zone of the same run."""
+    base = run_folder(spark, "quarantine")
+    run = quarantine_and_load(
+        spark, current_rows(_landed(spark, tables_dir)), _states(spark, tables_dir), f"{base}/trusted", f"{base}/quarantine"
+    )
+    return run.quarantine.select("source_file", "_c0", "reasons")
 
 
 _ANY_NULL = " OR ".join(f"{c} IS NULL" for c in SALE_FIELDS)
