@@ -115,7 +115,7 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COL
     prepared = (
         rows.select(F.col("file"), csv_line(columns).alias("line"), order.alias("_order"))
         .repartition(F.col("file"))
-        .sortWithinPartitions("file", "_order", "line")
+        .sortWithinPartitions("file", "_order")
         .select("file", "line")
     )
     return prepared.mapInPandas(_file_writer(root, csv_header(columns)), MANIFEST_SCHEMA)
