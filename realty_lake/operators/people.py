@@ -53,12 +53,16 @@ def _order_key(*extra: Column) -> Column:
 
 
 def person_dimension(facts: DataFrame) -> DataFrame:
-    """One row per person: most frequent cleaned name, latest phone, active dates and role counts.
+    """One row per person: most frequent cleaned name, latest phone, active dates and role counts."""
+    return person_dimension_of(appearances(facts))
+
+
+def person_dimension_of(apps: DataFrame) -> DataFrame:
+    """The person dimension from appearances (see :func:`appearances`).
 
     Name ties go to the smallest name in code-point order.  The phone is the
     cleaned phone of the last appearance that has one.
     """
-    apps = appearances(facts)
     names = (
         apps.select("person_id", strip_name_title("raw_name").alias("name"))
         .where(F.col("name").isNotNull())
@@ -95,8 +99,13 @@ def phone_history_scd2(facts: DataFrame) -> DataFrame:
     person's appearances in one task (:func:`number_within`); a version ends
     where the next one starts, found by an equi-join on (person, version).
     """
+    return phone_history_of(appearances(facts))
+
+
+def phone_history_of(appearances_: DataFrame) -> DataFrame:
+    """The versioned phone history from appearances (see :func:`appearances`)."""
     order = ["batch", "c0_num", "role_order", "number"]
-    apps = appearances(facts).select(
+    apps = appearances_.select(
         "person_id", "batch", "c0_num", "role_order", phone_number("raw_phone").alias("number")
     ).where(F.col("number").isNotNull())
     changes = number_within(apps, "person_id", order, ["number"]).where(

@@ -55,13 +55,17 @@ _LANDED = T.StructType([T.StructField("landed_at", T.TimestampNTZType(), True)])
 
 @dataclass(frozen=True)
 class ZoneLayout:
-    """How a zone stores rows: its partition column and conversions to and from storage."""
+    """How a zone stores rows: its partition column, how delivered rows become stored rows
+    (with ``filepath``, ``landed_at`` and the partition column), and how they are read back."""
 
     partition: str
     schema: T.StructType
     to_storage: Callable[[DataFrame], DataFrame]
     from_storage: Callable[[DataFrame], DataFrame]
 
+    def stored_rows(self, delivered: DataFrame) -> DataFrame:
+        return self.to_storage(analytic_rows(delivered, keep=("landed_at",)))
+
 
 def _analytic_storage_schema() -> T.StructType:
     fields = [T.StructField(c, T.StringType(), True) for c in ANALYTIC_COLUMNS if c != "date"]
@@ -100,8 +104,11 @@ def _winners(increment: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame
 
 def apply_increment(
     spark: SparkSession, increment: DataFrame, zone_root: str, state_root: str, layout: ZoneLayout
-) -> None:
-    """Fold the deliveries in ``increment`` (landed rows) into the zone at ``zone_root``."""
+) -> list:
+    """Fold the deliveries in ``increment`` (landed rows) into the zone at ``zone_root``.
+
+    Returns the partition values (as text) that were rebuilt.
+    """
     log_root, index_root = f"{state_root}/deliveries", f"{state_root}/file_partitions"
     ensure_table(spark, log_root, LOG_SCHEMA, "run_id")
     ensure_table(spark, index_root, INDEX_SCHEMA, "bucket")
@@ -109,10 +116,9 @@ def apply_increment(
     log = spark.read.schema(LOG_SCHEMA).parquet(log_root)
     fresh, winners = _winners(increment, log)
     fresh, winners = stage(fresh, "increment-fresh"), stage(winners, "increment-winners")
-    new_rows = layout.to_storage(
-        analytic_rows(increment.join(winners, ["source_file", "landed_at"], "left_semi"), keep=("landed_at",))
+    new_rows = stage(
+        layout.stored_rows(increment.join(winners, ["source_file", "landed_at"], "left_semi")), "increment-rows"
     )
-    new_rows = stage(new_rows, "increment-rows")
     buckets = [r.b for r in winners.select(_bucket("source_file").alias("b")).distinct().collect()]
     index = spark.read.schema(INDEX_SCHEMA).parquet(index_root).where(in_values("bucket", buckets))
     old_parts = index.join(winners, "source_file", "left_semi").select("part")
@@ -134,6 +140,24 @@ def apply_increment(
         )
         overwrite_partitions(stage(rebuilt, "increment-index"), index_root, "bucket")
     fresh.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("run_id").parquet(log_root)
+    return parts
+
+
+def current_deliveries(spark: SparkSession, state_root: str) -> DataFrame:
+    """The latest processed delivery of every file: (filepath, landed_at)."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_root}/deliveries")
+    return log.groupBy(F.col("source_file").alias("filepath")).agg(F.max("landed_at").alias("landed_at"))
+
+
+def read_current_partitions(
+    spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout, parts: list
+) -> DataFrame:
+    """Stored rows of the given partitions that belong to each file's latest processed delivery."""
+    key = F.col(layout.partition).cast("string")
+    present = [p for p in parts if p is not None]
+    in_parts = (key.isin(present) if present else F.lit(False)) | (key.isNull() if None in parts else F.lit(False))
+    stored = spark.read.schema(layout.schema).parquet(zone_root).where(in_parts)
+    return stored.join(current_deliveries(spark, state_root), ["filepath", "landed_at"], "left_semi")
 
 
 def read_zone(spark: SparkSession, zone_root: str, layout: ZoneLayout) -> DataFrame:
