@@ -37,12 +37,16 @@ def current_rows_dated(landed: DataFrame) -> DataFrame:
     """
     from realty_lake.functions import batch_date, batch_stamp
 
-    latest = landed.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    # The path rules read a copy of the name taken inside the aggregate: derived from the
+    # join key itself, filters on them would be inferred onto every landed row.
+    latest = landed.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"), F.max("source_file").alias("_name")
+    )
     files = latest.select(
         "source_file",
         "landed_at",
-        batch_stamp("source_file").alias("batch"),
-        batch_date("source_file").alias("date"),
+        batch_stamp("_name").alias("batch"),
+        batch_date("_name").alias("date"),
     ).withColumn("month", F.trunc("date", "month"))
     return landed.join(files, ["source_file", "landed_at"], "inner")
 

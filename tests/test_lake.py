@@ -152,3 +152,13 @@ def test_build_trusted_job_keeps_every_current_row(spark):
     files = trusted.select(F.regexp_extract("filepath", "transactions/(.*)$", 1).alias("f")).distinct().count()
     _, n_files = duckdb_rows(folder, "SELECT count(DISTINCT source_file) FROM landed_sales")
     assert files == n_files[0][0]
+
+
+def test_batch_date_filters_stay_on_the_file_table(spark):
+    from realty_lake.jobs import sales
+
+    df = sales.commission_by_agent_month(spark, tables_dir("odd"))
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter" in line]
+    assert filters and not any("regexp_extract(source_file" in line for line in filters)
