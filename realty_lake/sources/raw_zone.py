@@ -125,11 +125,14 @@ def land_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COLUMNS)
     """Run :func:`write_csv_files` now; return its manifest, stored as a table of this run.
 
     Storing the manifest (instead of caching or checkpointing the lazy one)
-    makes the file writes happen exactly once, in a single job.
+    makes the file writes happen exactly once, in a single job.  The root is
+    created even when there is nothing to land, so the zone can be read.
     """
     from realty_lake.workspace import run_folder
 
     spark = rows.sparkSession
+    filesystem, base = arrow_filesystem(root)
+    filesystem.create_dir(base, recursive=True)
     manifest_path = run_folder(spark, "landing-manifest")
     write_csv_files(rows, root, columns).write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)

@@ -162,3 +162,9 @@ def test_batch_date_filters_stay_on_the_file_table(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     filters = [line for line in plan.split("\n") if "Filter" in line]
     assert filters and not any("regexp_extract(source_file" in line for line in filters)
+
+
+def test_landing_nothing_leaves_a_readable_empty_zone(spark, tmp_path):
+    root = str(tmp_path / "transactions")
+    land_files(spark.createDataFrame([], "file string, _c0 string, seller_name string"), root, ["_c0", "seller_name"])
+    assert read_landed_zone(spark, root).count() == 0
