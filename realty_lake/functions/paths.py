@@ -69,7 +69,7 @@ def path_segment_date_text(path: Column | str, segment: int = 3) -> Column:
     """First ten characters of the 0-based ``segment``-th '/'-separated piece; NULL if missing.
 
     Empty pieces count, so for ``s3://bucket/transactions/x.csv`` piece 3 is
-    ``transactions``.  This is the lake's original date rule.
+    ``transactions``.  This is the lake's older date rule.
     """
     return F.substring(F.get(F.split(_col(path), "/", -1), segment), 1, 10)
 

@@ -89,7 +89,7 @@ FROM (SELECT DISTINCT source_file FROM landed_sales)"""
 
 
 def literal_path_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original date rule: ten characters of the fourth '/'-piece of each file URI."""
+    """The older date rule: ten characters of the fourth '/'-piece of each file URI."""
     files = _source_files(spark, tables_dir)
     return files.select(
         "source_file",

@@ -3,7 +3,7 @@
 The analytic zone's rows are the current rows of the landed sales with the
 trusted rules applied and a batch date; these views compute the same rows
 straight from ``landed_sales`` (no zone round trip), with ``filepath`` the
-file's original URI.
+file's delivered URI.
 """
 
 from __future__ import annotations

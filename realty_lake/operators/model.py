@@ -35,7 +35,7 @@ class PriceModel:
 
     def save(self, path: str) -> None:
         for name in ("state_medians", "last_prices", "params"):
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
+            getattr(self, name).write.parquet(f"{path}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":

@@ -51,7 +51,7 @@ def add_batch_date(trusted: DataFrame, segment: int | None = None) -> DataFrame:
 
     By default the date comes from the batch stamp naming the file (or its
     ``batch=`` folder).  ``segment=n`` instead reads the first ten characters
-    of the n-th '/'-separated piece of the path, the lake's original rule,
+    of the n-th '/'-separated piece of the path, the lake's older rule,
     which is NULL for files under a ``transactions/`` folder.
     """
     date = batch_date("filepath") if segment is None else path_segment_date("filepath", segment)

@@ -45,7 +45,7 @@ def reconcile(landed: DataFrame, trusted: DataFrame, analytic: DataFrame) -> Dat
 
 def reconcile_or_fail(report: DataFrame, path: str) -> DataFrame:
     """Store the report at ``path``; raise ReconciliationError when any file is not ok."""
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     stored = report.sparkSession.read.parquet(path)
     bad = stored.where(~F.col("ok")).count()
     if bad:
