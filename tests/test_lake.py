@@ -168,3 +168,12 @@ def test_landing_nothing_leaves_a_readable_empty_zone(spark, tmp_path):
     root = str(tmp_path / "transactions")
     land_files(spark.createDataFrame([], "file string, _c0 string, seller_name string"), root, ["_c0", "seller_name"])
     assert read_landed_zone(spark, root).count() == 0
+
+
+def test_refresh_stops_before_the_analytic_zone_when_trusted_fails(spark, golden):
+    analytic = golden / "analytic"
+    lake.refresh_lake(spark, str(golden / "raw"), str(golden / "trusted"), str(analytic))
+    before = sorted(os.listdir(analytic))
+    with pytest.raises(Exception):
+        lake.refresh_lake(spark, str(golden / "missing"), str(golden / "trusted"), str(analytic))
+    assert sorted(os.listdir(analytic)) == before
