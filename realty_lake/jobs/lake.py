@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from realty_lake.jobs.sql_parts import SALES_FACTS
 from realty_lake.operators import sales

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from realty_lake.functions import batch_date, normalize_phone, path_segment_date, state_or_null, strip_name_title
 from realty_lake.operators.columns import drop_columns, map_columns, rename_column, strip_column_marker
-from realty_lake.schemas import ANALYTIC_COLUMNS, NAME_COLUMNS, PHONE_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.schemas import NAME_COLUMNS, PHONE_COLUMNS, TRUSTED_COLUMNS
 from realty_lake.sources.raw_zone import scan_raw_zone
 from realty_lake.sources.zones import (
     TableShape,
@@ -116,7 +116,6 @@ def table_shape(zone: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ANALYTIC_COLUMNS",
     "AnalyticBuild",
     "LakeRefresh",
     "add_batch_date",
