@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realty_lake.functions import flatten_address
-from realty_lake.operators.assign import assign_round_robin
+from realty_lake.operators.assign import with_agents
 from realty_lake.schemas import RAW_COLUMNS, SALE_FIELDS
 from realty_lake.sources.raw_zone import land_files, scan_raw_zone
-from realty_lake.sources.tables import current_rows, file_in_zone, valid_plans
+from realty_lake.sources.tables import current_rows, file_in_zone
 
 
 def land_deliveries(landed: DataFrame, root: str) -> DataFrame:
@@ -38,12 +38,7 @@ def _decimal_text(c: str) -> F.Column:
 def pending_batch_rows(plans: DataFrame, rosters: DataFrame, drafts: DataFrame) -> DataFrame:
     """The CSV rows of every valid plan: agents assigned round robin, addresses flattened,
     numbers as decimal text.  Column ``batch`` is the plan's stamp."""
-    assigned = assign_round_robin(plans, rosters, drafts)
-    plan_batch = valid_plans(plans).select("plan_id", "batch")
-    rows = (
-        drafts.join(assigned, ["plan_id", "row_index"])
-        .join(plan_batch, "plan_id")
-    )
+    rows = with_agents(plans, rosters, drafts)
     fields = {
         "property_address": flatten_address("property_address"),
         "property_value": _decimal_text("property_value"),
