@@ -177,3 +177,12 @@ def test_refresh_stops_before_the_analytic_zone_when_trusted_fails(spark, golden
     with pytest.raises(Exception):
         lake.refresh_lake(spark, str(golden / "missing"), str(golden / "trusted"), str(analytic))
     assert sorted(os.listdir(analytic)) == before
+
+
+def test_scans_read_only_the_columns_a_query_needs(spark):
+    from realty_lake.jobs import sales
+
+    df = sales.commission_by_agent_month(spark, tables_dir("odd"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and not any("seller_name" in line or "buyer_phone" in line for line in schemas)
