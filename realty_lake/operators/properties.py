@@ -22,7 +22,9 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
     buyer_name for the owner table.  Numbering does not gather a property's
     sales in one task (see :func:`number_within`).
     """
-    rows = one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z"))
+    rows = one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z")).select(
+        "property_id", "batch", "c0_num", "source_file", "_c0", "seller_id", "buyer_id", "buyer_name", "value"
+    )
     numbered = number_within(rows, "property_id", ["batch", "c0_num", "source_file", "_c0"], ["value", "buyer_id"])
     return numbered.select(
         "property_id",
