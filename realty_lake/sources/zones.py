@@ -91,7 +91,7 @@ def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None
 
 
 def scan_trusted_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per stored state partition (partition values as written)."""
+    """Rows per state partition of the trusted zone, with long states restored to their text."""
     stored = spark.read.schema(trusted_storage_schema()).parquet(root)
     return stored.groupBy(F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("part_value")).agg(
         F.count(F.lit(1)).alias("n_rows")
