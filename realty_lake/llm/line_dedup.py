@@ -193,6 +193,25 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     return texts.join(keep, "doc_id", "left").mapInArrow(_kept_lines, "doc_id bigint, n_lines bigint, n_dropped bigint, kept binary")
 
 
+def _replace_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of the documents with their remaining lines; the last column is the bitmap."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for i, keep in enumerate(batch.column(batch.num_columns - 1)):
+            if keep.is_valid:
+                lines = texts[i].split("\n")
+                texts[i] = "\n".join(x for x, stays in zip(lines, unpack_bitmap(keep.as_py(), len(lines))) if stays)
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(range(batch.num_columns - 1))
+
+
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+    """``docs`` with all its columns and only the remaining lines as ``text``; ``n_chars``, if there, follows."""
+    keep = line_keep_bitmaps(docs, min_chars, min_docs).select("doc_id", F.col("keep").alias("_keep_lines"))
+    kept = docs.join(keep, "doc_id", "left").select(*docs.columns, "_keep_lines").mapInArrow(_replace_text, docs.schema)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many were dropped and the digest of the rest."""
     kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
