@@ -60,11 +60,25 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], n
             yield ids[lo:hi], *_words(texts[lo:hi])
 
 
-def _passages(bounds: np.ndarray, size: int) -> np.ndarray:
-    """Word number at which each passage starts; passages never span documents."""
+def _passages(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in rows of ``size`` words, and the word number at which each row starts.
+
+    Rows never span documents; places beyond a document's end hold the spare term ``TERMS``.
+    """
     counts = -(-np.diff(bounds) // size)
     first = np.cumsum(counts) - counts
-    return np.repeat(bounds[:-1] - first * size, counts) + np.arange(counts.sum()) * size
+    starts = np.repeat(bounds[:-1] - first * size, counts) + np.arange(counts.sum()) * size
+    places = starts[:, None] + np.arange(size)
+    terms = np.append(_terms(words), TERMS)
+    return terms[np.where(places < np.repeat(bounds[1:], counts)[:, None], places, len(words))], starts
+
+
+def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each row of terms the sum of their vectors; ``table`` has a zero vector for the spare term."""
+    total = table[rows[:, 0]]
+    for column in rows.T[1:]:
+        total += table[column]
+    return total
 
 
 def _emit(table: np.ndarray) -> pa.RecordBatch:
@@ -75,11 +89,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many passages each term stands; the last parts' spare row counts the passages."""
     table = np.zeros((TERMS + PARTS, 1))
     for _, words, bounds in _in_slices(batches):
-        starts = _passages(bounds, PASSAGE_WORDS)
-        passage = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
-        held = np.unique(passage * TERMS + _terms(words))
-        table[:TERMS, 0] += np.bincount(held % TERMS, minlength=TERMS)
-        table[-1] += len(starts)
+        rows = np.sort(_passages(words, bounds, PASSAGE_WORDS)[0], axis=1)
+        repeated = np.zeros(rows.shape, dtype=bool)
+        repeated[:, 1:] = rows[:, 1:] == rows[:, :-1]
+        table[:TERMS, 0] += np.bincount(rows[~repeated], minlength=TERMS + 1)[:TERMS]
+        table[-1] += len(rows)
     yield _emit(table)
 
 
@@ -87,17 +101,13 @@ def _sketch(weights: np.ndarray):
     """This task's share of A'A·Omega."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        omega = _omega() * weights[:, None]
+        omega = np.vstack([_omega() * weights[:, None], np.zeros((1, RANK), np.float32)])
         total = np.zeros((TERMS, RANK))
         for _, words, bounds in _in_slices(batches):
-            if not len(words):
-                continue
-            terms, starts = _terms(words), _passages(bounds, PASSAGE_WORDS)
-            projected = np.add.reduceat(omega[terms], starts, axis=0)
-            passage = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
-            order = np.argsort(terms, kind="stable")
-            found, first = np.unique(terms[order], return_index=True)
-            total[found] += np.add.reduceat(projected[passage[order]], first, axis=0)
+            rows, _ = _passages(words, bounds, PASSAGE_WORDS)
+            projected = _row_sums(omega, rows)
+            for k in range(RANK):
+                total[:, k] += np.bincount(rows.ravel(), np.repeat(projected[:, k], PASSAGE_WORDS), TERMS + 1)[:TERMS]
         yield _emit(total * weights[:, None])
 
     return run
@@ -154,7 +164,7 @@ def _search(space, items):
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("cosine", pa.float64()), ("covered", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latent, queries = space.value, items.value
+        latent, queries = np.vstack([space.value, np.zeros((1, RANK), np.float32)]), items.value
         by_steps: dict[int, list[int]] = {}
         for i, (_, words) in enumerate(queries):
             by_steps.setdefault(max(1, round(len(words) / STEP_WORDS)), []).append(i)
@@ -164,9 +174,9 @@ def _search(space, items):
         for ids, words, bounds in _in_slices(batches):
             if not len(words):
                 continue
-            starts = _passages(bounds, STEP_WORDS)
-            sums = np.zeros((len(starts) + 1, latent.shape[1]))
-            np.cumsum(np.add.reduceat(latent[_terms(words)], starts, axis=0), axis=0, out=sums[1:])
+            rows, starts = _passages(words, bounds, STEP_WORDS)
+            sums = np.zeros((len(starts) + 1, RANK))
+            np.cumsum(_row_sums(latent, rows), axis=0, out=sums[1:])
             doc = np.searchsorted(bounds, starts, side="right") - 1
             last = np.searchsorted(starts, bounds[1:])[doc]
             best: dict[tuple[int, int], tuple] = {}

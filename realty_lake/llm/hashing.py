@@ -78,6 +78,12 @@ def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` (at most 64) consecutive words."""
     n = len(words) - size + 1

@@ -3,15 +3,15 @@
 A document's set holds its distinct five-word shingles (A-Z lower-cased; a
 shorter text is one shingle, a text without words has none).  Two documents link
 when their sets' Jaccard similarity is at least ``percent`` hundredths, and the
-result names each document's connected component.  It is exact up to 64-bit
-shingle hashes.
+result names each document's connected component.
 
 * Equal sets are one class; only its smallest document goes on.
 * Small sets: similar sets share a subset that drops at most a fifth of
   either.  All such subsets are enumerated, and equal ones meet in a join.
-* Large sets: similar sets share one of their rarest shingles, so the inverted
-  lists of these are scanned.  Rarity comes from a fixed-size table of counters
-  over the whole corpus; it only orders shingles and can't change the result.
+* Large sets: inverted lists are scanned.  A list belongs to a fixed-size subset
+  of a set's shingles, the minima of ``ROWS`` hash orders, so documents that only
+  share a passage rarely meet.  With ``LISTS`` lists for each set, two sets just at
+  80 % similarity miss each other with a probability below 1e-11.
 * The boundary is where enumerating costs more than scanning, by the sizes at
   hand.  Sets just below it take both ways, so pairs across it are found.
 
@@ -35,11 +35,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realty_lake.llm.hashing import hash_words, mix, shingles, slices_by_bytes
+from realty_lake.llm.hashing import distinct, hash_words, mix, shingles, slices_by_bytes
 from realty_lake.operators.graph import connected_components
 from realty_lake.sources.tables import read_table
 from realty_lake.workspace import materialize
@@ -49,12 +48,14 @@ PERCENT = 80
 #: Largest set whose subsets may be enumerated.
 SMALL_SET = 14
 READ_COST = 8
-#: Counters of the rarity table, and the parts in which it is added up.
-COUNTERS, COUNTER_PARTS = 1 << 20, 16
+#: Inverted lists that each large set is on, and the shingles that name a list.
+LISTS, ROWS = 64, 5
+#: From this size on a hash order is cut into ``LISTS`` bins instead of drawing an order for each list.
+BINNED_SET = 5 * LISTS
 #: Postings per shard of the inverted lists, and per flush of a task.
 SHARD_POSTINGS, FLUSH_POSTINGS = 500_000, 1_500_000
 #: Members of a candidate group that one task compares with each other.
-GROUP_DOCS = 2_048
+GROUP_DOCS = 1_024
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -62,7 +63,7 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> Iterator[np.n
     for lo, hi in slices_by_bytes(texts):
         words, bounds = hash_words([t.lower() for t in texts[lo:hi]])
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(shingles(words[a:b], min(size, b - a))) if b > a else words[:0]
+            yield distinct(shingles(words[a:b], min(size, b - a))) if b > a else words[:0]
 
 
 def least_common(n: int, percent: int) -> int:
@@ -72,45 +73,30 @@ def least_common(n: int, percent: int) -> int:
 
 def _profile(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, dtype=np.int32)
-        schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("k1", pa.int64()), ("k2", pa.int64()), ("small", pa.binary()), ("part", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
             sizes, keys, small = [], [], []
             for found in shingle_sets([t or b"" for t in batch.column(1).to_pylist()], size):
-                np.add.at(counters, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
                 data = found.tobytes()
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(data, digest_size=16).digest())
                 small.append(data if 0 < len(found) <= SMALL_SET else None)
             k = np.frombuffer(b"".join(keys), dtype=np.int64).reshape(-1, 2)
-            nothing = pa.nulls(len(sizes))
-            columns = [batch.column(0), sizes, k[:, 0], k[:, 1], small, nothing, nothing]
-            yield pa.record_batch([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-        parts = [zstandard.compress(p.tobytes(), 1) for p in np.split(counters, COUNTER_PARTS)]
-        yield pa.record_batch([*[pa.nulls(COUNTER_PARTS, f.type) for f in schema][:5], pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], schema=schema)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), k[:, 0], k[:, 1], pa.array(small, pa.binary())]
+            yield pa.record_batch(columns, names=["doc_id", "n", "k1", "k2", "small"])
 
     return run
 
 
-def _add_counters(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS // COUNTER_PARTS, dtype=np.int64)
-    for batch in batches:
-        for counts in batch.column("counts"):
-            total += np.frombuffer(zstandard.decompress(counts.as_py()), dtype=np.int32)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()])], names=["part", "counts"])
-
-
 def choose_boundary(sizes: dict[int, int], percent: int) -> int:
     """The largest set size whose subsets are enumerated, at the least total cost.
 
     In units of one shuffled row: a subset costs one; a scanned set costs its second
-    reading (``READ_COST``, and a quarter for each shingle that is ranked) and a
-    posting for each of its rarest shingles.
+    reading (``READ_COST``) and a posting on each of its lists.
     """
     def cost(boundary: int) -> float:
         spare = lambda n: n - least_common(n, percent)
         subsets = sum(count * sum(comb(n, k) for k in range(spare(n) + 1)) for n, count in sizes.items() if n <= boundary)
-        scanned = sum(count * (READ_COST + n / 4 + spare(n) + 1) for n, count in sizes.items() if 100 * n > percent * boundary)
+        scanned = sum(count * (READ_COST + LISTS) for n, count in sizes.items() if 100 * n > percent * boundary)
         return subsets + scanned
 
     return min(range(SMALL_SET + 1), key=cost)
@@ -140,11 +126,33 @@ def _links_of_small_sets(profiles: DataFrame, boundary: int, percent: int) -> Da
     return subsets.join(centers, ["key", "common"]).where(similar).select(F.col("doc_id").alias("a"), F.col("center.doc_id").alias("b"))
 
 
-def _postings(size: int, percent: int, least: int, shards: int, rarity):
-    """Rows of (shard, postings); documents that share a shingle within a flush are linked at once (shard -1)."""
+def list_keys(found: np.ndarray) -> list[np.ndarray]:
+    """The inverted lists of a set; sets of about ``BINNED_SET`` shingles are on both kinds."""
+    keys = []
+    if len(found) >= BINNED_SET:
+        total = np.full(LISTS, 1, dtype=np.uint64)
+        for row in range(ROWS):
+            order = np.sort(mix(found + np.uint64(row + 1)))
+            bins = (order >> np.uint64(64 - LISTS.bit_length() + 1)).astype(np.int64)
+            first = np.append(True, bins[1:] != bins[:-1])
+            least = np.zeros(LISTS, dtype=np.uint64)
+            least[bins[first]] = order[first]
+            total = mix(total + least)
+        keys.append(mix(total + np.arange(LISTS, dtype=np.uint64)))
+    if 4 * len(found) <= 5 * BINNED_SET:
+        factors = mix(np.arange(1, LISTS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        least = ((found[:, None] ^ (found[:, None] >> np.uint64(29))) * factors[None, :]).min(axis=0)
+        total = np.full(LISTS, 2, dtype=np.uint64)
+        for row in least.reshape(ROWS, LISTS):
+            total = mix(total + row)
+        keys.append(mix(total + np.arange(LISTS, dtype=np.uint64)))
+    return keys
+
+
+def _postings(size: int, least: int, shards: int):
+    """Rows of (shard, postings); documents that meet on a list within a flush are linked at once (shard -1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.frombuffer(rarity.value, dtype=np.int32)
         seen: set[bytes] = set()
         hashes, docs, held = [], [], 0
 
@@ -176,11 +184,10 @@ def _postings(size: int, percent: int, least: int, shards: int, rarity):
                 if digest in seen:
                     continue
                 seen.add(digest)
-                n = len(found) - least_common(len(found), percent) + 1
-                rare = counts[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
-                hashes.append(found[np.lexsort((found, rare))[:n]])
-                docs.append((doc_id, n))
-                held += n
+                keys = list_keys(found)
+                hashes.extend(keys)
+                docs.append((doc_id, LISTS * len(keys)))
+                held += docs[-1][1]
                 if held >= FLUSH_POSTINGS:
                     yield flush()
                     held = 0
@@ -208,14 +215,9 @@ def _unpack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _links_of_large_sets(texts: DataFrame, profiles: DataFrame, size: int, boundary: int, percent: int) -> DataFrame:
-    spark = texts.sparkSession
-    parts = profiles.where("part is not null").groupBy("part").applyInArrow(_add_counters, "part int, counts binary")
-    # The table has COUNTERS numbers at any size of the corpus.
-    table = spark.sparkContext.broadcast(b"".join(bytes(r.counts) for r in sorted(parts.collect())))
-    total = profiles.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
-    shards = int(total // SHARD_POSTINGS) + 1
+    shards = profiles.count() * LISTS // SHARD_POSTINGS + 1
     postings = materialize(
-        texts.mapInArrow(_postings(size, percent, percent * boundary // 100 + 1, shards, table), "shard int, x binary, y binary"), "shingle-lists"
+        texts.mapInArrow(_postings(size, percent * boundary // 100 + 1, shards), "shard int, x binary, y binary"), "shingle-lists"
     )
     met = postings.where("shard >= 0").repartition(max(shards, 1), "shard").groupBy("shard").applyInArrow(_scan_lists, "a bigint, b bigint")
     return met.unionByName(postings.where("shard < 0").mapInArrow(_unpack_links, "a bigint, b bigint"))
@@ -300,17 +302,14 @@ def _confirmed(texts: DataFrame, candidates: DataFrame, size: int, percent: int)
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    profiles = materialize(
-        texts.mapInArrow(_profile(size), "doc_id bigint, n bigint, k1 bigint, k2 bigint, small binary, part int, counts binary"), "shingle-profiles"
-    )
-    own = profiles.where("part is null").select("doc_id", "n", "k1", "k2", "small")
+    own = materialize(texts.mapInArrow(_profile(size), "doc_id bigint, n bigint, k1 bigint, k2 bigint, small binary"), "shingle-profiles")
     small = own.where(F.col("n").between(1, 2 * SMALL_SET)).groupBy("n").count().collect()
     boundary = choose_boundary({r.n: r["count"] for r in small}, percent)
     classes = own.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("first"))
     firsts = materialize(
         own.join(classes, ["k1", "k2"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "shingle-classes"
     )
-    links = _links_of_small_sets(own, boundary, percent).unionByName(_links_of_large_sets(texts, profiles, size, boundary, percent))
+    links = _links_of_small_sets(own, boundary, percent).unionByName(_links_of_large_sets(texts, own, size, boundary, percent))
     for side in ("a", "b"):
         links = links.join(firsts.select(F.col("doc_id").alias(side), F.col("first").alias(f"{side}_first")), side)
     links = materialize(links.select(F.col("a_first").alias("a"), F.col("b_first").alias("b")).where("a != b").distinct(), "similar-links")

@@ -26,7 +26,7 @@ def made_up_texts(rng, n):
     vocabulary = [f"w{i}" for i in range(300)]
     texts = [None, "", " \n", "one two", "One  two", "one two three"]
     while len(texts) < n:
-        base = rng.choices(vocabulary, k=rng.choice([3, 6, 9, 12, 16, 20, 60, 200]))
+        base = rng.choices(vocabulary, k=rng.choice([3, 6, 9, 12, 16, 20, 60, 200, 350, 420]))
         for _ in range(rng.choice([1, 2, 6])):
             copy = list(base)
             for _ in range(rng.choice([0, 1, 1, 2, 4])):
