@@ -81,10 +81,9 @@ def path_segment_date(path: Column | str, segment: int = 3) -> Column:
 
 def format_stamp(ts: Column | str) -> Column:
     """A timestamp written as a batch stamp, fractions of a second dropped."""
-    return F.date_format(_col(ts), STAMP_FORMAT)
+    return F.translate(F.substring(_col(ts).cast("string"), 1, 19), " :", "-")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+    return F.floor((_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")).cast("bigint")

@@ -53,20 +53,17 @@ def cpf_is_valid(cpf: Column | str) -> Column:
 
     With digits d1..d11: d10 = c(10 d1 + ... + 2 d9) and
     d11 = c(11 d1 + ... + 3 d9 + 2 d10), where c(s) is 0 when s mod 11 < 2
-    and 11 - s mod 11 otherwise.  Punctuation is ignored.  The input is read
-    a dozen times, so pass a column (not a large expression); :func:`bind`
-    it first otherwise.
+    and 11 - s mod 11 otherwise.  Punctuation is ignored, and the digits are
+    cleaned once.
     """
-    d = ascii_digits(cpf)
-    digit = [F.substring(d, i, 1).cast("int") for i in range(1, 12)]
-    first = sum((F.lit(10 - i) * digit[i] for i in range(9)), F.lit(0))
-    second = sum((F.lit(11 - i) * digit[i] for i in range(10)), F.lit(0))
-    ok = (
-        ~d.rlike(r"^([0-9])\1{10}$")
-        & (digit[9] == _check_digit(first))
-        & (digit[10] == _check_digit(second))
-    )
-    return F.coalesce(F.when(F.length(d) == 11, ok), F.lit(False))
+    def valid(d: Column) -> Column:
+        digit = [F.substring(d, i, 1).cast("int") for i in range(1, 12)]
+        first = sum((F.lit(10 - i) * digit[i] for i in range(9)), F.lit(0))
+        second = sum((F.lit(11 - i) * digit[i] for i in range(10)), F.lit(0))
+        checked = (digit[9] == _check_digit(first)) & (digit[10] == _check_digit(second))
+        return F.when(F.length(d) == 11, ~d.rlike(r"^([0-9])\1{10}$") & checked)
+
+    return F.coalesce(bind(ascii_digits(cpf), valid), F.lit(False))
 
 
 def cpf_check_digits(first_nine: Column) -> Column:

@@ -1,74 +1,52 @@
-"""The trusted-zone transform taken step by step over the current landed rows.
-
-Each job stops after one step, so every column operator can be inspected on
-real rows: append cleaned columns, rename the state column, drop the
-uncleaned columns, and strip the marker from the names.  The raw-zone scan
-jobs show the CSV source with and without file lineage.
-"""
+"""Column operators on the tables where they are of use, and scans of the raw zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realty_lake.functions import normalize_phone, state_or_null, strip_name_title
+from realty_lake.functions import normalize_phone, strip_name_title
 from realty_lake.jobs.lake import land_landed_sales
 from realty_lake.jobs.sql_parts import CURRENT_ROWS
 from realty_lake.jobs import sql_parts as q
 from realty_lake.operators.columns import drop_columns, map_columns, rename_column, strip_column_marker
-from realty_lake.schemas import NAME_COLUMNS, PHONE_COLUMNS, RAW_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.schemas import NAME_COLUMNS, PHONE_COLUMNS, RAW_COLUMNS
 from realty_lake.sources.raw_zone import scan_raw_zone
-from realty_lake.sources.tables import current_rows, read_table
+from realty_lake.sources.tables import read_table
 
 
-def _raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = current_rows(read_table(spark, tables_dir, "landed_sales"))
-    return current.select(*RAW_COLUMNS, F.col("source_file").alias("filepath"))
+def map_columns_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent rosters with the normalized phone beside the one given, for a phone directory."""
+    return map_columns(read_table(spark, tables_dir, "agent_rosters"), ["agent_phone"], normalize_phone)
 
 
-def _mapped(raw: DataFrame) -> DataFrame:
-    out = map_columns(raw, PHONE_COLUMNS, normalize_phone)
-    out = map_columns(out, NAME_COLUMNS, strip_name_title)
-    return map_columns(out, ["property_address"], state_or_null)
+MAP_COLUMNS_SQL = f"SELECT *, {q.phone('agent_phone')} AS agent_phone_applied_udf FROM agent_rosters"
 
 
-def map_columns_native(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rows with the cleaned phones, names and state appended as ``*_applied_udf``."""
-    return _mapped(_raw_rows(spark, tables_dir))
+def rename_state_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cities and states of the word lists, with ``uf`` under the name the zones use."""
+    places = read_table(spark, tables_dir, "word_lists").where(F.col("list_name").isin("city", "state"))
+    return rename_column(places, "uf", "property_state")
 
 
-def rename_state_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As map_columns, with the derived address column renamed to property_state."""
-    return rename_column(_mapped(_raw_rows(spark, tables_dir)), "property_address_applied_udf", "property_state")
+RENAME_COLUMN_SQL = "SELECT * RENAME (uf AS property_state) FROM word_lists WHERE list_name IN ('city', 'state')"
 
 
 def drop_uncleaned_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As rename, without the six uncleaned phone and name columns."""
-    renamed = rename_column(_mapped(_raw_rows(spark, tables_dir)), "property_address_applied_udf", "property_state")
-    return drop_columns(renamed, PHONE_COLUMNS + NAME_COLUMNS)
-
+    """Drafted sales without the names and phones of their parties, for pricing work."""
+    return drop_columns(read_table(spark, tables_dir, "deal_drafts"), NAME_COLUMNS + PHONE_COLUMNS)
 
-def strip_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As drop, with the marker removed from the cleaned column names: the trusted columns."""
-    return strip_column_marker(drop_uncleaned_columns(spark, tables_dir))
 
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (seller_name, seller_phone, buyer_name, buyer_phone) FROM deal_drafts"
 
-_APPLIED = ", ".join(
-    [f"{q.phone(c)} AS {c}_applied_udf" for c in PHONE_COLUMNS]
-    + [f"{q.name(c)} AS {c}_applied_udf" for c in NAME_COLUMNS]
-    + [f"{q.state_or_null('property_address')} AS property_address_applied_udf"]
-)
-MAP_COLUMNS_SQL = f"""WITH {CURRENT_ROWS}
-SELECT {", ".join(RAW_COLUMNS)}, source_file AS filepath, {_APPLIED} FROM current_rows"""
 
-RENAME_COLUMN_SQL = f"""SELECT * RENAME (property_address_applied_udf AS property_state) FROM ({MAP_COLUMNS_SQL})"""
+def strip_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster slot's cleaned agent name under its plain column name."""
+    rosters = read_table(spark, tables_dir, "agent_rosters").select("plan_id", "slot", "agent_name")
+    return strip_column_marker(map_columns(rosters, ["agent_name"], strip_name_title).drop("agent_name"))
 
-DROP_COLUMNS_SQL = f"""SELECT * EXCLUDE ({", ".join(PHONE_COLUMNS + NAME_COLUMNS)}) FROM ({RENAME_COLUMN_SQL})"""
 
-STRIP_COLUMN_MARKER_SQL = f"""SELECT {", ".join(
-    c if c in ("property_state",) or c not in PHONE_COLUMNS + NAME_COLUMNS else f"{c}_applied_udf AS {c}"
-    for c in TRUSTED_COLUMNS
-)} FROM ({DROP_COLUMNS_SQL})"""
+STRIP_COLUMN_MARKER_SQL = f"SELECT plan_id, slot, {q.name('agent_name')} AS agent_name FROM agent_rosters"
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

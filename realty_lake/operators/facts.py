@@ -8,7 +8,7 @@ file's delivered URI.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realty_lake.functions import (
@@ -24,20 +24,20 @@ from realty_lake.functions import (
 from realty_lake.schemas import ANALYTIC_COLUMNS, RAW_COLUMNS, ROLES
 
 
+def cleaned_columns() -> dict[str, Column]:
+    """The trusted zone's cleaned columns by name, each from the raw column it replaces."""
+    phones = {f"{role}_phone": normalize_phone(f"{role}_phone") for role in ROLES}
+    names = {f"{role}_name": strip_name_title(f"{role}_name") for role in ROLES}
+    return phones | names | {"property_state": state_or_null("property_address")}
+
+
 def analytic_rows(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The analytic zone's 18 columns computed from current landed rows, then the ``keep`` columns.
 
     A ``date`` column already present (see ``current_rows_dated``) is used as is.
     """
-    cleaned = {
+    cleaned = cleaned_columns() | {
         "filepath": F.col("source_file"),
-        "seller_phone": normalize_phone("seller_phone"),
-        "buyer_phone": normalize_phone("buyer_phone"),
-        "agent_phone": normalize_phone("agent_phone"),
-        "seller_name": strip_name_title("seller_name"),
-        "buyer_name": strip_name_title("buyer_name"),
-        "agent_name": strip_name_title("agent_name"),
-        "property_state": state_or_null("property_address"),
         "date": F.col("date") if "date" in current.columns else batch_date("source_file"),
     }
     return current.select(*[cleaned.get(c, F.col(c)).alias(c) for c in ANALYTIC_COLUMNS], *keep)

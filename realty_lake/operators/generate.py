@@ -101,10 +101,9 @@ def taxpayer_number(base: Column) -> Column:
     ``base`` should be a column reference: the check digits read it many
     times, so it is drawn in an earlier projection (see :func:`with_bases`).
     """
-    full = F.concat(base, cpf_check_digits(base))
-    return F.concat_ws(
-        "", F.substring(full, 1, 3), F.lit("."), F.substring(full, 4, 3), F.lit("."),
-        F.substring(full, 7, 3), F.lit("-"), F.substring(full, 10, 2),
+    return F.concat(
+        F.substring(base, 1, 3), F.lit("."), F.substring(base, 4, 3), F.lit("."),
+        F.substring(base, 7, 3), F.lit("-"), cpf_check_digits(base),
     )
 
 
@@ -240,19 +239,14 @@ def generate_batch_rows(plans: DataFrame, vocab: Vocabulary, partitions: int) ->
     )
 
 
-# Largest agent table broadcast to the sales it is assigned to; beyond it, a shuffle join.
-MAX_BROADCAST_AGENTS = 1_000_000
-
-
 def generate_transactions(
     rows: DataFrame, agents: DataFrame, n_agents: int, vocab: Vocabulary, seed: int
 ) -> DataFrame:
     """One batch of sales over ``rows`` (column ``id``), agents assigned round robin.
 
     ``agents`` holds (slot, agent_name, agent_cpf, agent_phone) for slots
-    0..n_agents-1; row i takes slot i mod n_agents through an equi-join.  The
-    agent table is broadcast when ``n_agents`` is within
-    MAX_BROADCAST_AGENTS, its size being fixed by that parameter.
+    0..n_agents-1; row i takes slot i mod n_agents through an equi-join.  Spark
+    picks the join from the agent table's real size.
     """
     if n_agents < 1:
         raise ValueError("num_agents must be at least 1")
@@ -263,8 +257,7 @@ def generate_transactions(
         *identity_columns(d, vocab),
         *deal_terms(d),
     )
-    table = F.broadcast(agents) if n_agents <= MAX_BROADCAST_AGENTS else agents
-    joined = sales.join(table, "slot")
+    joined = sales.join(agents, "slot")
     return joined.select(
         "row_index",
         "seller_name", "seller_cpf", "seller_phone",

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 
 from realty_lake.workspace import materialize
 
-# Upper bound on rounds; real networks settle in a handful.
-MAX_ROUNDS = 100
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -61,7 +58,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     nodes = materialize(nodes, "component-nodes")
     current = materialize(_canonical(pairs), "component-edges")
-    for _ in range(MAX_ROUNDS):
+    while True:
         updated = materialize(_canonical(_small_star(_canonical(_large_star(current)))), "component-edges")
         compared = updated.withColumn("_new", F.lit(True)).join(
             current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
@@ -70,8 +67,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         current = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     star = current.groupBy("a").agg(F.min("b").alias("component"))
     labels = nodes.join(star.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce(F.least("component", "node"), F.col("node")).alias("component")
@@ -81,9 +76,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 
 def people_network_components(facts: DataFrame) -> DataFrame:
-    """Seller and buyer ids grouped into networks linked by sales between them."""
-    edges = facts.where(F.col("seller_id").isNotNull() & F.col("buyer_id").isNotNull()).select(
-        F.col("seller_id").alias("src"), F.col("buyer_id").alias("dst")
-    )
+    """Seller and buyer ids grouped into networks linked by sales between them.
+
+    A person whose counterparts have no valid id is linked to themselves, so everyone has a row.
+    """
+    sides = F.coalesce("seller_id", "buyer_id"), F.coalesce("buyer_id", "seller_id")
+    edges = facts.select(sides[0].alias("src"), sides[1].alias("dst")).where(F.col("src").isNotNull())
     components = connected_components(edges)
     return components.select(F.col("node").alias("person_id"), "component", "size")

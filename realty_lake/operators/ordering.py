@@ -32,8 +32,8 @@ def number_within(
     ``order`` must make the order total within a key (add tie-breaking columns).
     NULLs sort first, as in a window.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(max(1, n), key, *order).withColumn("_slice", F.spark_partition_id())
+    counted = (partitions,) if partitions else ()  # else the shuffle setting and the data's size decide
+    ranged = df.repartitionByRange(*counted, key, *order).withColumn("_slice", F.spark_partition_id())
     local = Window.partitionBy(key, "_slice").orderBy(*order)
     numbered = materialize(
         ranged.withColumn("_rn", F.row_number().over(local)).withColumns(

@@ -35,7 +35,7 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
         "buyer_name",
         "value",
         F.col("prev_value").alias("previous_value"),
-        (F.col("value") / F.col("prev_value") - F.lit(1)).alias("change"),
+        (F.try_divide("value", "prev_value") - F.lit(1)).alias("change"),
         F.col("prev_buyer_id").alias("previous_buyer_id"),
     )
 

@@ -79,9 +79,9 @@ def resolve_persons(current: DataFrame) -> DataFrame:
     name_hit = F.col("name_key_owners") == 1
     person = F.when(phone_hit, F.col("phone_key_person")).when(name_hit, F.col("name_key_person"))
     method = F.when(phone_hit, F.lit("phone")).when(name_hit, F.lit("name"))
-    candidates = F.coalesce(
+    candidates = F.when(name_hit & ~F.coalesce(phone_hit, F.lit(False)), F.col("name_key_owners")).otherwise(F.coalesce(
         F.when(F.col("phone_key_owners") > 0, F.col("phone_key_owners")), F.col("name_key_owners"), F.lit(0)
-    )
+    ))
     return matched.select(
         "source_file", "_c0", "role", "raw_cpf", "raw_name", "raw_phone",
         person.alias("person_id"), method.alias("method"), candidates.cast("bigint").alias("candidates"),

@@ -119,12 +119,13 @@ def upsert_entities(spark: SparkSession, increment: DataFrame, root: str, entity
     table_schema = T.StructType([*entity.output.fields, T.StructField("bucket", T.IntegerType())])
     ensure_table(spark, table_root, table_schema, "bucket")
     layout = entity.layout()
-    touched = apply_increment(spark, increment, store_root, state_root, layout)
-    if not touched:
-        return
-    rows = read_current_partitions(spark, store_root, state_root, layout, touched)
-    rebuilt = entity.compute(rows).withColumn("bucket", _bucket(entity.key))
-    overwrite_partitions(stage(rebuilt.select(*table_schema.fieldNames()), "entity-buckets"), table_root, "bucket")
+
+    def publish(touched: list, fresh: DataFrame) -> None:
+        rows = read_current_partitions(spark, store_root, state_root, layout, touched, fresh)
+        rebuilt = entity.compute(rows).withColumn("bucket", _bucket(entity.key))
+        overwrite_partitions(stage(rebuilt.select(*table_schema.fieldNames()), "entity-buckets"), table_root, "bucket")
+
+    apply_increment(spark, increment, store_root, state_root, layout, publish)
 
 
 def read_entities(spark: SparkSession, root: str, entity: EntityStore) -> DataFrame:

@@ -103,10 +103,12 @@ def _winners(increment: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def apply_increment(
-    spark: SparkSession, increment: DataFrame, zone_root: str, state_root: str, layout: ZoneLayout
+    spark: SparkSession, increment: DataFrame, zone_root: str, state_root: str, layout: ZoneLayout, publish=None
 ) -> list:
     """Fold the deliveries in ``increment`` (landed rows) into the zone at ``zone_root``.
 
+    ``publish(parts, deliveries)`` updates what is derived from the rebuilt partitions.  It runs
+    before the deliveries are logged, so after a stop anywhere the same increment repeats it.
     Returns the partition values (as text) that were rebuilt.
     """
     log_root, index_root = f"{state_root}/deliveries", f"{state_root}/file_partitions"
@@ -139,25 +141,28 @@ def apply_increment(
             file_parts.withColumn("bucket", _bucket("source_file"))
         )
         overwrite_partitions(stage(rebuilt, "increment-index"), index_root, "bucket")
+        if publish:
+            publish(parts, fresh)
     fresh.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("run_id").parquet(log_root)
     return parts
 
 
-def current_deliveries(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest processed delivery of every file: (filepath, landed_at)."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_root}/deliveries")
+def current_deliveries(spark: SparkSession, state_root: str, fresh: DataFrame | None = None) -> DataFrame:
+    """The latest delivery of every file, processed before or in ``fresh``: (filepath, landed_at)."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_root}/deliveries").select("source_file", "landed_at")
+    log = log.unionByName(fresh.select("source_file", "landed_at")) if fresh is not None else log
     return log.groupBy(F.col("source_file").alias("filepath")).agg(F.max("landed_at").alias("landed_at"))
 
 
 def read_current_partitions(
-    spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout, parts: list
+    spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout, parts: list, fresh: DataFrame | None = None
 ) -> DataFrame:
     """Stored rows of the given partitions that belong to each file's latest processed delivery."""
     key = F.col(layout.partition).cast("string")
     present = [p for p in parts if p is not None]
     in_parts = (key.isin(present) if present else F.lit(False)) | (key.isNull() if None in parts else F.lit(False))
     stored = spark.read.schema(layout.schema).parquet(zone_root).where(in_parts)
-    return stored.join(current_deliveries(spark, state_root), ["filepath", "landed_at"], "left_semi")
+    return stored.join(current_deliveries(spark, state_root, fresh), ["filepath", "landed_at"], "left_semi")
 
 
 def read_zone(spark: SparkSession, zone_root: str, layout: ZoneLayout) -> DataFrame:

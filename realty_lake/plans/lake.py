@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realty_lake.functions import batch_date, normalize_phone, path_segment_date, state_or_null, strip_name_title
-from realty_lake.operators.columns import drop_columns, map_columns, rename_column, strip_column_marker
-from realty_lake.schemas import NAME_COLUMNS, PHONE_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.functions import batch_date, path_segment_date
+from realty_lake.operators.facts import cleaned_columns
+from realty_lake.schemas import TRUSTED_COLUMNS
 from realty_lake.sources.raw_zone import scan_raw_zone
 from realty_lake.sources.zones import (
     TableShape,
@@ -30,20 +30,9 @@ from realty_lake.sources.zones import (
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``filepath`` -> the 17 trusted columns.
-
-    Phones and names are cleaned into new columns, the address gives the
-    state, the uncleaned phone and name columns are dropped and the cleaned
-    ones take their names back, at the end.  Catalyst collapses the steps into
-    one projection.
-    """
-    out = map_columns(raw, PHONE_COLUMNS, normalize_phone)
-    out = map_columns(out, NAME_COLUMNS, strip_name_title)
-    out = map_columns(out, ["property_address"], state_or_null)
-    out = rename_column(out, "property_address_applied_udf", "property_state")
-    out = drop_columns(out, PHONE_COLUMNS + NAME_COLUMNS)
-    out = strip_column_marker(out)
-    return out.select(*TRUSTED_COLUMNS)
+    """Raw rows with ``filepath`` -> the 17 trusted columns, in one projection."""
+    cleaned = cleaned_columns()
+    return raw.select(*[cleaned.get(c, F.col(c)).alias(c) for c in TRUSTED_COLUMNS])
 
 
 def add_batch_date(trusted: DataFrame, segment: int | None = None) -> DataFrame:

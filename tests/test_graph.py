@@ -39,7 +39,13 @@ def test_sales_network(spark):
     folder = tables_dir("odd")
     _, edges = duckdb_rows(
         folder,
-        f"WITH {SALES_FACTS} SELECT seller_id, buyer_id FROM facts WHERE seller_id IS NOT NULL AND buyer_id IS NOT NULL",
+        f"""WITH {SALES_FACTS} SELECT coalesce(seller_id, buyer_id), coalesce(buyer_id, seller_id)
+        FROM facts WHERE seller_id IS NOT NULL OR buyer_id IS NOT NULL""",
+    )
+    _, people_seen = duckdb_rows(
+        folder,
+        f"WITH {SALES_FACTS} SELECT seller_id FROM facts WHERE seller_id IS NOT NULL UNION SELECT buyer_id FROM facts WHERE buyer_id IS NOT NULL",
     )
     got = {r.person_id: (r.component, r.size) for r in people.people_network_components(spark, folder).collect()}
     assert got == union_find(edges)
+    assert set(got) == {p for (p,) in people_seen}

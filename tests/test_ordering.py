@@ -21,3 +21,12 @@ def test_number_within_matches_window_on_a_hot_key(spark):
     ranged = df.repartitionByRange(12, "k", "o", "t")
     largest = ranged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 30_000
+
+
+def test_previous_price_of_zero_gives_no_change(spark):
+    from realty_lake.operators.properties import property_sales_history
+
+    rows = [("12345678901", f"2024-01-0{i}-000000", 0, f"f{i}", "0", "a", "b", "B", value) for i, value in ((1, 0), (2, 100_000))]
+    names = "property_id string, batch string, c0_num long, source_file string, _c0 string, seller_id string, buyer_id string, buyer_name string, value long"
+    facts = spark.createDataFrame(rows, names)
+    assert sorted((r.sale_no, r.change) for r in property_sales_history(facts).collect()) == [(1, None), (2, None)]

@@ -159,3 +159,18 @@ def test_cpf(spark):
     values = ["271.828.182-05", "27182818205", "271.828.182-06", "111.111.111-11", "123", None]
     assert apply(spark, cpf_is_valid, values) == [True, True, False, False, False, False]
     assert apply(spark, person_id, values) == ["27182818205", "27182818205", "27182818206", "11111111111", None, None]
+
+
+def test_stamps_and_delays_ignore_daylight_saving(spark):
+    from pyspark.sql import functions as F
+
+    from realty_lake.functions.paths import format_stamp, seconds_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 00:00:00' a, timestamp_ntz'2024-03-10 02:30:00.9' b")
+        row = df.select(format_stamp("b"), seconds_between("a", "b"), seconds_between("b", "a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2024-03-10-023000", 9000, -9001)
