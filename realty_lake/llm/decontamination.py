@@ -89,7 +89,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many passages each term stands; the last parts' spare row counts the passages."""
     table = np.zeros((TERMS + PARTS, 1))
     for _, words, bounds in _in_slices(batches):
-        rows = np.sort(_passages(words, bounds, PASSAGE_WORDS)[0], axis=1)
+        rows = np.sort(_passages(words, bounds, PASSAGE_WORDS)[0].astype(np.int16), axis=1)
         repeated = np.zeros(rows.shape, dtype=bool)
         repeated[:, 1:] = rows[:, 1:] == rows[:, :-1]
         table[:TERMS, 0] += np.bincount(rows[~repeated], minlength=TERMS + 1)[:TERMS]

@@ -24,8 +24,10 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +53,18 @@ _PIECES = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 _TRAILER = "<Q32s"
 
 
+class _Remembered(dict):
+    """Calls ``find`` for a word that isn't there yet and keeps the answer."""
+
+    def __init__(self, find):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self._find(word)
+        return ids
+
+
 class WordEncoder:
     """Ids of whole texts for a lower-case vocabulary with word ends."""
 
@@ -63,26 +77,34 @@ class WordEncoder:
         self._library = Tokenizer.from_file(path)
         self._library.no_padding()
         self._library.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._code = "H" if self.id_type == "<u2" else "I"
+        self._known = _Remembered(self._word)
 
     def _word(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters only
+            return self._pack(self._merge(word.lower() + END_OF_WORD))
+        if word[-1:] in b",." and word[:-1].isalpha():
+            return self._known[word[:-1]] + self._pack(self._merge(word[-1:] + END_OF_WORD))
         text = word.decode("utf-8")
         lower = text.lower()
         if _PLAIN.fullmatch(lower) and "<|" not in text:
             ids = [i for piece in _PIECES.findall(lower) for i in self._merge(piece.encode() + END_OF_WORD)]
         else:
             ids = self._library.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype=self.id_type).tobytes()
+        return self._pack(ids)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        packed = array(self._code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The serialized ids of a UTF-8 text."""
         words = (text if b"<|" in text else text.lower()).split()
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        return b"".join(map(self._known.__getitem__, words))
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
