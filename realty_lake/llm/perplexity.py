@@ -1,19 +1,29 @@
 """Documents that don't read like trusted text, by the perplexity of an n-gram model.
 
-The model is an interpolated modified Kneser-Ney model over byte trigrams (Chen
-and Goodman 1998), counted over all trusted documents: labelled of good quality
-and not toxic.  Counts are added up by trigram over the cluster.  There are at
-most 2**24 byte trigrams whatever the corpus, so the finished table has a fixed
-bound and is broadcast, and every document is scored in one pass over its text.
+The model is an interpolated modified Kneser-Ney model (Chen and Goodman 1998) over
+runs of four bytes, counted over all trusted documents: labelled of good quality and
+not toxic.  The counts stay on the cluster, cut into ``SHARDS`` by a hash of the run:
+
+1. Texts are packed into blocks, and each block sends its distinct runs to the shards.
+2. A shard joins them with its part of the counts and returns one surprise per run.
+3. The surprises meet the block's texts again, and each document's are added up.
+
+So a frequent run costs one entry per block, however often it occurs, and no shard holds
+more than 2**32 / ``SHARDS`` counts.  Only what concerns shorter runs is broadcast: at most
+2**24 entries, whatever the corpus.
 
 A document is rejected when its perplexity lies beyond a fence set by its own
 language: the median of that language's trusted documents plus ``SPREADS`` times
 the distance from there to their ``UPPER`` quantile.  Scores of short documents
 lean towards the average, as if ``PRIOR_BYTES`` ordinary bytes were added.
 
-Odd input: null and empty texts score the average and stay; a null language is
-one of its own; a language without trusted documents takes the widest fence;
-without any trusted documents all stay; extra columns are ignored or kept.
+Texts must come in the same order when read twice, as from a stored table; a block whose
+texts changed in between fails the job.
+
+Odd input: null and empty texts score the average and stay; rows with the same id and
+language are scored as one document; a null language is one of its own; a language
+without trusted documents takes the widest fence; without any trusted documents all
+stay; extra columns are ignored or kept.
 """
 
 from __future__ import annotations
@@ -22,53 +32,129 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realty_lake.llm.hashing import slices_by_bytes
+from realty_lake.llm.hashing import distinct
 from realty_lake.sources.tables import read_table
 from realty_lake.workspace import materialize
 
-TRIGRAMS = 1 << 24
+SHARDS = 512
+BLOCK_BYTES = 8 << 20
 PRIOR_BYTES = 100
-UPPER, SPREADS = 0.95, 4.0
+UPPER, SPREADS = 0.95, 6.0
+
+#: Odd multipliers modulo 2**32 that undo each other: they deal runs evenly over the shards.
+_SPREAD = 0x9E3779B1
+_UNSPREAD = pow(_SPREAD, -1, 1 << 32)
+_CELL = "shard int, block bigint, part int, runs binary, counts binary"
+_PAD = b"\0\0\0"
+
+
+def _runs(pieces: list[bytes]) -> np.ndarray:
+    """The spread code of the four bytes that end at each byte; pieces start with three bytes of context."""
+    joined = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.uint32)
+    codes = joined[:-3] << 24 | joined[1:-2] << 16 | joined[2:-1] << 8 | joined[3:]
+    ends = np.cumsum([len(p) for p in pieces])
+    inside = np.ones(len(codes), dtype=bool)
+    for k in range(3):
+        inside[ends[:-1] - 1 - k] = False
+    return codes[inside] * np.uint32(_SPREAD)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str], list[bytes]]]:
+    """Ids, languages and texts in blocks of about BLOCK_BYTES; longer texts go on in the next block."""
+    ids, langs, pieces, held = [], [], [], 0
+    for batch in batches:
+        for doc_id, lang, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            text = _PAD + (text or b"")
+            for at in range(0, max(len(text) - 3, 1), BLOCK_BYTES):
+                piece = text[at : at + BLOCK_BYTES + 3]
+                if held and held + len(piece) > BLOCK_BYTES:
+                    yield ids, langs, pieces
+                    ids, langs, pieces, held = [], [], [], 0
+                ids.append(doc_id)
+                langs.append(lang)
+                pieces.append(piece)
+                held += len(piece)
+    if ids:
+        yield ids, langs, pieces
+
 
+def _block_key(ids: list[int], pieces: list[bytes]) -> int:
+    """The same for equal blocks only, whichever task reads them."""
+    digest = xxhash.xxh3_64(repr(ids).encode())
+    for piece in pieces:
+        digest.update(piece)
+    return digest.intdigest() - (1 << 63)
 
-def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each byte, after two zero bytes of padding, and each text's length."""
-    joined = np.frombuffer(b"".join(b"\0\0" + t for t in texts), dtype=np.uint8).astype(np.int32)
-    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-    codes = joined[:-2] << 16 | joined[1:-1] << 8 | joined[2:]
-    ends = np.cumsum(lengths + 2)
-    inside = np.ones(len(joined), dtype=bool)
-    inside[ends - lengths - 2] = inside[ends - lengths - 1] = False
-    return codes[inside[2:]], lengths
+
+def _cells(runs: np.ndarray, counts: np.ndarray | None, block: int, part: int) -> pa.RecordBatch:
+    """Ascending runs cut by shard."""
+    cuts = np.searchsorted(runs, np.arange(SHARDS + 1, dtype=np.uint64) * np.uint64((1 << 32) // SHARDS))
+    full = np.flatnonzero(np.diff(cuts)).tolist()
+    return pa.record_batch(
+        [
+            pa.array(full, pa.int32()),
+            pa.array([block] * len(full), pa.int64()),
+            pa.array([part] * len(full), pa.int32()),
+            pa.array([runs[cuts[s] : cuts[s + 1]].tobytes() for s in full], pa.binary()),
+            pa.array([None if counts is None else counts[cuts[s] : cuts[s + 1]].tobytes() for s in full], pa.binary()),
+        ],
+        names=["shard", "block", "part", "runs", "counts"],
+    )
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, int] = {}
+    for _, _, pieces in _blocks(batches):
+        runs, counts = np.unique(_runs(pieces), return_counts=True)
+        codes = runs * np.uint32(_UNSPREAD)
+        yield pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["code", "n"])
+
+
+def _counted_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [t or b"" for t in batch.column(0).to_pylist()]
-        for lo, hi in slices_by_bytes(texts):
-            codes, counts = np.unique(_trigrams(texts[lo:hi])[0], return_counts=True)
-            for code, n in zip(codes.tolist(), counts.tolist()):
-                total[code] = total.get(code, 0) + n
-    yield pa.record_batch([pa.array(total.keys(), pa.int32()), pa.array(total.values(), pa.int64())], names=["code", "n"])
+        runs = batch.column(0).to_numpy().astype(np.uint32) * np.uint32(_SPREAD)
+        order = np.argsort(runs)
+        yield _cells(runs[order], batch.column(1).to_numpy()[order], 0, 0)
 
 
-def _discounted(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted share of each n-gram in its context, and the mass each context leaves to shorter ones."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _asked_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, _, pieces in _blocks(batches):
+        yield _cells(distinct(_runs(pieces)), None, _block_key(ids, pieces), 1)
+
+
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, sorted behind its surprises."""
+    packer = zstandard.ZstdCompressor(level=3)
+    for ids, langs, pieces in _blocks(batches):
+        table = pa.record_batch([pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(pieces, pa.binary())], names=["id", "lang", "piece"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_batch(table)
+        data = packer.compress(sink.getvalue())
+        yield pa.record_batch([pa.array([_block_key(ids, pieces)]), pa.array([SHARDS], pa.int32()), pa.array([data], pa.binary())], names=["block", "shard", "data"])
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and 3 or more, from how many runs occur one to four times."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
     y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.05, 0.95, 1.9, 2.9])
-    discount = discounts[np.minimum(counts, 3)]
+    return np.clip([0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
+
+
+def _discounted(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Discounted share of each run in its context, and the mass each context leaves to shorter runs."""
+    discount = discounts(*(int((counts == k).sum()) for k in (1, 2, 3, 4)))[np.minimum(counts, 3)]
     total = np.bincount(context, weights=counts, minlength=contexts)
     left = np.bincount(context, weights=discount, minlength=contexts)
     return (counts - discount) / total[context], np.where(total > 0, left / np.maximum(total, 1), 1.0)
 
 
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(share of each seen trigram, mass left by each pair of bytes, probability of a byte after another)."""
+def after_two_bytes(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Probability of a byte after two others, for all 2**24 runs of three, from the seen ones and their counts."""
     pairs, pair_counts = np.unique(codes & 0xFFFF, return_counts=True)  # distinct bytes before each pair
     singles = np.bincount(pairs & 0xFF, minlength=256)  # distinct bytes before each byte
     single_share, single_left = _discounted(singles[singles > 0], np.zeros((singles > 0).sum(), int), 1)
@@ -78,48 +164,120 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     after_one = pair_left[:, None] * after_nothing[None, :]
     after_one[pairs >> 8, pairs & 0xFF] += pair_share
     share, left = _discounted(counts, codes >> 8, 1 << 16)
-    return share.astype(np.float32), left.astype(np.float32), after_one.astype(np.float32)
+    table = (left.astype(np.float32).reshape(256, 256, 1) * after_one.astype(np.float32)[None, :, :]).reshape(-1)
+    table[codes] += share.astype(np.float32)
+    return table
+
+
+class Shorter:
+    """What runs of four need from shorter ones: each context's total and left mass, and the byte's chance after two."""
+
+    def __init__(self, taken: np.ndarray, contexts: np.ndarray, totals: np.ndarray, left: np.ndarray, endings: np.ndarray, before: np.ndarray):
+        self.taken = taken
+        self.total = np.zeros(1 << 24, dtype=np.float32)
+        self.total[contexts] = totals
+        self.left = np.ones(1 << 24, dtype=np.float32)
+        self.left[contexts] = left / totals
+        self.chance = after_two_bytes(endings, before)
 
+    def surprise(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bits of surprise of the last byte of each run of four, which trusted text holds ``counts`` times."""
+        context = codes >> 8
+        seen = (counts - self.taken[np.minimum(counts, 3)]) / np.maximum(self.total[context], 1)
+        return -np.log2(seen + self.left[context] * self.chance[codes & 0xFFFFFF]).astype(np.float32)
 
-def surprise_table(codes: np.ndarray, share: np.ndarray, left: np.ndarray, after_one: np.ndarray) -> np.ndarray:
-    """Bits of surprise of every byte trigram."""
-    table = (left.reshape(256, 256, 1) * after_one[None, :, :]).reshape(-1)
-    table[codes] += share
-    return -np.log2(table, out=table)
 
+def _answers(shorter):
+    """Surprises of the runs each block asked for; a shard's counts come before its questions."""
 
-def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = surprise_table(*model.value[:4])
-        average = model.value[4]
+        model, shard, known, counts = None, None, [], []
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            scores = []
-            for lo, hi in slices_by_bytes(texts):
-                codes, lengths = _trigrams(texts[lo:hi])
-                sums = np.append(0.0, np.cumsum(table[codes], dtype=np.float64))
-                ends = np.cumsum(lengths)
-                scores.append((sums[ends] - sums[ends - lengths] + PRIOR_BYTES * average) / (lengths + PRIOR_BYTES))
-            yield pa.record_batch([batch.column(0), batch.column(2), np.exp2(np.concatenate(scores or [[]]))], names=["doc_id", "lang", "perplexity"])
+            model = model or Shorter(*shorter.value)
+            blocks, shards, answers = [], [], []
+            for row_shard, block, part, runs, row_counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if row_shard != shard:
+                    shard, known, counts = row_shard, [], []
+                runs = np.frombuffer(runs, dtype=np.uint32)
+                if part == 0:
+                    known.append(runs)
+                    counts.append(np.frombuffer(row_counts, dtype=np.int64))
+                    continue
+                if len(known) != 1:
+                    all_runs = np.concatenate([*known, np.empty(0, np.uint32)])
+                    order = np.argsort(all_runs)
+                    known, counts = [all_runs[order]], [np.concatenate([*counts, np.empty(0, np.int64)])[order]]
+                found = np.zeros(len(runs), dtype=np.int64)
+                if len(known[0]):
+                    at = np.minimum(np.searchsorted(known[0], runs), len(known[0]) - 1)
+                    found = np.where(known[0][at] == runs, counts[0][at], 0)
+                blocks.append(block)
+                shards.append(shard)
+                answers.append(model.surprise(runs * np.uint32(_UNSPREAD), found).astype(np.float16).tobytes())
+            yield pa.record_batch([pa.array(blocks, pa.int64()), pa.array(shards, pa.int32()), pa.array(answers, pa.binary())], names=["block", "shard", "data"])
 
     return run
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Surprise and length of each piece; a block's surprises come by shard, then its texts.
+
+    Equal blocks, from repeated rows, share a key: each shard's answer counts once.
+    """
+    current, answers = None, {}
+    for batch in batches:
+        for block, shard, data in zip(*(column.to_pylist() for column in batch.columns)):
+            if block != current:
+                current, answers = block, {}
+            if shard < SHARDS:
+                answers[shard] = data
+                continue
+            table = pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(data)).read_all()
+            pieces = table["piece"].to_pylist()
+            runs = _runs(pieces)
+            asked, bits = distinct(runs), np.frombuffer(b"".join(answers.values()), dtype=np.float16)
+            if len(asked) != len(bits):
+                raise RuntimeError("the texts changed between two readings; store them as a table first")
+            lengths = np.array([len(p) - 3 for p in pieces], dtype=np.int64)
+            sums = np.append(0.0, np.cumsum(bits[np.searchsorted(asked, runs)], dtype=np.float64))
+            ends = np.cumsum(lengths)
+            yield pa.record_batch([table["id"].combine_chunks(), table["lang"].combine_chunks(), pa.array(sums[ends] - sums[ends - lengths]), pa.array(lengths)], names=["doc_id", "lang", "bits", "n_bytes"])
+
+
+def _shorter_runs(counts: DataFrame) -> tuple[np.ndarray, ...]:
+    """Arguments of Shorter: at most 2**24 contexts and as many endings, whatever the size of the corpus."""
+    n = F.col("n")
+    taken = discounts(*counts.agg(*[F.count_if(n == k) for k in (1, 2, 3, 4)]).first())
+    left = F.sum(F.when(n == 1, taken[1]).when(n == 2, taken[2]).otherwise(taken[3]))
+    contexts = counts.groupBy(F.shiftright("code", 8).cast("int").alias("context")).agg(F.sum("n").alias("total"), left.alias("left")).toArrow()
+    endings = counts.groupBy(F.col("code").bitwiseAND(0xFFFFFF).cast("int").alias("ending")).agg(F.count("n").alias("before")).toArrow()
+    return taken, *(t[c].to_numpy() for t in (contexts, endings) for c in t.column_names)
+
+
+def surprises(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(doc_id, lang, bits, n_bytes) of each text (doc_id, lang, text as binary), given the trusted runs' counts."""
+    shorter = texts.sparkSession.sparkContext.broadcast(_shorter_runs(counts))
+    cells = counts.mapInArrow(_counted_cells, _CELL).unionAll(texts.mapInArrow(_asked_cells, _CELL))
+    answers = cells.repartition("shard").sortWithinPartitions("shard", "part").mapInArrow(_answers(shorter), "block bigint, shard int, data binary")
+    met = answers.unionAll(texts.mapInArrow(_packed_texts, "block bigint, shard int, data binary"))
+    sums = met.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(_sums, "doc_id bigint, lang string, bits double, n_bytes bigint")
+    return sums.groupBy("doc_id", "lang").agg(F.sum("bits").alias("bits"), F.sum("n_bytes").alias("n_bytes"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every document."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "lang")
+    texts = docs.select(F.col("doc_id").cast("long"), "lang", F.col("text").cast("binary").alias("text"))
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
-    counted = texts.join(trusted, "doc_id", "left_semi").select("text").mapInArrow(_count, "code int, n bigint")
-    # At most TRIGRAMS rows, whatever the size of the corpus.
-    counts = counted.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    codes, n = counts.column("code").to_numpy(), counts.column("n").to_numpy()
-    if not len(codes):
-        return texts.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("kept"))
-    model = (codes, *kneser_ney(codes, n))
-    average = float((surprise_table(*model)[codes] * n).sum() / n.sum())
-    scores = texts.mapInArrow(_score(spark.sparkContext.broadcast((*model, average))), "doc_id bigint, lang string, perplexity double")
-    scores = materialize(scores.withColumn("lang", F.coalesce("lang", F.lit(""))), "perplexities")
+    counted = texts.join(trusted, "doc_id", "left_semi").mapInArrow(_count, "code bigint, n bigint")
+    counts = materialize(counted.groupBy("code").agg(F.sum("n").alias("n")), "trusted-runs")
+    if counts.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return texts.select("doc_id", "lang", unknown.alias("perplexity"), unknown.alias("threshold"), F.lit(True).alias("kept"))
+    sums = materialize(surprises(texts, counts), "surprises")
+    average = sums.agg(F.sum("bits") / F.sum("n_bytes")).first()[0] or 0.0
+    bits = (F.col("bits") + PRIOR_BYTES * average) / (F.col("n_bytes") + PRIOR_BYTES)
+    # Rounded, so that exact quantiles count a few thousand values instead of holding every document's.
+    scores = sums.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.round(F.pow(F.lit(2.0), bits), 2).alias("perplexity"))
     middle, upper = F.percentile("perplexity", F.lit(0.5)), F.percentile("perplexity", F.lit(UPPER))
     fences = scores.join(trusted, "doc_id", "left_semi").groupBy("lang").agg((middle + SPREADS * (upper - middle)).alias("threshold"))
     widest = fences.agg(F.max("threshold")).first()[0]

@@ -1,16 +1,47 @@
 import random
 import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from realty_lake.llm.perplexity import kneser_ney, score_documents, surprise_table, trusted_style
+from realty_lake.llm import perplexity
+from realty_lake.llm.perplexity import Shorter, _shorter_runs, score_documents, surprises, trusted_style
 
 
-def test_probabilities_add_up_to_one():
+def test_probabilities_add_up_to_one(spark):
     text = b"the cat sat on the mat and the rat ate that hat " * 3
-    codes, counts = np.unique([text[i] << 16 | text[i + 1] << 8 | text[i + 2] for i in range(len(text) - 2)], return_counts=True)
-    total = np.exp2(-surprise_table(codes, *kneser_ney(codes, counts)).astype(float)).reshape(-1, 256).sum(axis=1)
-    assert np.allclose(total, 1, atol=1e-3)
+    seen = Counter(int.from_bytes(text[i : i + 4]) for i in range(len(text) - 3))
+    model = Shorter(*_shorter_runs(spark.createDataFrame(list(seen.items()), "code long, n long")))
+    for context in (b"the", b"at ", b"zzz"):
+        codes = int.from_bytes(context) * 256 + np.arange(256)
+        counts = np.array([seen[c] for c in codes.tolist()])
+        assert np.isclose(np.exp2(-model.surprise(codes, counts).astype(float)).sum(), 1, atol=1e-3)
+
+
+def test_joined_surprises_equal_those_computed_directly(make_docs, spark):
+    rng = random.Random(2)
+    texts = [prose(rng) for _ in range(40)] + ["", None, "é", "word " * 400]
+    seen = Counter(t[i : i + 4] for text in texts[:20] for t in [b"\0\0\0" + text.encode()] for i in range(len(t) - 3))
+    counts = spark.createDataFrame([(int.from_bytes(run), n) for run, n in seen.items()], "code long, n long")
+    docs = make_docs(texts).selectExpr("doc_id", "lang", "cast(text as binary) text")
+    model = Shorter(*_shorter_runs(counts))
+    got = {r.doc_id: (r.bits, r.n_bytes) for r in surprises(docs, counts).collect()}
+    for i, text in enumerate(texts):
+        padded = b"\0\0\0" + (text or "").encode()
+        runs = [padded[k : k + 4] for k in range(len(padded) - 3)]
+        expected = model.surprise(np.array([int.from_bytes(r) for r in runs], dtype=np.int64), np.array([seen[r] for r in runs], dtype=np.int64)).sum()
+        assert got[i][1] == len(runs) and np.isclose(got[i][0], expected, rtol=2e-3)
+
+
+def test_long_texts_go_on_in_the_next_block(monkeypatch):
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 10)
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["en", None]), pa.array([b"abcdefghijklmnopqrstuvwxy", b"short"])], names=["doc_id", "lang", "text"])
+    blocks = list(perplexity._blocks([batch]))
+    runs = [perplexity._runs(pieces) for _, _, pieces in blocks]
+    assert sum(map(len, runs)) == 30 and len(blocks) == 4
+    whole = perplexity._runs([b"\0\0\0abcdefghijklmnopqrstuvwxy", b"\0\0\0short"])
+    assert np.array_equal(np.concatenate(runs), whole)
 
 
 def prose(rng):
