@@ -4,9 +4,10 @@ The model is an interpolated modified Kneser-Ney model (Chen and Goodman 1998) o
 runs of four bytes, counted over all trusted documents: labelled of good quality and
 not toxic.  The counts stay on the cluster, cut into ``SHARDS`` by a hash of the run:
 
-1. Texts are packed into blocks, and each block sends its distinct runs to the shards.
-2. A shard joins them with its part of the counts and returns one surprise per run.
-3. The surprises meet the block's texts again, and each document's are added up.
+1. Texts meet the trusted ids in packed buckets, and the runs of trusted ones are counted.
+2. Texts are packed into blocks, and each block sends its distinct runs to the shards.
+3. A shard joins them with its part of the counts and returns one surprise per run.
+4. The surprises meet the block's texts again, and each document's are added up.
 
 So a frequent run costs one entry per block, however often it occurs, and no shard holds
 more than 2**32 / ``SHARDS`` counts.  Only what concerns shorter runs is broadcast: at most
@@ -37,11 +38,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realty_lake.llm.hashing import distinct
+from realty_lake.llm.hashing import distinct, mix
 from realty_lake.sources.tables import read_table
 from realty_lake.workspace import materialize
 
 SHARDS = 512
+#: Trusted ids and texts meet in so many buckets, by a hash of the id.
+ID_BUCKETS = 256
 BLOCK_BYTES = 8 << 20
 PRIOR_BYTES = 100
 UPPER, SPREADS = 0.95, 6.0
@@ -107,11 +110,85 @@ def _cells(runs: np.ndarray, counts: np.ndarray | None, block: int, part: int) -
     )
 
 
+def _packed(ids: list[int], langs: list[str], pieces: list[bytes]) -> bytes:
+    table = pa.record_batch([pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(pieces, pa.binary())], names=["id", "lang", "piece"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_batch(table)
+    return zstandard.compress(sink.getvalue(), 6)
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(zstandard.decompress(data)).read_all()
+
+
+def _bucketed(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ids by bucket, and where each bucket starts in it."""
+    buckets = mix(ids.astype(np.uint64)) % np.uint64(ID_BUCKETS)
+    order = np.argsort(buckets, kind="stable")
+    return order, np.searchsorted(buckets[order], np.arange(ID_BUCKETS + 1, dtype=np.uint64))
+
+
+_BUCKET = "bucket int, part int, data binary"
+
+
+def _bucket_rows(part: int, cuts: np.ndarray, pack) -> pa.RecordBatch:
+    full = np.flatnonzero(np.diff(cuts)).tolist()
+    data = [pack(slice(cuts[b], cuts[b + 1])) for b in full]
+    return pa.record_batch([pa.array(full, pa.int32()), pa.array([part] * len(full), pa.int32()), pa.array(data, pa.binary())], names=["bucket", "part", "data"])
+
+
+def _trusted_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(0).drop_null().to_numpy()
+        order, cuts = _bucketed(ids)
+        yield _bucket_rows(0, cuts, lambda cut: ids[order[cut]].tobytes())
+
+
+def _texts_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without an id are left out: no label can vouch for them."""
+    for all_ids, _, all_pieces in _blocks(batches):
+        known = [k for k, doc_id in enumerate(all_ids) if doc_id is not None]
+        ids, pieces = [all_ids[k] for k in known], [all_pieces[k] for k in known]
+        order, cuts = _bucketed(np.array(ids, dtype=np.int64))
+        yield _bucket_rows(1, cuts, lambda cut: _packed([ids[i] for i in order[cut]], [None] * len(order[cut]), [pieces[i] for i in order[cut]]))
+
+
+def _counted(pieces: list[bytes]) -> pa.RecordBatch:
+    runs, counts = np.unique(_runs(pieces), return_counts=True)
+    codes = runs * np.uint32(_UNSPREAD)
+    return pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["code", "n"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, pieces in _blocks(batches):
-        runs, counts = np.unique(_runs(pieces), return_counts=True)
-        codes = runs * np.uint32(_UNSPREAD)
-        yield pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["code", "n"])
+    """Runs of trusted texts; a bucket's trusted ids come before its texts."""
+    current, trusted, pieces, held = None, [], [], 0
+    for batch in batches:
+        for bucket, part, data in zip(*(column.to_pylist() for column in batch.columns)):
+            if bucket != current:
+                current, trusted = bucket, []
+            if part == 0:
+                trusted.append(np.frombuffer(data, dtype=np.int64))
+                continue
+            if len(trusted) > 1:
+                trusted = [np.sort(np.concatenate(trusted))]
+            table = _unpacked(data)
+            vouched = np.isin(table["id"].to_numpy(), trusted[0]) if trusted else np.zeros(len(table), dtype=bool)
+            for piece in table["piece"].filter(pa.array(vouched)).to_pylist():
+                pieces.append(piece)
+                held += len(piece)
+            if held >= BLOCK_BYTES:
+                yield _counted(pieces)
+                pieces, held = [], 0
+    if pieces:
+        yield _counted(pieces)
+
+
+def trusted_runs(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(code, n) of the runs of four bytes in the texts whose id is trusted."""
+    rows = trusted.select("doc_id").mapInArrow(_trusted_ids, _BUCKET).unionAll(texts.mapInArrow(_texts_by_id, _BUCKET))
+    met = rows.repartition("bucket").sortWithinPartitions("bucket", "part")
+    return met.mapInArrow(_count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _counted_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +205,9 @@ def _asked_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block, sorted behind its surprises."""
-    packer = zstandard.ZstdCompressor(level=3)
     for ids, langs, pieces in _blocks(batches):
-        table = pa.record_batch([pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(pieces, pa.binary())], names=["id", "lang", "piece"])
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write_batch(table)
-        data = packer.compress(sink.getvalue())
-        yield pa.record_batch([pa.array([_block_key(ids, pieces)]), pa.array([SHARDS], pa.int32()), pa.array([data], pa.binary())], names=["block", "shard", "data"])
+        key, data = _block_key(ids, pieces), _packed(ids, langs, pieces)
+        yield pa.record_batch([pa.array([key]), pa.array([SHARDS], pa.int32()), pa.array([data], pa.binary())], names=["block", "shard", "data"])
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -232,7 +304,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if shard < SHARDS:
                 answers[shard] = data
                 continue
-            table = pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(data)).read_all()
+            table = _unpacked(data)
             pieces = table["piece"].to_pylist()
             runs = _runs(pieces)
             asked, bits = distinct(runs), np.frombuffer(b"".join(answers.values()), dtype=np.float16)
@@ -268,8 +340,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every document."""
     texts = docs.select(F.col("doc_id").cast("long"), "lang", F.col("text").cast("binary").alias("text"))
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
-    counted = texts.join(trusted, "doc_id", "left_semi").mapInArrow(_count, "code bigint, n bigint")
-    counts = materialize(counted.groupBy("code").agg(F.sum("n").alias("n")), "trusted-runs")
+    counts = materialize(trusted_runs(texts, trusted), "trusted-runs")
     if counts.isEmpty():
         unknown = F.lit(None).cast("double")
         return texts.select("doc_id", "lang", unknown.alias("perplexity"), unknown.alias("threshold"), F.lit(True).alias("kept"))
@@ -280,6 +351,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores = sums.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.round(F.pow(F.lit(2.0), bits), 2).alias("perplexity"))
     middle, upper = F.percentile("perplexity", F.lit(0.5)), F.percentile("perplexity", F.lit(UPPER))
     fences = scores.join(trusted, "doc_id", "left_semi").groupBy("lang").agg((middle + SPREADS * (upper - middle)).alias("threshold"))
+    # Stored, so that Spark knows its size before it picks the join below.
+    fences = materialize(fences, "fences")
     widest = fences.agg(F.max("threshold")).first()[0]
     judged = scores.join(fences, "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(widest)))
     return judged.select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "perplexity", "threshold", (F.col("perplexity") <= F.col("threshold")).alias("kept"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from realty_lake.llm import perplexity
-from realty_lake.llm.perplexity import Shorter, _shorter_runs, score_documents, surprises, trusted_style
+from realty_lake.llm.perplexity import Shorter, _shorter_runs, score_documents, surprises, trusted_runs, trusted_style
 
 
 def test_probabilities_add_up_to_one(spark):
@@ -34,6 +34,14 @@ def test_joined_surprises_equal_those_computed_directly(make_docs, spark):
         assert got[i][1] == len(runs) and np.isclose(got[i][0], expected, rtol=2e-3)
 
 
+def test_only_trusted_texts_are_counted(make_docs, spark):
+    texts = ["abcd", "abcdabcd", None, "wxyz", "abcd"]
+    docs = make_docs(texts).selectExpr("nullif(doc_id, 4) doc_id", "lang", "cast(text as binary) text")
+    docs = docs.unionAll(docs.where("doc_id = 0"))
+    counts = {r.code.to_bytes(4): r.n for r in trusted_runs(docs, spark.createDataFrame([(0,), (1,), (2,), (99,)], "doc_id long")).collect()}
+    assert counts[b"abcd"] == 4 and counts[b"dabc"] == 1 and b"wxyz" not in counts
+
+
 def test_long_texts_go_on_in_the_next_block(monkeypatch):
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", 10)
     batch = pa.record_batch([pa.array([1, 2]), pa.array(["en", None]), pa.array([b"abcdefghijklmnopqrstuvwxy", b"short"])], names=["doc_id", "lang", "text"])
