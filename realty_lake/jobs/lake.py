@@ -123,8 +123,8 @@ FROM current_rows GROUP BY source_file"""
 def land_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid batch plan landed as one CSV batch, read back."""
     plans, rosters, drafts = (read_table(spark, tables_dir, t) for t in ("batch_plans", "agent_rosters", "deal_drafts"))
-    root = run_folder(spark, "pending") + "/transactions"
-    return landing.land_pending_batches(spark, plans, rosters, drafts, root)
+    base = run_folder(spark, "pending")
+    return landing.land_pending_batches(spark, plans, rosters, drafts, f"{base}/transactions", f"{base}/rejected-plans")
 
 
 def _text_or_null(c: str) -> str:

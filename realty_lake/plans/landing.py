@@ -58,12 +58,14 @@ def rejected_plans(plans: DataFrame) -> DataFrame:
 
 
 def land_pending_batches(
-    spark: SparkSession, plans: DataFrame, rosters: DataFrame, drafts: DataFrame, root: str
+    spark: SparkSession, plans: DataFrame, rosters: DataFrame, drafts: DataFrame, root: str, rejected_root: str
 ) -> DataFrame:
     """Land each valid plan as ``<root>/<batch>.csv`` and return the landed rows read back.
 
-    A batch landed again replaces only its own file.
+    A batch landed again replaces only its own file.  Plans that cannot be landed are listed
+    in a Parquet table at ``rejected_root``.
     """
+    rejected_plans(plans).write.mode("overwrite").parquet(rejected_root)
     rows = pending_batch_rows(plans, rosters, drafts)
     land_files(rows.withColumn("file", F.concat("batch", F.lit(".csv"))), root)
     landed = read_landed_zone(spark, root)

@@ -10,8 +10,8 @@ several writers.
 A partition value must fit in one folder name.  The state rule can return a
 whole address when it holds no '/', which can run past the 255-byte limit of
 file systems, so values over :data:`MAX_FOLDER_VALUE_BYTES` are stored under a
-folder named by their hash, with the full text kept in the files' column
-:data:`STATE_TEXT`.  Scans restore it.
+folder named by their hash.  Folders only serve pruning: every row keeps its
+state in the files' column :data:`STATE_TEXT`, and scans read it from there.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # Longest partition value, in UTF-8 bytes, written as a folder name as is.
 MAX_FOLDER_VALUE_BYTES = 80
-# Data column holding a state too long for its folder name (NULL otherwise).
+# Data column holding the state.
 STATE_TEXT = "property_state_text"
 _HASHED_PREFIX = "_hash_"
 
@@ -50,19 +50,18 @@ def _write_partitioned(df: DataFrame, root: str, key: str) -> None:
 
 
 def trusted_storage_schema(extra: T.StructType | None = None) -> T.StructType:
-    """Schema of stored trusted rows: data columns, the long-state text, ``extra``, then the partition."""
+    """Schema of stored trusted rows: data columns, the state text, ``extra``, then the partition."""
     data = [c for c in TRUSTED_COLUMNS if c != "property_state"]
     fields = [T.StructField(c, T.StringType(), True) for c in [*data, STATE_TEXT]]
     return T.StructType([*fields, *(extra.fields if extra else []), T.StructField("property_state", T.StringType(), True)])
 
 
 def to_trusted_storage(df: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Trusted rows as stored: folder-safe ``property_state`` last, long values kept in STATE_TEXT."""
+    """Trusted rows as stored: the state in STATE_TEXT, and its folder as ``property_state`` last."""
     state = F.nullif(F.col("property_state"), F.lit(""))
-    too_long = F.octet_length(state) > MAX_FOLDER_VALUE_BYTES
     return df.select(
         *[F.col(c) for c in TRUSTED_COLUMNS if c != "property_state"],
-        F.when(too_long, state).alias(STATE_TEXT),
+        state.alias(STATE_TEXT),
         *[F.col(c) for c in extra],
         _folder_safe(state).alias("property_state"),
     )
@@ -70,7 +69,7 @@ def to_trusted_storage(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def from_trusted_storage(stored: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Stored trusted rows back to the trusted columns (then ``extra``)."""
-    state = F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("property_state")
+    state = F.col(STATE_TEXT).alias("property_state")
     return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS], *extra)
 
 
@@ -86,14 +85,14 @@ def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None
     """Read the trusted zone with an explicit schema; ``states`` prunes partitions."""
     stored = spark.read.schema(trusted_storage_schema()).parquet(root)
     if states is not None:
-        stored = stored.where(F.col("property_state").isin(states))
+        stored = stored.where(F.col("property_state").isin(*[_folder_safe(F.lit(s)) for s in states]))
     return from_trusted_storage(stored)
 
 
 def scan_trusted_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per state partition of the trusted zone, with long states restored to their text."""
+    """Rows per state partition of the trusted zone, by the state's text."""
     stored = spark.read.schema(trusted_storage_schema()).parquet(root)
-    return stored.groupBy(F.coalesce(F.col(STATE_TEXT), F.col("property_state")).alias("part_value")).agg(
+    return stored.groupBy(F.col(STATE_TEXT).alias("part_value")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 

@@ -13,9 +13,10 @@ from oracle import duckdb_rows, tables_dir
 from realty_lake.jobs import lake as lake_jobs
 from realty_lake.jobs.sql_parts import CURRENT_ROWS
 from realty_lake.plans import lake
-from realty_lake.plans.landing import read_landed_zone
+from realty_lake.plans.landing import land_pending_batches, read_landed_zone
 from realty_lake.schemas import ANALYTIC_COLUMNS, RAW_COLUMNS, TRUSTED_COLUMNS
 from realty_lake.sources.raw_zone import land_files, scan_raw_zone
+from realty_lake.sources.tables import read_table
 from realty_lake.sources.zones import scan_trusted, write_trusted
 
 HEADER = ",seller_name,seller_cpf,seller_phone,buyer_name,buyer_cpf,buyer_phone,agent_name,agent_cpf,agent_phone,property_address,property_id,property_value,total_comission_percentage,agent_comission_share"
@@ -142,6 +143,15 @@ def test_long_state_values_round_trip(spark, tmp_path):
     write_trusted(rows, str(tmp_path / "trusted"))
     back = sorted((r.property_state or "-") for r in scan_trusted(spark, str(tmp_path / "trusted")).collect())
     assert back == sorted(["y" * 300, "SP", "-", "-"])
+    assert scan_trusted(spark, str(tmp_path / "trusted"), ["y" * 300]).first().property_state == "y" * 300
+
+
+def test_plans_without_agents_are_listed(spark, tmp_path):
+    folder = tables_dir("odd")
+    plans, rosters, drafts = (read_table(spark, folder, t) for t in ("batch_plans", "agent_rosters", "deal_drafts"))
+    land_pending_batches(spark, plans, rosters, drafts, str(tmp_path / "transactions"), str(tmp_path / "rejected"))
+    _, expected = duckdb_rows(folder, "SELECT DISTINCT plan_id FROM batch_plans WHERE num_agents IS NULL OR num_agents < 1")
+    assert sorted(r.plan_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()) == sorted(r[0] for r in expected)
 
 
 def test_build_trusted_job_keeps_every_current_row(spark):
