@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from realty_lake.functions import cpf_is_valid, flatten_address, state_or_null
 from realty_lake.operators.properties import sales_of_properties
+from realty_lake.operators.sales import median_and_mad
 from realty_lake.schemas import CPF_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -110,26 +111,14 @@ def deal_anomaly_scores(facts: DataFrame) -> DataFrame:
     taxpayer numbers failing their check digits; price or rates that do not
     parse.  Every baseline is a grouped aggregate joined back by key.
     """
-    state_stats = facts.where(F.col("value").isNotNull()).groupBy("property_state").agg(
-        F.percentile("value", 0.5).alias("state_med")
-    )
-    with_med = facts.join(state_stats, "property_state", "left")
-    state_mad = with_med.where(F.col("value").isNotNull()).groupBy("property_state").agg(
-        F.percentile(F.abs(F.col("value") - F.col("state_med")), 0.5).alias("state_mad")
-    )
+    states = median_and_mad(facts, "property_state", "value").withColumnsRenamed({"med": "state_med", "mad": "state_mad"})
+    agents = median_and_mad(facts, "agent_id", "share").withColumnsRenamed({"med": "agent_med", "mad": "agent_mad"})
     terms = facts.groupBy("rate", "share").agg(F.count(F.lit(1)).alias("pair_n"))
     n_total = facts.agg(F.count(F.lit(1))).scalar()
-    agents = facts.where(F.col("agent_id").isNotNull() & F.col("share").isNotNull()).groupBy("agent_id").agg(
-        F.percentile("share", 0.5).alias("agent_med")
-    )
-    with_agent = with_med.join(agents, "agent_id", "left")
-    agent_mad = with_agent.where(F.col("share").isNotNull() & F.col("agent_med").isNotNull()).groupBy("agent_id").agg(
-        F.percentile(F.abs(F.col("share") - F.col("agent_med")), 0.5).alias("agent_mad")
-    )
     rows = (
-        with_agent.join(state_mad, "property_state", "left")
+        facts.join(states, "property_state", "left")
+        .join(agents, "agent_id", "left")
         .join(terms, ["rate", "share"], "left")
-        .join(agent_mad, "agent_id", "left")
     )
     components = {
         "price": F.coalesce(_robust_z(F.col("value"), F.col("state_med"), F.col("state_mad")), F.lit(0.0)),

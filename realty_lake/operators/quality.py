@@ -120,17 +120,15 @@ def relanded_batch_diff(landed: DataFrame) -> DataFrame:
 def batch_profile(landed: DataFrame, current: DataFrame) -> DataFrame:
     """Per current raw file: stamp, lateness, deliveries, rows, repeats, agents, properties, NULL fields.
 
-    Exact repeats are folded first (one row per distinct row with its count),
-    so the per-file distinct counts run over distinct rows only.
+    Rows of a delivery with the same ``_c0`` are copies, so repeats show in its distinct count.
     """
-    folded = current.groupBy(*current.columns).agg(_count().alias("copies"))
     nulls = sum((F.col(c).isNull().cast("int") for c in SALE_FIELDS), F.lit(0))
-    per_file = folded.groupBy("source_file", "landed_at").agg(
-        F.sum("copies").alias("n_rows"),
-        _count().alias("n_distinct_rows"),
+    per_file = current.groupBy("source_file", "landed_at").agg(
+        _count().alias("n_rows"),
+        F.countDistinct("_c0").alias("n_distinct_rows"),
         F.countDistinct(person_id("agent_cpf")).alias("n_agents"),
         F.countDistinct("property_id").alias("n_properties"),
-        F.sum(nulls * F.col("copies")).alias("n_null_fields"),
+        F.sum(nulls).alias("n_null_fields"),
     )
     n_deliveries = landed.select("source_file", "landed_at").distinct().groupBy("source_file").agg(
         _count().alias("n_deliveries")

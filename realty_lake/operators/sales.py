@@ -171,6 +171,18 @@ def price_quantiles_by_state(facts: DataFrame) -> DataFrame:
     )
 
 
+def median_and_mad(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, med, mad): exact median of ``value`` per key and median absolute deviation from it.
+
+    Both are taken from one count per key and distinct value, so the rows are read once.
+    """
+    known = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    counts = known.groupBy(key, value).agg(_count().alias("n"))
+    med = counts.groupBy(key).agg(F.percentile(value, 0.5, F.col("n")).alias("med"))
+    deviation = F.abs(F.col(value) - F.col("med"))
+    return counts.join(med, key).groupBy(key, "med").agg(F.percentile(deviation, 0.5, F.col("n")).alias("mad"))
+
+
 def price_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Sales whose robust z-score 0.6745 (value - median) / MAD exceeds ``threshold``.
 
@@ -178,12 +190,8 @@ def price_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     are small per-state aggregates joined back to the rows.
     """
     rows = facts.where(F.col("property_state").isNotNull() & F.col("value").isNotNull())
-    med = rows.groupBy("property_state").agg(F.percentile("value", 0.5).alias("med"))
-    with_med = rows.join(med, "property_state")
-    mad = with_med.groupBy("property_state").agg(
-        F.percentile(F.abs(F.col("value") - F.col("med")), 0.5).alias("mad")
-    )
-    scored = with_med.join(mad.where(F.col("mad") > 0), "property_state").withColumn(
+    spread = median_and_mad(rows, "property_state", "value").where(F.col("mad") > 0)
+    scored = rows.join(spread, "property_state").withColumn(
         "z", F.lit(0.6745) * (F.col("value") - F.col("med")) / F.col("mad")
     )
     return scored.where(F.abs("z") > threshold).select(
