@@ -25,7 +25,7 @@ from realty_lake.operators.facts import sales_facts
 from realty_lake.operators.people import appearances, person_dimension_of, phone_history_of
 from realty_lake.operators.properties import property_latest_owner
 from realty_lake.plans.incremental import ZoneLayout, apply_increment, read_current_partitions
-from realty_lake.streaming.upserts import ensure_table, overwrite_partitions, stage
+from realty_lake.streaming.upserts import ensure_table, overwrite_partitions
 
 # Buckets of the entity stores and tables.
 ENTITY_BUCKETS = 64
@@ -123,7 +123,7 @@ def upsert_entities(spark: SparkSession, increment: DataFrame, root: str, entity
     def publish(touched: list, fresh: DataFrame) -> None:
         rows = read_current_partitions(spark, store_root, state_root, layout, touched, fresh)
         rebuilt = entity.compute(rows).withColumn("bucket", _bucket(entity.key))
-        overwrite_partitions(stage(rebuilt.select(*table_schema.fieldNames()), "entity-buckets"), table_root, "bucket")
+        overwrite_partitions(rebuilt.select(*table_schema.fieldNames()), table_root, "bucket")
 
     apply_increment(spark, increment, store_root, state_root, layout, publish)
 

@@ -9,7 +9,7 @@ those partitions are overwritten.  All other partitions are untouched.
 
 State lives next to the zone: a log of processed deliveries (written last, so
 a stop before it only means the same deliveries are applied again, which
-rebuilds the same partitions) and, for the state-partitioned zone, an index
+rebuilds the same partitions; an overwrite cut short is finished first) and, for the state-partitioned zone, an index
 of the partitions holding each file's rows, bucketed by file so that a run
 rewrites only the buckets of its files.
 
@@ -132,15 +132,14 @@ def apply_increment(
         in_parts = (key.isin(present) if present else F.lit(False)) | (key.isNull() if None in parts else F.lit(False))
         held = spark.read.schema(layout.schema).parquet(zone_root).where(in_parts)
         kept = held.join(winners.select(F.col("source_file").alias("filepath")), "filepath", "left_anti")
-        content = stage(kept.unionByName(new_rows), "increment-content")
-        overwrite_partitions(content, zone_root, layout.partition)
+        overwrite_partitions(kept.unionByName(new_rows), zone_root, layout.partition)
         file_parts = new_rows.select(
             F.col("filepath").alias("source_file"), F.col(layout.partition).cast("string").alias("part")
         ).distinct()
         rebuilt = index.join(winners, "source_file", "left_anti").unionByName(
             file_parts.withColumn("bucket", _bucket("source_file"))
         )
-        overwrite_partitions(stage(rebuilt, "increment-index"), index_root, "bucket")
+        overwrite_partitions(rebuilt, index_root, "bucket")
         if publish:
             publish(parts, fresh)
     fresh.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("run_id").parquet(log_root)
