@@ -21,7 +21,7 @@ from realty_lake.workspace import materialize
 
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that don't read like trusted text."""
+    """Drop documents that don't read like trusted text or are toxic."""
     return trusted_style(docs, read_table(spark, sf_dir, "labels"))
 
 

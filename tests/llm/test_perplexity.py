@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from realty_lake.llm import perplexity
-from realty_lake.llm.perplexity import Shorter, _shorter_runs, score_documents, surprises, trusted_runs, trusted_style
+from realty_lake.llm.perplexity import Shorter, _shorter_runs, labelled_counts, score_documents, surprises, trusted_style
 
 
 def test_probabilities_add_up_to_one(spark):
@@ -38,7 +38,8 @@ def test_only_trusted_texts_are_counted(make_docs, spark):
     texts = ["abcd", "abcdabcd", None, "wxyz", "abcd"]
     docs = make_docs(texts).selectExpr("nullif(doc_id, 4) doc_id", "lang", "cast(text as binary) text")
     docs = docs.unionAll(docs.where("doc_id = 0"))
-    counts = {r.code.to_bytes(4): r.n for r in trusted_runs(docs, spark.createDataFrame([(0,), (1,), (2,), (99,)], "doc_id long")).collect()}
+    kinds = spark.createDataFrame([(i, perplexity.TRUSTED) for i in (0, 1, 2, 99)] + [(3, perplexity.TOXIC)], "doc_id long, kind int")
+    counts = {r.code.to_bytes(4): r.n for r in labelled_counts(docs, kinds).where(f"kind = {perplexity.RUN}").collect()}
     assert counts[b"abcd"] == 4 and counts[b"dabc"] == 1 and b"wxyz" not in counts
 
 
@@ -68,3 +69,19 @@ def test_held_out_accuracy(make_docs, spark):
     assert not kept & set(range(300, 400)) and {400, 401} <= kept
     assert trusted_style(make_docs(texts), labels.where("false")).count() == len(texts)
     assert score_documents(make_docs(texts).where("false"), labels).count() == 0
+
+
+def test_toxic_documents_are_rejected_by_their_words(make_docs, spark):
+    """The insults are made up for the test, and spelled from the same letters as the other words."""
+    rng = random.Random(3)
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(rng).split()
+        toxic.append(i % 5 == 0)
+        if toxic[-1]:
+            words.insert(rng.randint(0, len(words)), rng.choice(["Jumpster,", "slozy", "foxhole!"]))
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in trusted_style(make_docs(texts), labels).collect()}
+    assert not [i for i in range(300, 600) if toxic[i] and i in kept]
+    assert len([i for i in range(300, 600) if not toxic[i] and i in kept]) >= 235
