@@ -1,7 +1,7 @@
 """License notices in documents, found by ordered signature rules.
 
-Text is lower-cased (A-Z) and read as words of letters and digits.  A keyword
-test over the raw text lets only a few documents through to the rules.  Lines
+Text is lower-cased (A-Z) and read as words of letters and digits.  A test
+for the rules' own keywords lets only a few documents through to them.  Lines
 with a keyword are then scanned by the rules whose own keyword they hold.
 Each rule has a priority; a detection inside the stretch of one with a higher
 priority (or of a longer one with the same) is suppressed, so "licensed under
@@ -17,6 +17,9 @@ ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,59 +30,61 @@ from realty_lake.sources.tables import read_table
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: label, keyword and signature of each license, over words with one space between them.
+#: The keyword is part of one word and stands in all that the signature matches.
 SIGNATURES = [
-    ("mit", "mit", "mit (?:x11 )?licen[cs]e"),
-    ("mit-0", "mit no", "mit no attribution(?: licen[cs]e)?"),
-    ("apache-1.1", "apache", "apache (?:software )?licen[cs]e (?:version |v)?1 1"),
-    ("apache-2.0", "apache", "apache (?:software )?licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("gpl-1.0", "general public", "(?:gnu )?general public licen[cs]e (?:version |v)?1"),
-    ("gpl-2.0", "general public", "(?:gnu )?general public licen[cs]e (?:version |v)?2"),
-    ("gpl-3.0", "general public", "(?:gnu )?general public licen[cs]e (?:version |v)?3"),
-    ("lgpl-2.0", "general public", "(?:gnu )?library general public licen[cs]e(?: (?:version |v)?2)?"),
-    ("lgpl-2.1", "general public", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1"),
-    ("lgpl-3.0", "general public", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?3"),
-    ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[cs]e(?: (?:version |v)?3)?"),
-    ("gfdl", "free documentation", "(?:gnu )?free documentation licen[cs]e"),
-    ("bsd", "bsd", "bsd (?:style )?licen[cs]e"),
+    ("mit", "licen", "mit (?:x11 )?licen[cs]e"),
+    ("mit-0", "attribution", "mit no attribution(?: licen[cs]e)?"),
+    ("apache-1.1", "licen", "apache (?:software )?licen[cs]e (?:version |v)?1 1"),
+    ("apache-2.0", "licen", "apache (?:software )?licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("gpl-1.0", "licen", "(?:gnu )?general public licen[cs]e (?:version |v)?1"),
+    ("gpl-2.0", "licen", "(?:gnu )?general public licen[cs]e (?:version |v)?2"),
+    ("gpl-3.0", "licen", "(?:gnu )?general public licen[cs]e (?:version |v)?3"),
+    ("lgpl-2.0", "licen", "(?:gnu )?library general public licen[cs]e(?: (?:version |v)?2)?"),
+    ("lgpl-2.1", "licen", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1"),
+    ("lgpl-3.0", "licen", "(?:gnu )?lesser general public licen[cs]e (?:version |v)?3"),
+    ("agpl-3.0", "licen", "(?:gnu )?affero general public licen[cs]e(?: (?:version |v)?3)?"),
+    ("gfdl", "licen", "(?:gnu )?free documentation licen[cs]e"),
+    ("bsd", "licen", "bsd (?:style )?licen[cs]e"),
     ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)?"),
-    ("isc", "isc", "isc licen[cs]e"),
-    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e (?:version |v)?1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("epl-1.0", "eclipse", "eclipse public licen[cs]e (?:version |v)?1(?: 0)?"),
-    ("epl-2.0", "eclipse", "eclipse public licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("cddl", "development and distribution", "common development and distribution licen[cs]e"),
-    ("cpl-1.0", "common public", "common public licen[cs]e"),
-    ("eupl", "european union", "european union public licen[cs]e"),
-    ("artistic-1.0", "artistic", "artistic licen[cs]e(?: 1(?: 0)?)?"),
-    ("artistic-2.0", "artistic", "artistic licen[cs]e (?:version |v)?2(?: 0)?"),
-    ("bsl-1.0", "boost", "boost software licen[cs]e"),
-    ("busl-1.1", "business source", "business source licen[cs]e"),
-    ("psf-2.0", "python", "python software foundation licen[cs]e"),
-    ("php", "php", "php licen[cs]e"),
-    ("ruby", "ruby", "ruby licen[cs]e"),
-    ("postgresql", "postgresql", "postgresql licen[cs]e"),
-    ("openssl", "openssl", "openssl licen[cs]e"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
+    ("isc", "licen", "isc licen[cs]e"),
+    ("zlib", "licen", "zlib(?: libpng)? licen[cs]e"),
+    ("mpl-1.1", "licen", "mozilla public licen[cs]e (?:version |v)?1 1"),
+    ("mpl-2.0", "licen", "mozilla public licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("epl-1.0", "licen", "eclipse public licen[cs]e (?:version |v)?1(?: 0)?"),
+    ("epl-2.0", "licen", "eclipse public licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("cddl", "licen", "common development and distribution licen[cs]e"),
+    ("cpl-1.0", "licen", "common public licen[cs]e"),
+    ("eupl", "licen", "european union public licen[cs]e"),
+    ("artistic-1.0", "licen", "artistic licen[cs]e(?: 1(?: 0)?)?"),
+    ("artistic-2.0", "licen", "artistic licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("bsl-1.0", "licen", "boost software licen[cs]e"),
+    ("busl-1.1", "licen", "business source licen[cs]e"),
+    ("psf-2.0", "licen", "python software foundation licen[cs]e"),
+    ("php", "licen", "php licen[cs]e"),
+    ("ruby", "licen", "ruby licen[cs]e"),
+    ("postgresql", "licen", "postgresql licen[cs]e"),
+    ("openssl", "licen", "openssl licen[cs]e"),
+    ("unlicense", "licen", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("ofl-1.1", "open font", "(?:sil )?open font licen[cs]e"),
-    ("odbl", "open database", "open (?:data commons )?(?:open )?database licen[cs]e"),
-    ("ms-pl", "microsoft", "microsoft public licen[cs]e"),
-    ("sspl-1.0", "server side", "server side public licen[cs]e"),
-    ("elastic-2.0", "elastic", "elastic licen[cs]e"),
+    ("ofl-1.1", "licen", "(?:sil )?open font licen[cs]e"),
+    ("odbl", "licen", "open (?:data commons )?(?:open )?database licen[cs]e"),
+    ("ms-pl", "licen", "microsoft public licen[cs]e"),
+    ("sspl-1.0", "licen", "server side public licen[cs]e"),
+    ("elastic-2.0", "licen", "elastic licen[cs]e"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?"),
-    ("cc-by", "by", "(?:cc by|creative commons attribution)(?: licen[cs]e)?(?: [1-4] 0)?"),
-    ("cc-by-sa", "sa", "cc by sa(?: [1-4] 0)?"),
-    ("cc-by-sa", "alike", "creative commons attribution share ?alike(?: [1-4] 0)?"),
-    ("cc-by-nd", "nd", "cc by nd(?: [1-4] 0)?"),
-    ("cc-by-nc", "nc", "cc by nc(?: [1-4] 0)?"),
-    ("cc-by-nc", "commercial", "creative commons attribution non ?commercial(?: [1-4] 0)?"),
-    ("cc-by-nc-sa", "nc sa", "cc by nc sa(?: [1-4] 0)?"),
-    ("cc-by-nc-nd", "nc nd", "cc by nc nd(?: [1-4] 0)?"),
-    ("public-domain", "public domain", "public domain"),
-    ("all-rights-reserved", "rights reserved", "all rights reserved"),
+    ("cc-by", "cc", "cc by(?: licen[cs]e)?(?: [1-4] 0)?"),
+    ("cc-by", "commons", "creative commons attribution(?: licen[cs]e)?(?: [1-4] 0)?"),
+    ("cc-by-sa", "cc", "cc by sa(?: [1-4] 0)?"),
+    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] 0)?"),
+    ("cc-by-nd", "cc", "cc by nd(?: [1-4] 0)?"),
+    ("cc-by-nc", "cc", "cc by nc(?: [1-4] 0)?"),
+    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] 0)?"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] 0)?"),
+    ("public-domain", "domain", "public domain"),
+    ("all-rights-reserved", "reserved", "all rights reserved"),
 ]
 #: priority, confidence, does it report its label, and the words around a signature.
 CONTEXTS = [
@@ -89,7 +94,6 @@ CONTEXTS = [
     (4, 1.0, True, "spdx licen[cs]e identifier {}"),
     (5, 0.0, False, "(?:not|never|neither) (?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{}"),
 ]
-_GATE = "(?i)licen[cs]|spdx|public domain|rights reserved|creative commons|wtfpl|cc0"
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -104,6 +108,12 @@ def rules() -> list[tuple[int, float, str | None, str, str]]:
     ]
 
 
+def _holds_keyword(text: Column) -> Column:
+    """Can any rule or base phrase match in the raw text?"""
+    keywords = sorted({keyword for _, _, _, keyword, _ in rules()} | {"licen"})
+    return bind(F.lower(text), lambda lower: reduce(or_, [F.contains(lower, F.lit(k)) for k in keywords]))
+
+
 def _as_words(text: Column) -> Column:
     """Lower-cased words with one space before, between and after them."""
     return F.regexp_replace(F.concat(F.lit(" "), F.translate(text, _UPPER, _UPPER.lower()), F.lit(" ")), _NOT_WORD, " ")
@@ -145,10 +155,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     gated = docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(_RAW_WORD)).cast("long").alias("n_words"),
-        F.when(text.rlike(_GATE), text).alias("text"),
+        F.when(_holds_keyword(text), text).alias("text"),
     )
     phrases = "(?:" + "|".join(BASE_PHRASES) + ")"
-    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(_GATE)), _as_words))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _holds_keyword), _as_words))
     scanned = gated.select(
         "doc_id",
         "n_words",

@@ -1,7 +1,7 @@
 import random
 import re
 
-from realty_lake.llm.license_rules import BASE_PHRASES, rules, scan_licenses
+from realty_lake.llm.license_rules import BASE_PHRASES, SIGNATURES, rules, scan_licenses
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -37,3 +37,18 @@ def test_rules_and_suppression(make_docs):
     got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(make_docs(list(cases))).collect()}
     assert got == dict(enumerate(cases.values()))
     assert len(rules()) > 200
+
+
+def shortest_and_longest(signature):
+    """A text that a signature matches without its optional parts, and one with them."""
+    for keep in (False, True):
+        text, group = signature.replace("[cs]", "s").replace("[1-4]", "4").replace(" ?", " "), re.compile(r"\(\?:([^()]*)\)(\??)")
+        while group.search(text):
+            text = group.sub(lambda m: "" if m[2] and not keep else m[1].split("|")[0], text)
+        yield text
+
+
+def test_every_signature_is_found_on_its_own(make_docs):
+    cases = [(label, text) for label, _, signature in SIGNATURES for text in shortest_and_longest(signature)]
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(make_docs([f"Text under {t.upper()}." for _, t in cases])).collect()}
+    assert not [case for i, case in enumerate(cases) if case[0] not in got[i]]
