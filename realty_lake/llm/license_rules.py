@@ -1,18 +1,17 @@
 """License notices in documents, found by ordered signature rules.
 
-Text is lower-cased (A-Z) and read as words of letters and digits.  A test
-for the rules' own keywords lets only a few documents through to them.  Lines
-with a keyword are then scanned by the rules whose own keyword they hold.
-Each rule has a priority; a detection inside the stretch of one with a higher
-priority (or of a longer one with the same) is suppressed, so "licensed under
-the MIT License" isn't also reported as a bare name, and "not licensed under
-..." cancels what it contains.
+Text is lower-cased (A-Z) and read as words of letters and digits, across line ends
+and comment marks.  A test for the rules' own keywords lets only a few documents
+through to them.  One pattern of all signatures, with the words around them, then
+cuts every notice out of the text.  It takes the first signature in order that
+matches at a place, so those that go on from a shorter one stand before it, and
+"licensed under the MIT License" isn't also reported as a bare name.  Each notice
+takes the label of the first rule that spans it; "not licensed under ..." has none.
 
 Everything is native column expressions, without any shuffle.
 
-Odd input: a null or empty text has no words and no labels; a rule counts once
-per line, at its first place; an empty table gives no rows; extra columns are
-ignored.
+Odd input: a null or empty text has no words and no labels; an empty table gives no
+rows; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 
 #: label, keyword and signature of each license, over words with one space between them.
 #: The keyword is part of one word and stands in all that the signature matches.
+#: A signature whose text can start another one's stands after it.
 SIGNATURES = [
     ("mit", "licen", "mit (?:x11 )?licen[cs]e"),
     ("mit-0", "attribution", "mit no attribution(?: licen[cs]e)?"),
@@ -57,8 +57,8 @@ SIGNATURES = [
     ("cddl", "licen", "common development and distribution licen[cs]e"),
     ("cpl-1.0", "licen", "common public licen[cs]e"),
     ("eupl", "licen", "european union public licen[cs]e"),
-    ("artistic-1.0", "licen", "artistic licen[cs]e(?: 1(?: 0)?)?"),
     ("artistic-2.0", "licen", "artistic licen[cs]e (?:version |v)?2(?: 0)?"),
+    ("artistic-1.0", "licen", "artistic licen[cs]e(?: 1(?: 0)?)?"),
     ("bsl-1.0", "licen", "boost software licen[cs]e"),
     ("busl-1.1", "licen", "business source licen[cs]e"),
     ("psf-2.0", "licen", "python software foundation licen[cs]e"),
@@ -74,15 +74,15 @@ SIGNATURES = [
     ("sspl-1.0", "licen", "server side public licen[cs]e"),
     ("elastic-2.0", "licen", "elastic licen[cs]e"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?"),
-    ("cc-by", "cc", "cc by(?: licen[cs]e)?(?: [1-4] 0)?"),
-    ("cc-by", "commons", "creative commons attribution(?: licen[cs]e)?(?: [1-4] 0)?"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] 0)?"),
     ("cc-by-sa", "cc", "cc by sa(?: [1-4] 0)?"),
     ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] 0)?"),
     ("cc-by-nd", "cc", "cc by nd(?: [1-4] 0)?"),
     ("cc-by-nc", "cc", "cc by nc(?: [1-4] 0)?"),
     ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] 0)?"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] 0)?"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] 0)?"),
+    ("cc-by", "cc", "cc by(?: licen[cs]e)?(?: [1-4] 0)?"),
+    ("cc-by", "commons", "creative commons attribution(?: licen[cs]e)?(?: [1-4] 0)?"),
     ("public-domain", "domain", "public domain"),
     ("all-rights-reserved", "reserved", "all rights reserved"),
 ]
@@ -100,14 +100,20 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def rules() -> list[tuple[int, float, str | None, str, str]]:
-    """(priority, confidence, label, keyword, pattern): every signature in every context."""
+    """(priority, confidence, label, keyword, pattern): every signature in every context, the strongest context first."""
     return [
-        (priority, confidence, label if reports else None, keyword, f"(?<= ){context.format(f'(?:{signature})')}(?= )")
-        for priority, confidence, reports, context in CONTEXTS
+        (priority, confidence, label if reports else None, keyword, context.format(f"(?:{signature})"))
+        for priority, confidence, reports, context in sorted(CONTEXTS, reverse=True)
         for label, keyword, signature in SIGNATURES
     ]
 
 
+def _notice_pattern() -> str:
+    """Any signature with the strongest context that stands before it."""
+    contexts = "|".join(context.format("") for *_, context in sorted(CONTEXTS, reverse=True))
+    return f"(?<= )(?:{contexts})(?:{'|'.join(signature for *_, signature in SIGNATURES)})(?= )"
+
+
 def _holds_keyword(text: Column) -> Column:
     """Can any rule or base phrase match in the raw text?"""
     keywords = sorted({keyword for _, _, _, keyword, _ in rules()} | {"licen"})
@@ -119,29 +125,13 @@ def _as_words(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.translate(text, _UPPER, _UPPER.lower()), F.lit(" ")), _NOT_WORD, " ")
 
 
-def _line_detections(line: Column) -> Column:
-    """Detections of one line that no stronger one contains."""
-    fields = ("priority", "confidence", "label", "keyword", "pattern")
-    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(k) for k, v, t in zip(fields, rule, ("int", "double", "string", "string", "string"))]) for rule in rules()])
-    found = F.transform(
-        F.filter(table, lambda r: F.contains(line, r["keyword"])),
-        lambda r: F.struct(
-            r["priority"].alias("priority"),
-            r["confidence"].alias("confidence"),
-            r["label"].alias("label"),
-            F.regexp_instr(line, r["pattern"]).alias("start"),
-            F.length(F.regexp_substr(line, r["pattern"])).alias("length"),
-        ),
-    )
-
-    def unsuppressed(hits: Column) -> Column:
-        def contains(g: Column, h: Column) -> Column:
-            inside = (g["start"] <= h["start"]) & (g["start"] + g["length"] >= h["start"] + h["length"])
-            return inside & ((g["priority"] > h["priority"]) | ((g["priority"] == h["priority"]) & (g["length"] > h["length"])))
-
-        return F.filter(hits, lambda h: ~F.exists(hits, lambda g: contains(g, h)) & h["label"].isNotNull())
-
-    return bind(F.filter(found, lambda h: h["start"] > 0), unsuppressed)
+def _judged() -> str:
+    """SQL for the label and confidence of a ``notice``, from the first rule that spans it."""
+    cases = [
+        f"WHEN notice RLIKE '^(?:{pattern})$' THEN named_struct('label', {f"'{label}'" if label else 'string(NULL)'}, 'confidence', double({confidence}))"
+        for _, confidence, label, _, pattern in rules()
+    ]
+    return f"CASE {' '.join(cases)} END"
 
 
 def _words_before(prefix: Column) -> Column:
@@ -158,13 +148,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(_holds_keyword(text), text).alias("text"),
     )
     phrases = "(?:" + "|".join(BASE_PHRASES) + ")"
-    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _holds_keyword), _as_words))
-    scanned = gated.select(
-        "doc_id",
-        "n_words",
-        _as_words(F.col("text")).alias("words"),
-        F.flatten(F.transform(lines, _line_detections)).alias("hits"),
-    )
+    spaced = gated.select("doc_id", "n_words", _as_words(F.col("text")).alias("words"))
+    notices = F.array_distinct(F.regexp_extract_all("words", F.lit(_notice_pattern()), F.lit(0)))
+    hits = F.expr(f"filter(transform(notices, notice -> {_judged()}), hit -> hit.label IS NOT NULL)")
+    scanned = spaced.withColumn("notices", notices).select("doc_id", "n_words", "words", hits.alias("hits"))
     place = f"(?<= ){phrases}(?= )"
     n_base = F.coalesce(F.regexp_count("words", F.lit(place)), F.lit(0)).cast("long")
     base = F.array_compact(F.array(*[F.when(F.contains("words", F.lit(f" {p} ")), F.lit(label)) for p, label in BASE_PHRASES.items()]))

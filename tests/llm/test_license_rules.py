@@ -52,3 +52,15 @@ def test_every_signature_is_found_on_its_own(make_docs):
     cases = [(label, text) for label, _, signature in SIGNATURES for text in shortest_and_longest(signature)]
     got = {r.doc_id: r.labels.split(",") for r in scan_licenses(make_docs([f"Text under {t.upper()}." for _, t in cases])).collect()}
     assert not [case for i, case in enumerate(cases) if case[0] not in got[i]]
+
+
+def test_notices_across_lines_and_after_a_denied_one(make_docs):
+    cases = {
+        "# This file is under the Mozilla Public\n# License 2.0": "mpl-2.0",
+        "not licensed under the zlib license; the rest is licensed under the zlib license": "zlib",
+        "never released under the PHP license": "",
+        "GNU Lesser General\n * Public License, version 2.1, or the Artistic License 2.0": "artistic-2.0,gpl,lgpl-2.1",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
