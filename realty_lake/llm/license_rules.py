@@ -86,6 +86,30 @@ SIGNATURES = [
     ("public-domain", "domain", "public domain"),
     ("all-rights-reserved", "reserved", "all rights reserved"),
 ]
+#: label, keyword and characteristic sentence of license texts and source headers, which need not name the license.
+SENTENCES = [
+    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining"),
+    ("mit", "hereby", "permission is hereby granted free of charge"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistributions? and use in source and binary forms"),
+    ("bsd-3-clause", "endorse", "names? of its contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
+    ("apache-2.0", "licen", "you may not use this file except in compliance with the licen[cs]e"),
+    ("agpl-3.0", "affero", "affero general public licen[cs]e as published by the free software foundation (?:inc )?either version 3"),
+    ("lgpl-2.1", "lesser", "lesser general public licen[cs]e as published by the free software foundation (?:inc )?either version 2 1"),
+    ("lgpl-3.0", "lesser", "lesser general public licen[cs]e as published by the free software foundation (?:inc )?either version 3"),
+    ("lgpl-2.0", "library", "library general public licen[cs]e as published by the free software foundation (?:inc )?either version 2"),
+    ("gpl-1.0", "licen", "gnu general public licen[cs]e as published by the free software foundation (?:inc )?either version 1"),
+    ("gpl-2.0", "licen", "gnu general public licen[cs]e as published by the free software foundation (?:inc )?either version 2"),
+    ("gpl-3.0", "licen", "gnu general public licen[cs]e as published by the free software foundation (?:inc )?either version 3"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such"),
+    ("mpl-2.0", "mozilla", "subject to the terms of the mozilla public licen[cs]e v 2 0"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "licen", "do what the fuck you want to public licen[cs]e"),
+    ("cc0-1.0", "dedicated", "has dedicated the work to the public domain by waiving"),
+]
+#: Labels that are no identifiers of the SPDX list.
+NO_IDENTIFIER = {"public-domain", "all-rights-reserved", "bsd"}
 #: priority, confidence, does it report its label, and the words around a signature.
 CONTEXTS = [
     (1, 0.6, True, "{}"),
@@ -99,9 +123,16 @@ _RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def _sentences() -> list[tuple[str, str, str]]:
+    """SENTENCES, and the SPDX line of each label; longer identifiers come before those they start with."""
+    labels = sorted({label for label, *_ in SIGNATURES} - NO_IDENTIFIER, key=lambda label: (-len(label), label))
+    version = "(?: [1-9][0-9]*(?: [0-9]+)*)?(?: only| or later)?"
+    return SENTENCES + [(k, "spdx", f"spdx licen[cs]e identifier {k.replace('-', ' ').replace('.', ' ')}{version}") for k in labels]
+
+
 def rules() -> list[tuple[int, float, str | None, str, str]]:
-    """(priority, confidence, label, keyword, pattern): every signature in every context, the strongest context first."""
-    return [
+    """(priority, confidence, label, keyword, pattern): every sentence, then every signature in every context, the strongest context first."""
+    return [(max(CONTEXTS)[0] + 1, 1.0, *sentence) for sentence in _sentences()] + [
         (priority, confidence, label if reports else None, keyword, context.format(f"(?:{signature})"))
         for priority, confidence, reports, context in sorted(CONTEXTS, reverse=True)
         for label, keyword, signature in SIGNATURES
@@ -109,9 +140,10 @@ def rules() -> list[tuple[int, float, str | None, str, str]]:
 
 
 def _notice_pattern() -> str:
-    """Any signature with the strongest context that stands before it."""
+    """Any sentence, or any signature with the strongest context that stands before it."""
+    sentences = "|".join(sentence for *_, sentence in _sentences())
     contexts = "|".join(context.format("") for *_, context in sorted(CONTEXTS, reverse=True))
-    return f"(?<= )(?:{contexts})(?:{'|'.join(signature for *_, signature in SIGNATURES)})(?= )"
+    return f"(?<= )(?:{sentences}|(?:{contexts})(?:{'|'.join(signature for *_, signature in SIGNATURES)}))(?= )"
 
 
 def _holds_keyword(text: Column) -> Column:

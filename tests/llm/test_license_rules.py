@@ -64,3 +64,17 @@ def test_notices_across_lines_and_after_a_denied_one(make_docs):
     }
     got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
     assert got == dict(enumerate(cases.values()))
+
+
+def test_license_texts_without_a_name(make_docs):
+    cases = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without\n * modification": "bsd",
+        "you may not use this file except in compliance with the License.": "apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: MIT-0": "mit-0",
+        "The board gave permission, free of charge.": "",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
