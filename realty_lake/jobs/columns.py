@@ -23,13 +23,12 @@ def map_columns_native(spark: SparkSession, tables_dir: str) -> DataFrame:
 MAP_COLUMNS_SQL = f"SELECT *, {q.phone('agent_phone')} AS agent_phone_applied_udf FROM agent_rosters"
 
 
-def rename_state_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cities and states of the word lists, with ``uf`` under the name the zones use."""
-    places = read_table(spark, tables_dir, "word_lists").where(F.col("list_name").isin("city", "state"))
-    return rename_column(places, "uf", "property_state")
+def rename_file_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row, with its file's URI under the name that raw-zone scans give it."""
+    return rename_column(read_table(spark, tables_dir, "landed_sales"), "source_file", "filepath")
 
 
-RENAME_COLUMN_SQL = "SELECT * RENAME (uf AS property_state) FROM word_lists WHERE list_name IN ('city', 'state')"
+RENAME_COLUMN_SQL = "SELECT * RENAME (source_file AS filepath) FROM landed_sales"
 
 
 def drop_uncleaned_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

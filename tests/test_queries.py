@@ -56,7 +56,7 @@ CHECKS = [
     (people.property_latest_owner, people.PROPERTY_LATEST_OWNER_SQL),
     (people.ownership_chain_breaks, people.OWNERSHIP_CHAIN_BREAKS_SQL),
     (columns.map_columns_native, columns.MAP_COLUMNS_SQL),
-    (columns.rename_state_column, columns.RENAME_COLUMN_SQL),
+    (columns.rename_file_column, columns.RENAME_COLUMN_SQL),
     (columns.drop_uncleaned_columns, columns.DROP_COLUMNS_SQL),
     (columns.strip_marker, columns.STRIP_COLUMN_MARKER_SQL),
     (columns.csv_scan, columns.CSV_SCAN_SQL),
@@ -69,3 +69,11 @@ CHECKS = [
 def test_job_matches_reference(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_renaming_keeps_every_landed_row(spark):
+    folder = tables_dir("odd")
+    landed = spark.read.parquet(f"{folder}/landed_sales.parquet")
+    renamed = columns.rename_file_column(spark, folder)
+    assert renamed.count() == landed.count()
+    assert renamed.columns == ["filepath" if c == "source_file" else c for c in landed.columns]
