@@ -10,6 +10,7 @@ partitioned write: there is no shuffle besides the rebalance before writing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from realty_lake.functions import batch_date, path_segment_date
 from realty_lake.operators.facts import cleaned_columns
-from realty_lake.schemas import TRUSTED_COLUMNS
-from realty_lake.sources.raw_zone import scan_raw_zone
+from realty_lake.schemas import NEEDED_COLUMNS, extra_columns, quoted, trusted_columns
+from realty_lake.sources.raw_zone import read_raw_zone
 from realty_lake.sources.zones import (
     TableShape,
     scan_analytic,
@@ -28,11 +29,13 @@ from realty_lake.sources.zones import (
     write_trusted,
 )
 
+log = logging.getLogger(__name__)
+
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``filepath`` -> the 17 trusted columns, in one projection."""
+    """Raw rows with ``filepath`` -> the 17 trusted columns and any extra ones, in one projection."""
     cleaned = cleaned_columns()
-    return raw.select(*[cleaned.get(c, F.col(c)).alias(c) for c in TRUSTED_COLUMNS])
+    return raw.select(*[cleaned.get(c, F.col(quoted(c))).alias(c) for c in trusted_columns(extra_columns(raw.columns))])
 
 
 def add_batch_date(trusted: DataFrame, segment: int | None = None) -> DataFrame:
@@ -44,12 +47,22 @@ def add_batch_date(trusted: DataFrame, segment: int | None = None) -> DataFrame:
     which is NULL for files under a ``transactions/`` folder.
     """
     date = batch_date("filepath") if segment is None else path_segment_date("filepath", segment)
-    return trusted.select(*TRUSTED_COLUMNS, date.alias("date"))
+    return trusted.withColumn("date", date)
+
 
+def build_trusted(spark: SparkSession, raw_root: str, trusted_root: str, rejected_root: str | None = None) -> DataFrame:
+    """Rebuild the trusted zone from every CSV under ``raw_root``; return it read back.
 
-def build_trusted(spark: SparkSession, raw_root: str, trusted_root: str) -> DataFrame:
-    """Rebuild the trusted zone from every CSV under ``raw_root``; return it read back."""
-    write_trusted(clean_sales(scan_raw_zone(spark, raw_root)), trusted_root)
+    Files whose header lacks a phone, name or address column are left out and logged, and
+    listed in a Parquet table at ``rejected_root`` (filepath, missing) if that is given.
+    """
+    raw = read_raw_zone(spark, raw_root, NEEDED_COLUMNS)
+    if rejected_root:
+        raw.rejected.write.mode("overwrite").parquet(rejected_root)
+    n_rejected = raw.rejected.count()
+    if n_rejected:
+        log.warning("%d raw files lack a needed column and are left out: %s", n_rejected, rejected_root or raw_root)
+    write_trusted(clean_sales(raw.rows), trusted_root)
     return scan_trusted(spark, trusted_root)
 
 
@@ -75,11 +88,16 @@ class LakeRefresh:
 
 
 def refresh_lake(
-    spark: SparkSession, raw_root: str, trusted_root: str, analytic_root: str, segment: int | None = None
+    spark: SparkSession,
+    raw_root: str,
+    trusted_root: str,
+    analytic_root: str,
+    segment: int | None = None,
+    rejected_root: str | None = None,
 ) -> LakeRefresh:
     """Rebuild trusted, then analytic.  A failure in the first step propagates before the
     analytic zone is touched, so it never publishes rows derived from a stale trusted zone."""
-    trusted = build_trusted(spark, raw_root, trusted_root)
+    trusted = build_trusted(spark, raw_root, trusted_root, rejected_root)
     analytic = build_analytic(spark, trusted_root, analytic_root, segment)
     return LakeRefresh(trusted, analytic.zone, analytic.shape)
 

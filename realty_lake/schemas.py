@@ -6,6 +6,8 @@ Every raw field is text in all zones, money included; only the analytic
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The 14 sale fields of a landed CSV row, in file order.
@@ -57,6 +59,22 @@ TRUSTED_COLUMNS = [
 
 ANALYTIC_COLUMNS = [*TRUSTED_COLUMNS, "date"]
 
+# What the zones add to the raw columns.
+ADDED_COLUMNS = ["filepath", "property_state", "property_state_text", "date"]
+# Raw columns without which a file cannot be cleaned.
+NEEDED_COLUMNS = [*PHONE_COLUMNS, *NAME_COLUMNS, "property_address"]
+
+
+def trusted_columns(extra: Sequence[str] = ()) -> list[str]:
+    """The trusted columns with ``extra`` raw columns behind the other untouched ones."""
+    at = TRUSTED_COLUMNS.index("filepath")
+    return [*TRUSTED_COLUMNS[:at], *extra, *TRUSTED_COLUMNS[at:]]
+
+
+def extra_columns(columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that raw files brought beyond the lake's own."""
+    return [c for c in columns if c not in RAW_COLUMNS and c not in ADDED_COLUMNS]
+
 
 def all_strings(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
@@ -67,3 +85,8 @@ TRUSTED_SCHEMA = all_strings(TRUSTED_COLUMNS)
 ANALYTIC_SCHEMA = T.StructType(
     [*TRUSTED_SCHEMA.fields, T.StructField("date", T.DateType(), True)]
 )
+
+
+def quoted(name: str) -> str:
+    """A column name taken from a file, safe to use as a column reference."""
+    return "`" + name.replace("`", "``") + "`"

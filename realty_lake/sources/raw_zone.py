@@ -9,20 +9,26 @@ is written under a hidden temporary name and moved into place when complete,
 so readers never see half a file, and a retried task simply rewrites it.
 
 Reading: every ``*.csv`` under the root, flat files and ``batch=`` folders
-alike, with an all-string schema and the file URI recorded on the scan.
+alike, as text columns and with the file URI recorded on the scan.  Each file's
+own header says which column a field belongs to, so files may order their
+columns differently and bring columns that others lack.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from realty_lake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from realty_lake.schemas import ADDED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, all_strings
+from realty_lake.workspace import materialize, qualified
 
 MANIFEST_SCHEMA = "file string, n_rows bigint"
 
@@ -128,24 +134,13 @@ def land_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COLUMNS)
     makes the file writes happen exactly once, in a single job.  The root is
     created even when there is nothing to land, so the zone can be read.
     """
-    from realty_lake.workspace import run_folder
-
-    spark = rows.sparkSession
     filesystem, base = arrow_filesystem(root)
     filesystem.create_dir(base, recursive=True)
-    manifest_path = run_folder(spark, "landing-manifest")
-    write_csv_files(rows, root, columns).write.parquet(manifest_path)
-    return spark.read.parquet(manifest_path)
-
+    return materialize(write_csv_files(rows, root, columns), "landing-manifest")
 
-def scan_raw_zone(spark: SparkSession, root: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Read every headed CSV under ``root`` as text columns plus ``filepath``, the file's URI.
 
-    Both layouts are read (flat ``<stamp>.csv`` files and ``batch=<stamp>/``
-    folders) because partition discovery is off.  Quoted fields may hold
-    commas, doubled quotes and line feeds; outer white space is kept.  Short
-    rows give NULLs and extra fields are dropped.  Duplicates are kept.
-    """
+def _scan_files(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every CSV file's rows by position, without its header, and ``filepath``."""
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -158,3 +153,100 @@ def scan_raw_zone(spark: SparkSession, root: str, schema: T.StructType = RAW_SCH
         .csv(root)
         .withColumn("filepath", F.col("_metadata.file_path"))
     )
+
+
+def _header_reader(root: str):
+    known = {c.lower(): c for c in RAW_COLUMNS} | {"": "_c0"}
+
+    def header(stream) -> list[str]:
+        names = next(csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")), [])
+        return [known.get(n.strip().lower(), n.strip()) for n in names]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = arrow_filesystem(root)
+        for files in batches:
+            columns = []
+            for path in files["path"]:
+                with filesystem.open_input_stream(base + path[len(root) :]) as stream:
+                    columns.append(header(stream))
+            yield pd.DataFrame({"filepath": files["filepath"], "columns": columns})
+
+    return read
+
+
+def read_headers(spark: SparkSession, root: str) -> DataFrame:
+    """(filepath, columns) of every CSV under ``root``; tasks read only the start of each file.
+
+    A blank name is the row index ``_c0``, and the lake's own columns are found in any case.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .load(root)
+        .select("path", F.col("_metadata.file_path").alias("filepath"))
+    )
+    return files.mapInPandas(_header_reader(qualified(spark, root.rstrip("/"))), "filepath string, columns array<string>")
+
+
+def _extra_names(headers: DataFrame) -> list[str]:
+    """Columns beyond the lake's own, in alphabetical order; names that differ in case only are one."""
+    own = [c.lower() for c in [*RAW_COLUMNS, *ADDED_COLUMNS]]
+    name = F.explode("columns").alias("name")
+    extra = headers.select(name).groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name"))
+    return [r.name for r in extra.where(~F.col("key").isin(own)).orderBy("key").collect()]
+
+
+@dataclass(frozen=True)
+class RawZone:
+    """The rows of a raw zone, and the files left out because they lack a needed column."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+REJECTED_SCHEMA = "filepath string, missing array<string>"
+
+
+def read_raw_zone(spark: SparkSession, root: str, needed: Sequence[str] = ()) -> RawZone:
+    """Read every headed CSV under ``root`` by its own header.
+
+    ``rows`` has the lake's raw columns, then any further column that some file
+    has, then ``filepath``, the file's URI.  A column that a file lacks is NULL
+    in its rows; a file that lacks one of ``needed`` is listed instead of read.
+    Of a name that a header repeats the first place counts, and columns named
+    like those that the trusted and analytic zones add are left out.
+
+    Both layouts are read (flat ``<stamp>.csv`` files and ``batch=<stamp>/``
+    folders) because partition discovery is off.  Quoted fields may hold
+    commas, doubled quotes and line feeds; outer white space is kept.  Short
+    rows give NULLs and fields beyond the header are dropped.  Duplicates are kept; files
+    of no bytes hold nothing.
+
+    Files that all have the usual header are scanned directly.  Else each row
+    meets its file's column places in a join with one row per file.
+    """
+    headers = read_headers(spark, root)
+    layouts = [r.columns for r in headers.select("columns").distinct().limit(2).collect()]
+    if layouts in ([], [RAW_COLUMNS]):
+        return RawZone(_scan_files(spark, root, RAW_SCHEMA), spark.createDataFrame([], REJECTED_SCHEMA))
+    headers = materialize(headers, "raw-headers")
+    missing = F.array_except(F.array(*map(F.lit, needed)), "columns") if needed else F.array().cast("array<string>")
+    files = headers.withColumn("missing", missing)
+    usable = files.where(F.size("missing") == 0)
+    names = [*RAW_COLUMNS, *_extra_names(usable)]
+    places = F.transform(
+        F.array(*map(F.lit, names)),
+        lambda name: F.array_position(F.transform("columns", lambda c: F.lower(c)), F.lower(name)).cast("int") - 1,
+    )
+    width = headers.agg(F.max(F.size("columns"))).first()[0]
+    by_position = _scan_files(spark, root, all_strings([f"_{i}" for i in range(max(width, 1))]))
+    fields = F.array(*[F.col(c) for c in by_position.columns if c != "filepath"])
+    placed = by_position.select("filepath", fields.alias("fields")).join(usable.select("filepath", places.alias("places")), "filepath")
+    rows = placed.select(*[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names)], "filepath")
+    return RawZone(rows, files.where(F.size("missing") > 0).select("filepath", "missing"))
+
+
+def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every file under ``root``; see :func:`read_raw_zone`."""
+    return read_raw_zone(spark, root).rows

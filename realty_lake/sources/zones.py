@@ -12,6 +12,9 @@ whole address when it holds no '/', which can run past the 255-byte limit of
 file systems, so values over :data:`MAX_FOLDER_VALUE_BYTES` are stored under a
 folder named by their hash.  Folders only serve pruning: every row keeps its
 state in the files' column :data:`STATE_TEXT`, and scans read it from there.
+
+Columns that raw files brought beyond the lake's own are stored as text and
+found again in the files, so readers needn't know them.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from realty_lake.schemas import ANALYTIC_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.schemas import TRUSTED_COLUMNS, all_strings, extra_columns, quoted, trusted_columns
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +53,16 @@ def _write_partitioned(df: DataFrame, root: str, key: str) -> None:
     )
 
 
+def stored_extra_columns(spark: SparkSession, root: str) -> list[str]:
+    """Columns beyond the lake's own in the zone at ``root``, from one file's footer."""
+    try:
+        return extra_columns(spark.read.option("recursiveFileLookup", True).parquet(root).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
+
+
 def trusted_storage_schema(extra: T.StructType | None = None) -> T.StructType:
     """Schema of stored trusted rows: data columns, the state text, ``extra``, then the partition."""
     data = [c for c in TRUSTED_COLUMNS if c != "property_state"]
@@ -62,7 +76,7 @@ def to_trusted_storage(df: DataFrame, extra: list[str] = ()) -> DataFrame:
     return df.select(
         *[F.col(c) for c in TRUSTED_COLUMNS if c != "property_state"],
         state.alias(STATE_TEXT),
-        *[F.col(c) for c in extra],
+        *[F.col(quoted(c)) for c in extra],
         _folder_safe(state).alias("property_state"),
     )
 
@@ -70,7 +84,7 @@ def to_trusted_storage(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 def from_trusted_storage(stored: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Stored trusted rows back to the trusted columns (then ``extra``)."""
     state = F.col(STATE_TEXT).alias("property_state")
-    return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS], *extra)
+    return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS], *map(quoted, extra))
 
 
 def write_trusted(df: DataFrame, root: str) -> None:
@@ -78,15 +92,16 @@ def write_trusted(df: DataFrame, root: str) -> None:
 
     An empty or NULL state goes to the default partition.
     """
-    _write_partitioned(to_trusted_storage(df), root, "property_state")
+    _write_partitioned(to_trusted_storage(df, extra_columns(df.columns)), root, "property_state")
 
 
 def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:
     """Read the trusted zone with an explicit schema; ``states`` prunes partitions."""
-    stored = spark.read.schema(trusted_storage_schema()).parquet(root)
+    extra = stored_extra_columns(spark, root)
+    stored = spark.read.schema(trusted_storage_schema(all_strings(extra))).parquet(root)
     if states is not None:
         stored = stored.where(F.col("property_state").isin(*[_folder_safe(F.lit(s)) for s in states]))
-    return from_trusted_storage(stored)
+    return from_trusted_storage(stored, extra).select(*map(quoted, trusted_columns(extra)))
 
 
 def scan_trusted_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -97,9 +112,8 @@ def scan_trusted_partitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _analytic_schema() -> T.StructType:
-    fields = [T.StructField(c, T.StringType(), True) for c in ANALYTIC_COLUMNS if c != "date"]
-    return T.StructType([*fields, T.StructField("date", T.DateType(), True)])
+def _analytic_schema(extra: list[str]) -> T.StructType:
+    return T.StructType([*all_strings(trusted_columns(extra)).fields, T.StructField("date", T.DateType(), True)])
 
 
 @dataclass(frozen=True)
@@ -118,12 +132,13 @@ def write_analytic(df: DataFrame, root: str) -> TableShape:
     costs no second scan.  A NULL date goes to the default partition.
     """
     shape = Observation("analytic_shape")
-    observed = df.select(*ANALYTIC_COLUMNS).observe(shape, F.count(F.lit(1)).alias("n_rows"))
+    schema = _analytic_schema(extra_columns(df.columns))
+    observed = df.select(*map(quoted, schema.fieldNames())).observe(shape, F.count(F.lit(1)).alias("n_rows"))
     _write_partitioned(observed, root, "date")
     report = TableShape(
         n_rows=int(shape.get["n_rows"]),
-        n_columns=len(ANALYTIC_COLUMNS),
-        schema=_analytic_schema().simpleString(),
+        n_columns=len(schema),
+        schema=schema.simpleString(),
     )
     log.info("analytic zone %s: %d rows, %d columns, %s", root, report.n_rows, report.n_columns, report.schema)
     return report
@@ -131,4 +146,4 @@ def write_analytic(df: DataFrame, root: str) -> TableShape:
 
 def scan_analytic(spark: SparkSession, root: str) -> DataFrame:
     """Read the analytic zone with an explicit schema; filters on ``date`` prune folders."""
-    return spark.read.schema(_analytic_schema()).parquet(root)
+    return spark.read.schema(_analytic_schema(stored_extra_columns(spark, root))).parquet(root)

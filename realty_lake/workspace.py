@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
+def qualified(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme; without one it lies on the session's default file system, as for Spark."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
@@ -27,10 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
-        return _qualified(spark, configured.rstrip("/"))
+        return qualified(spark, configured.rstrip("/"))
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return _qualified(spark, current.rstrip("/"))
+        return qualified(spark, current.rstrip("/"))
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="realty-lake-")
