@@ -7,6 +7,7 @@ random_key, cannot be generated and are skipped (and listed by
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from realty_lake.operators import generate as gen
 from realty_lake.plans.landing import read_landed_zone
+from realty_lake.plans.simulate import simulate_batches
 from realty_lake.schemas import RAW_COLUMNS
 from realty_lake.sources.raw_zone import land_files
 from realty_lake.sources.tables import distinct_plans, read_table, valid_plans
@@ -26,6 +28,11 @@ TRANSACTIONS = 1_000_000
 AGENTS = 1_000
 SEED = 42
 
+# Parameters of the simulated lake: a batch a day from the first one on.
+BATCHES = 100
+MAX_BATCH_ROWS = 5_000
+FIRST_BATCH = dt.datetime(2025, 1, 1, 9)
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, gen.Vocabulary]:
     plans = valid_plans(read_table(spark, tables_dir, "batch_plans"), need_key=True)
@@ -76,3 +83,10 @@ def generate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_files(rows.withColumn("file", F.concat("batch", F.lit(".csv"))), root)
     landed = read_landed_zone(spark, root)
     return landed.select(F.regexp_replace("file", r"\.csv$", "").alias("batch"), *RAW_COLUMNS)
+
+
+def simulate_lake(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """An empty lake filled with 100 newly drawn batches; its analytic zone."""
+    words = read_table(spark, tables_dir, "word_lists")
+    root = run_folder(spark, "simulated")
+    return simulate_batches(spark, words, root, BATCHES, MAX_BATCH_ROWS, FIRST_BATCH, seed).analytic

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from realty_lake.functions.cleaning import WHITE_SPACE
 from realty_lake.jobs import sql_parts as q
@@ -125,7 +125,7 @@ SELECT date, count(*) AS n_deliveries, count(*) FILTER (WHERE late) AS n_late,
 FROM flagged GROUP BY date"""
 
 
-def _states(spark: SparkSession, tables_dir: str) -> list[str]:
+def _states(spark: SparkSession, tables_dir: str) -> Column:
     return word_list(read_table(spark, tables_dir, "word_lists"), "state")
 
 

@@ -3,7 +3,7 @@
 Every value is a pure function of a key (the plan's random_key or a seed, the
 plan, the row or slot, and a field tag) through a 64-bit hash, so reruns
 under any partitioning give identical rows and nothing depends on task order.
-Words come from the ``word_lists`` lookup table, used as literal arrays.
+Words come from the ``word_lists`` table, one array for each list in a scalar subquery.
 
 Rows of a plan are produced by exploding a sequence in bounded chunks that are
 spread over tasks first, so a large plan never lands in one task.
@@ -11,13 +11,15 @@ spread over tasks first, so a large plan never lands in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from realty_lake.functions.paths import format_stamp
 from realty_lake.functions.values import cpf_check_digits
-from realty_lake.sources.tables import MAX_WORD_LIST
+from realty_lake.sources.tables import word_array
 
 # Rows generated per task-sized chunk of a plan.
 CHUNK_ROWS = 50_000
@@ -29,27 +31,15 @@ LISTS = ["title", "first_name", "surname", "street_type", "street_name", "distri
 class Vocabulary:
     """Words of each list, by index, and the state (uf) of each city."""
 
-    words: dict[str, list[str]]
-    city_uf: list[str]
+    words: dict[str, Column]
+    city_uf: Column
 
     @classmethod
     def from_table(cls, word_lists: DataFrame) -> "Vocabulary":
-        """Read the lookup table once; its size is checked before it is brought to the driver."""
-        rows = word_lists.where(F.col("list_name").isin(LISTS)).select("list_name", "word_index", "word", "uf")
-        n = rows.count()
-        if n > MAX_WORD_LIST:
-            raise ValueError(f"word lists hold {n} entries, more than {MAX_WORD_LIST}")
-        by_list: dict[str, list] = {name: [] for name in LISTS}
-        for r in rows.collect():
-            by_list[r.list_name].append(r)
-        missing = [name for name, entries in by_list.items() if not entries]
-        if missing:
-            raise ValueError(f"word lists missing: {missing}")
-        ordered = {name: sorted(entries, key=lambda r: r.word_index) for name, entries in by_list.items()}
-        return cls(
-            words={name: [r.word for r in entries] for name, entries in ordered.items()},
-            city_uf=[r.uf for r in ordered["city"]],
-        )
+        """All lists as arrays in one row, which every expression shares."""
+        arrays = [word_array(name).alias(name) for name in LISTS]
+        row = word_lists.agg(F.struct(*arrays, word_array("city", "uf").alias("city_uf"))).scalar()
+        return cls({name: row[name] for name in LISTS}, row["city_uf"])
 
 
 class Drawer:
@@ -61,15 +51,15 @@ class Drawer:
     def draw(self, tag: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(tag), *self.key), F.lit(2**62))
 
-    def below(self, tag: str, n: int) -> Column:
+    def below(self, tag: str, n: int | Column) -> Column:
         """Uniform integer in [0, n)."""
-        return F.pmod(self.draw(tag), F.lit(n))
+        return F.pmod(self.draw(tag), n if isinstance(n, Column) else F.lit(n))
 
     def chance(self, tag: str, per_thousand: int) -> Column:
         return self.below(tag, 1000) < per_thousand
 
-    def pick(self, tag: str, words: list[str]) -> Column:
-        return F.element_at(F.array(*[F.lit(w) for w in words]), (self.below(tag, len(words)) + 1).cast("int"))
+    def pick(self, tag: str, words: Column) -> Column:
+        return F.element_at(words, (self.below(tag, F.size(words)) + 1).cast("int"))
 
     def digits(self, tag: str, n: int) -> Column:
         return F.lpad(self.below(tag, 10**n).cast("string"), n, "0")
@@ -127,7 +117,7 @@ def mobile_phone(d: Drawer, vocab: Vocabulary, role: str) -> Column:
 def one_line_address(d: Drawer, vocab: Vocabulary) -> Column:
     """'<type> <street>, <number or s/n>, <district>, <ddddd-ddd> <city> / <uf>'."""
     w = vocab.words
-    city_no = (d.below("address.city", len(w["city"])) + 1).cast("int")
+    city_no = (d.below("address.city", F.size(w["city"])) + 1).cast("int")
     number = F.when(d.chance("address.no_number", 30), F.lit("s/n")).otherwise(
         (d.below("address.number", 3000) + 1).cast("string")
     )
@@ -135,8 +125,8 @@ def one_line_address(d: Drawer, vocab: Vocabulary) -> Column:
         d.pick("address.type", w["street_type"]), F.lit(" "), d.pick("address.street", w["street_name"]),
         F.lit(", "), number, F.lit(", "), d.pick("address.district", w["district"]), F.lit(", "),
         d.digits("address.zip_a", 5), F.lit("-"), d.digits("address.zip_b", 3), F.lit(" "),
-        F.element_at(F.array(*map(F.lit, w["city"])), city_no), F.lit(" / "),
-        F.element_at(F.array(*map(F.lit, vocab.city_uf)), city_no),
+        F.element_at(w["city"], city_no), F.lit(" / "),
+        F.element_at(vocab.city_uf, city_no),
     )
 
 
@@ -174,6 +164,24 @@ def rate_text(cents: Column) -> Column:
     return F.concat(F.lit("0."), F.regexp_replace(two, "0$", ""))
 
 
+def draw_plans(batches: DataFrame, first: dt.datetime, max_rows: int, seed: int) -> DataFrame:
+    """A plan for each batch number in column ``id``, one a day from ``first`` on.
+
+    Its number of sales is drawn uniformly from 1..max_rows, then its number of agents
+    from 1..number of sales.
+    """
+    d = Drawer(F.lit(seed), F.col("id"))
+    stamp = format_stamp(F.lit(first).cast("timestamp_ntz") + F.make_dt_interval(F.col("id").cast("int")))
+    sized = batches.withColumn("num_transactions", (d.below("batch.rows", max_rows) + 1).cast("int"))
+    return sized.select(
+        F.col("id").alias("plan_id"),
+        stamp.alias("batch"),
+        "num_transactions",
+        (d.below("batch.agents", F.col("num_transactions")) + 1).cast("int").alias("num_agents"),
+        F.lit(seed).cast("bigint").alias("random_key"),
+    )
+
+
 def plan_slots(plans: DataFrame) -> DataFrame:
     """(plan_id, random_key, slot) for slot 0..num_agents-1 of each plan."""
     return plans.select(

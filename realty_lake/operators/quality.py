@@ -161,14 +161,14 @@ def late_partition_report(landed: DataFrame, close_after_days: int = 2) -> DataF
     )
 
 
-def state_partition_profile(current: DataFrame, states: Sequence[str]) -> DataFrame:
+def state_partition_profile(current: DataFrame, states: Column) -> DataFrame:
     """Rows per trusted state value, whether it is a known state code, and its length."""
     state = state_or_null("property_address")
     per_state = current.groupBy(state.alias("property_state")).agg(_count().alias("n_rows"))
     return per_state.select(
         "property_state",
         "n_rows",
-        F.coalesce(F.col("property_state").isin(list(states)), F.lit(False)).alias("known"),
+        F.coalesce(F.array_contains(states, F.col("property_state")), F.lit(False)).alias("known"),
         F.length("property_state").cast("int").alias("length"),
     )
 
@@ -184,7 +184,7 @@ QUARANTINE_REASONS = [
 ]
 
 
-def quarantine_reasons(states: Sequence[str]) -> Column:
+def quarantine_reasons(states: Column) -> Column:
     """Sorted array of the reasons a raw row fails validation (empty when valid)."""
     digits_only = r"^[0-9]{1,9}\z"
     rate_text = r"^0\.[0-9]+\z"
@@ -194,7 +194,7 @@ def quarantine_reasons(states: Sequence[str]) -> Column:
     bad_cpf = F.lit(False)
     for c in CPF_COLUMNS:
         bad_cpf = bad_cpf | (F.col(c).isNotNull() & ~cpf_is_valid(c))
-    known_state = F.coalesce(extract_state("property_address").isin(list(states)), F.lit(False))
+    known_state = F.coalesce(F.array_contains(states, extract_state("property_address")), F.lit(False))
     checks = {
         "missing_field": any_null,
         "bad_value": ~F.coalesce(F.col("property_value").rlike(digits_only), F.lit(False)),
@@ -204,14 +204,7 @@ def quarantine_reasons(states: Sequence[str]) -> Column:
         "bad_cpf": bad_cpf,
     }
     flagged = F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS])
-    return F.array_sort(F.array_compact(flagged))
-
-
-def split_quarantine(current: DataFrame, states: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with ``reasons``) of the current raw rows; together they are all rows."""
-    tagged = current.withColumn("reasons", quarantine_reasons(states))
-    failing = F.size("reasons") > 0
-    return tagged.where(~failing).drop("reasons"), tagged.where(failing)
+    return F.sort_array(F.array_except(flagged, F.array(F.lit(None).cast("string"))))
 
 
 def plan_validation(plans: DataFrame, rosters: DataFrame, drafts: DataFrame) -> DataFrame:

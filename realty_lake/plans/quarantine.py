@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from realty_lake.operators.facts import analytic_rows
@@ -27,7 +27,7 @@ class QuarantineRun:
 
 
 def quarantine_and_load(
-    spark: SparkSession, current: DataFrame, states: list[str], trusted_root: str, quarantine_root: str
+    spark: SparkSession, current: DataFrame, states: Column, trusted_root: str, quarantine_root: str
 ) -> QuarantineRun:
     """Split ``current`` rows by validation; write valid rows cleaned to the trusted zone and
     failing rows, with their sorted reasons, to a Parquet quarantine table.

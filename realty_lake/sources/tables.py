@@ -76,19 +76,17 @@ def file_in_zone(source_file: str = "source_file") -> F.Column:
     return F.when(tail != "", tail).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
 
 
-# Largest word list accepted by word_list(); the lists are a fixed lookup table.
-MAX_WORD_LIST = 100_000
+def word_array(list_name: str, field: str = "word") -> F.Column:
+    """A column aggregating one list of ``word_lists`` to an array of ``field``, by index; an
+    absent list is an error."""
+    entry = F.when(F.col("list_name") == list_name, F.struct("word_index", field))
+    found = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e[field])
+    return F.when(F.size(found) > 0, found).otherwise(F.raise_error(F.lit(f"word list {list_name} is missing")))
 
 
-def word_list(words: DataFrame, list_name: str) -> list[str]:
-    """The words of one list of ``word_lists``, by index.
+def word_list(words: DataFrame, list_name: str) -> F.Column:
+    """The words of one list of ``word_lists``, by index, as an array for use in any query.
 
-    ``word_lists`` is a fixed lookup table of a few hundred rows, so one list
-    is brought to the driver and used as a literal; the size is checked first
-    so a wrong input cannot flood the driver.
+    It is a scalar subquery: executors compute it once and no join is needed.
     """
-    rows = words.where(F.col("list_name") == list_name).select("word_index", "word")
-    n = rows.count()
-    if n > MAX_WORD_LIST:
-        raise ValueError(f"word list {list_name!r} has {n} entries, more than {MAX_WORD_LIST}")
-    return [r.word for r in sorted(rows.collect(), key=lambda r: r.word_index)]
+    return words.agg(word_array(list_name)).scalar()
