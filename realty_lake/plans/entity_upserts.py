@@ -1,15 +1,16 @@
 """Upserted entity tables (persons, phone histories, property owners) kept current incrementally.
 
-Each entity table sits on a *store* of the current rows it is computed from
-(person appearances, property sales), partitioned by a hash bucket of the
-entity key and maintained by :func:`realty_lake.plans.incremental.apply_increment`:
-a re-delivered file's earlier rows are replaced in every bucket they were in.
-After each increment, exactly the buckets touched are recomputed from the
-store and overwritten in the entity table.  All rows of an entity live in its
-bucket, so the recomputation is exact: merging increments gives the same
-table as one full build, a late delivery rewrites the history it falls into,
-an older sale never replaces a newer owner, and rerunning an increment
-changes nothing.
+Each entity table sits on a *store* of the rows it is computed from (person appearances,
+property sales), partitioned by a hash bucket of the entity key and maintained by
+:func:`realty_lake.plans.incremental.apply_increment`.  After each increment, the buckets
+that gained or lost rows are recomputed from the store and overwritten in the entity table.
+All rows of an entity live in its bucket, so the recomputation is exact: merging increments
+gives the same table as one full build, a late delivery rewrites the history it falls into,
+an older sale never replaces a newer owner, entities that a re-delivery no longer names are
+gone, and rerunning an increment changes nothing.
+
+An overwrite only reaches partitions that get rows, so every recomputed bucket also gets one
+row without a key, which readers skip.
 """
 
 from __future__ import annotations
@@ -24,20 +25,20 @@ from pyspark.sql import types as T
 from realty_lake.operators.facts import sales_facts
 from realty_lake.operators.people import appearances, person_dimension_of, phone_history_of
 from realty_lake.operators.properties import property_latest_owner
-from realty_lake.plans.incremental import ZoneLayout, apply_increment, read_current_partitions
-from realty_lake.streaming.upserts import ensure_table, overwrite_partitions
+from realty_lake.plans.incremental import DELIVERY_FIELDS, ZoneLayout, apply_increment, read_partitions
+from realty_lake.streaming.upserts import ensure_table, overwrite_partitions, read_partitioned
 
 # Buckets of the entity stores and tables.
 ENTITY_BUCKETS = 64
 
 _APPEARANCE_FIELDS = [
-    ("filepath", T.StringType()), ("landed_at", T.TimestampNTZType()), ("source_file", T.StringType()),
+    ("filepath", T.StringType()), *[(f.name, f.dataType) for f in DELIVERY_FIELDS], ("source_file", T.StringType()),
     ("_c0", T.StringType()), ("c0_num", T.LongType()), ("batch", T.StringType()), ("date", T.DateType()),
     ("role", T.StringType()), ("role_order", T.IntegerType()), ("person_id", T.StringType()),
     ("raw_name", T.StringType()), ("raw_phone", T.StringType()), ("bucket", T.IntegerType()),
 ]
 _SALE_FIELDS = [
-    ("filepath", T.StringType()), ("landed_at", T.TimestampNTZType()), ("source_file", T.StringType()),
+    ("filepath", T.StringType()), *[(f.name, f.dataType) for f in DELIVERY_FIELDS], ("source_file", T.StringType()),
     ("_c0", T.StringType()), ("c0_num", T.LongType()), ("batch", T.StringType()), ("property_id", T.StringType()),
     ("seller_id", T.StringType()), ("buyer_id", T.StringType()), ("buyer_name", T.StringType()),
     ("value", T.LongType()), ("bucket", T.IntegerType()),
@@ -64,12 +65,11 @@ class EntityStore:
 
     def layout(self) -> ZoneLayout:
         schema = _schema(self.fields)
-        names = [n for n, _ in self.fields]
+        names = [n for n, _ in self.fields if n != "run_id"]
 
         class Layout(ZoneLayout):
             def stored_rows(inner, delivered: DataFrame) -> DataFrame:
-                rows = self.rows(delivered)
-                return rows.withColumn("bucket", _bucket(self.key)).select(*names)
+                return self.rows(delivered).withColumn("bucket", _bucket(self.key)).select(*names)
 
         return Layout("bucket", schema, lambda df: df, lambda df: df)
 
@@ -112,23 +112,28 @@ OWNERS = EntityStore(
 )
 
 
+def _table_schema(entity: EntityStore) -> T.StructType:
+    return T.StructType([*entity.output.fields, T.StructField("bucket", T.IntegerType())])
+
+
 def upsert_entities(spark: SparkSession, increment: DataFrame, root: str, entity: EntityStore) -> None:
     """Fold ``increment`` (landed rows) into the store under ``root`` and rebuild the touched buckets
     of the entity table ``<root>/table``."""
     store_root, state_root, table_root = f"{root}/store", f"{root}/state", f"{root}/table"
-    table_schema = T.StructType([*entity.output.fields, T.StructField("bucket", T.IntegerType())])
-    ensure_table(spark, table_root, table_schema, "bucket")
-    layout = entity.layout()
+    schema, layout = _table_schema(entity), entity.layout()
+    ensure_table(spark, table_root, schema, "bucket")
 
-    def publish(touched: list, fresh: DataFrame) -> None:
-        rows = read_current_partitions(spark, store_root, state_root, layout, touched, fresh)
-        rebuilt = entity.compute(rows).withColumn("bucket", _bucket(entity.key))
-        overwrite_partitions(rebuilt.select(*table_schema.fieldNames()), table_root, "bucket")
+    def publish(touched: list[str], log: DataFrame) -> None:
+        if touched:
+            rows = read_partitions(spark, store_root, layout, touched, log)
+            rebuilt = entity.compute(rows).withColumn("bucket", _bucket(entity.key))
+            emptied = spark.createDataFrame([(int(b),) for b in touched], "bucket int")
+            overwrite_partitions(rebuilt.unionByName(emptied, allowMissingColumns=True).select(*schema.fieldNames()), table_root, "bucket")
 
     apply_increment(spark, increment, store_root, state_root, layout, publish)
 
 
 def read_entities(spark: SparkSession, root: str, entity: EntityStore) -> DataFrame:
     """The entity table as upserted so far."""
-    schema = T.StructType([*entity.output.fields, T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{root}/table").select(*entity.output.fieldNames())
+    table = read_partitioned(spark, f"{root}/table", _table_schema(entity), "bucket")
+    return table.where(F.col(entity.key).isNotNull()).select(*entity.output.fieldNames())

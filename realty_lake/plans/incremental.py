@@ -1,22 +1,17 @@
 """Incremental upkeep of the trusted and analytic zones from new deliveries.
 
-Each run takes some delivered rows (whole deliveries), keeps the deliveries
-not yet processed, and for every file keeps only a delivery newer than the
-one the zone holds.  The partitions that hold rows of those files, and the
-partitions their new rows go to, are rebuilt: the rows of other files are
-kept, the file's old rows are dropped and its new rows added, and exactly
-those partitions are overwritten.  All other partitions are untouched.
-
-State lives next to the zone: a log of processed deliveries (written last, so
-a stop before it only means the same deliveries are applied again, which
-rebuilds the same partitions; an overwrite cut short is finished first) and, for the state-partitioned zone, an index
-of the partitions holding each file's rows, bucketed by file so that a run
-rewrites only the buckets of its files.
-
-Stored rows carry their delivery's landing time, and the zone's reader keeps
-only the latest delivery of each file.  A partition emptied by a re-delivery
-is therefore never read back, even though overwriting cannot remove a
-partition that receives no rows.
+Each run takes some delivered rows (whole deliveries), keeps the deliveries not yet
+processed, and appends the rows of those that are newer than what the zone holds of
+their file.  Nothing that is already stored is read or rewritten, so a run costs as
+much as its new rows, however large their partitions are.
+
+A log next to the zone lists the processed deliveries, each with the run that wrote
+its rows.  It is written last.  Readers take from the log the latest delivery of each
+file and keep only its rows, so replaced deliveries are never seen, nor are the rows
+of a run that stopped before its log: the same increment then writes them anew.
+
+Rows no longer seen, and the small files that runs leave, go when the zone is compacted
+(:mod:`realty_lake.plans.compaction`).
 """
 
 from __future__ import annotations
@@ -31,37 +26,34 @@ from pyspark.sql import types as T
 
 from realty_lake.operators.facts import analytic_rows
 from realty_lake.schemas import ANALYTIC_COLUMNS
-from realty_lake.sources.zones import from_trusted_storage, to_trusted_storage, trusted_storage_schema
-from realty_lake.streaming.upserts import ensure_table, in_values, overwrite_partitions, stage
+from realty_lake.sources.zones import STATE_TEXT, from_trusted_storage, to_trusted_storage, trusted_storage_schema
+from realty_lake.streaming.upserts import ensure_table, in_values, read_partitioned, stage
 
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType(), True),
         T.StructField("landed_at", T.TimestampNTZType(), True),
+        # Partitions of its rows, where something is derived from whole partitions.
+        T.StructField("parts", T.ArrayType(T.StringType()), True),
         T.StructField("run_id", T.StringType(), True),
     ]
 )
-INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("part", T.StringType(), True),
-        T.StructField("bucket", T.IntegerType(), True),
-    ]
-)
-# Buckets of the file-to-partition index.
-INDEX_BUCKETS = 256
-_LANDED = T.StructType([T.StructField("landed_at", T.TimestampNTZType(), True)])
+# What a stored row tells about its delivery, besides ``filepath``.
+DELIVERY_FIELDS = [T.StructField("landed_at", T.TimestampNTZType(), True), T.StructField("run_id", T.StringType(), True)]
+_DELIVERY = T.StructType(DELIVERY_FIELDS)
 
 
 @dataclass(frozen=True)
 class ZoneLayout:
-    """How a zone stores rows: its partition column, how delivered rows become stored rows
-    (with ``filepath``, ``landed_at`` and the partition column), and how they are read back."""
+    """How a zone stores rows: its partition column, how delivered rows become stored rows (with
+    ``filepath``, ``landed_at`` and the partition column), and how they are read back."""
 
     partition: str
     schema: T.StructType
     to_storage: Callable[[DataFrame], DataFrame]
     from_storage: Callable[[DataFrame], DataFrame]
+    #: Column with the partition's value, where the partition column only holds a folder name.
+    value: str | None = None
 
     def stored_rows(self, delivered: DataFrame) -> DataFrame:
         return self.to_storage(analytic_rows(delivered, keep=("landed_at",)))
@@ -69,25 +61,26 @@ class ZoneLayout:
 
 def _analytic_storage_schema() -> T.StructType:
     fields = [T.StructField(c, T.StringType(), True) for c in ANALYTIC_COLUMNS if c != "date"]
-    return T.StructType([*fields, *_LANDED.fields, T.StructField("date", T.DateType(), True)])
+    return T.StructType([*fields, *DELIVERY_FIELDS, T.StructField("date", T.DateType(), True)])
 
 
 TRUSTED_LAYOUT = ZoneLayout(
     partition="property_state",
-    schema=trusted_storage_schema(_LANDED),
+    schema=trusted_storage_schema(_DELIVERY),
     to_storage=lambda rows: to_trusted_storage(rows, ["landed_at"]),
-    from_storage=lambda stored: from_trusted_storage(stored, ["landed_at"]),
+    from_storage=from_trusted_storage,
+    value=STATE_TEXT,
 )
 ANALYTIC_LAYOUT = ZoneLayout(
     partition="date",
     schema=_analytic_storage_schema(),
     to_storage=lambda rows: rows.select(*[c for c in ANALYTIC_COLUMNS if c != "date"], "landed_at", "date"),
-    from_storage=lambda stored: stored.select(*ANALYTIC_COLUMNS, "landed_at"),
+    from_storage=lambda stored: stored.select(*ANALYTIC_COLUMNS),
 )
 
 
-def _bucket(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(INDEX_BUCKETS)).cast("int")
+def read_log(spark: SparkSession, state_root: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{state_root}/deliveries")
 
 
 def _winners(increment: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,69 +97,53 @@ def _winners(increment: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame
 
 def apply_increment(
     spark: SparkSession, increment: DataFrame, zone_root: str, state_root: str, layout: ZoneLayout, publish=None
-) -> list:
+) -> None:
     """Fold the deliveries in ``increment`` (landed rows) into the zone at ``zone_root``.
 
-    ``publish(parts, deliveries)`` updates what is derived from the rebuilt partitions.  It runs
-    before the deliveries are logged, so after a stop anywhere the same increment repeats it.
-    Returns the partition values (as text) that were rebuilt.
+    ``publish(parts, log)`` updates what is derived from whole partitions: it gets those that
+    gained or lost rows, and the log as it will be.  It runs before the deliveries are logged,
+    so after a stop anywhere the same increment repeats it.
     """
-    log_root, index_root = f"{state_root}/deliveries", f"{state_root}/file_partitions"
+    log_root = f"{state_root}/deliveries"
     ensure_table(spark, log_root, LOG_SCHEMA, "run_id")
-    ensure_table(spark, index_root, INDEX_SCHEMA, "bucket")
     ensure_table(spark, zone_root, layout.schema, layout.partition)
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_root)
-    fresh, winners = _winners(increment, log)
-    fresh, winners = stage(fresh, "increment-fresh"), stage(winners, "increment-winners")
-    new_rows = stage(
-        layout.stored_rows(increment.join(winners, ["source_file", "landed_at"], "left_semi")), "increment-rows"
-    )
-    buckets = [r.b for r in winners.select(_bucket("source_file").alias("b")).distinct().collect()]
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_root).where(in_values("bucket", buckets))
-    old_parts = index.join(winners, "source_file", "left_semi").select("part")
-    new_parts = new_rows.select(F.col(layout.partition).cast("string").alias("part"))
-    parts = [r.part for r in old_parts.unionByName(new_parts).distinct().collect()]
-    if parts:
-        key = F.col(layout.partition).cast("string")
-        present = [p for p in parts if p is not None]
-        in_parts = (key.isin(present) if present else F.lit(False)) | (key.isNull() if None in parts else F.lit(False))
-        held = spark.read.schema(layout.schema).parquet(zone_root).where(in_parts)
-        kept = held.join(winners.select(F.col("source_file").alias("filepath")), "filepath", "left_anti")
-        overwrite_partitions(kept.unionByName(new_rows), zone_root, layout.partition)
-        file_parts = new_rows.select(
-            F.col("filepath").alias("source_file"), F.col(layout.partition).cast("string").alias("part")
-        ).distinct()
-        rebuilt = index.join(winners, "source_file", "left_anti").unionByName(
-            file_parts.withColumn("bucket", _bucket("source_file"))
-        )
-        overwrite_partitions(rebuilt, index_root, "bucket")
-        if publish:
-            publish(parts, fresh)
-    fresh.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("run_id").parquet(log_root)
-    return parts
-
-
-def current_deliveries(spark: SparkSession, state_root: str, fresh: DataFrame | None = None) -> DataFrame:
-    """The latest delivery of every file, processed before or in ``fresh``: (filepath, landed_at)."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_root}/deliveries").select("source_file", "landed_at")
-    log = log.unionByName(fresh.select("source_file", "landed_at")) if fresh is not None else log
-    return log.groupBy(F.col("source_file").alias("filepath")).agg(F.max("landed_at").alias("landed_at"))
-
-
-def read_current_partitions(
-    spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout, parts: list, fresh: DataFrame | None = None
-) -> DataFrame:
-    """Stored rows of the given partitions that belong to each file's latest processed delivery."""
-    key = F.col(layout.partition).cast("string")
-    present = [p for p in parts if p is not None]
-    in_parts = (key.isin(present) if present else F.lit(False)) | (key.isNull() if None in parts else F.lit(False))
-    stored = spark.read.schema(layout.schema).parquet(zone_root).where(in_parts)
-    return stored.join(current_deliveries(spark, state_root, fresh), ["filepath", "landed_at"], "left_semi")
-
-
-def read_zone(spark: SparkSession, zone_root: str, layout: ZoneLayout) -> DataFrame:
+    log = read_log(spark, state_root)
+    fresh, winners = (stage(df, "increment-deliveries") for df in _winners(increment, log))
+    if fresh.isEmpty():
+        return
+    run_id = F.lit(uuid.uuid4().hex)
+    delivered = increment.join(winners, ["source_file", "landed_at"], "left_semi")
+    rows = layout.stored_rows(delivered).withColumn("run_id", run_id).select(*layout.schema.fieldNames())
+    rows.hint("rebalance", layout.partition).write.mode("append").partitionBy(layout.partition).parquet(zone_root)
+    entries = fresh.select("source_file", "landed_at", F.lit(None).cast("array<string>").alias("parts"), run_id.alias("run_id"))
+    if publish:
+        part = F.col(layout.partition).cast("string")
+        parts = rows.groupBy(F.col("filepath").alias("source_file"), "landed_at").agg(F.collect_set(part).alias("parts"))
+        entries = stage(entries.drop("parts").join(parts, ["source_file", "landed_at"], "left"), "increment-log")
+        changed = entries.unionByName(log.join(winners, "source_file", "left_semi")).select(F.explode("parts").alias("part"))
+        publish([r.part for r in changed.distinct().collect()], log.unionByName(entries))
+    entries.select(*LOG_SCHEMA.fieldNames()).write.mode("append").partitionBy("run_id").parquet(log_root)
+
+
+def current_stored_rows(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Of stored rows those written for the latest delivery of their file."""
+    latest = log.groupBy(F.col("source_file").alias("filepath")).agg(F.max(F.struct("landed_at", "run_id")).alias("latest"))
+    latest = latest.select("filepath", "latest.landed_at", "latest.run_id")
+    return stored.join(latest, ["filepath", "landed_at", "run_id"], "left_semi")
+
+
+def read_stored(spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout) -> DataFrame:
+    """The zone's current rows as stored."""
+    stored = read_partitioned(spark, zone_root, layout.schema, layout.partition)
+    return current_stored_rows(stored, read_log(spark, state_root))
+
+
+def read_partitions(spark: SparkSession, zone_root: str, layout: ZoneLayout, parts: list[str], log: DataFrame) -> DataFrame:
+    """Current stored rows of some partitions, by a log that need not be written yet."""
+    stored = read_partitioned(spark, zone_root, layout.schema, layout.partition)
+    return current_stored_rows(stored.where(in_values(layout.partition, parts)), log)
+
+
+def read_zone(spark: SparkSession, zone_root: str, state_root: str, layout: ZoneLayout) -> DataFrame:
     """The zone's current rows: for every file, the rows of its latest delivery."""
-    stored = layout.from_storage(spark.read.schema(layout.schema).parquet(zone_root))
-    latest = stored.groupBy("filepath").agg(F.max("landed_at").alias("landed_at"))
-    columns = [c for c in stored.columns if c != "landed_at"]
-    return stored.join(latest, ["filepath", "landed_at"], "left_semi").select(*columns)
+    return layout.from_storage(read_stored(spark, zone_root, state_root, layout))
