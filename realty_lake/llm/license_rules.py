@@ -29,7 +29,8 @@ from realty_lake.sources.tables import read_table
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: label, keyword and signature of each license, over words with one space between them.
-#: The keyword is part of one word and stands in all that the signature matches.
+#: The keyword is part of one word and stands in all that the signature matches; of a name that
+#: has no telling word, the usual spellings are keywords.
 #: A signature whose text can start another one's stands after it.
 SIGNATURES = [
     ("mit", "licen", "mit (?:x11 )?licen[cs]e"),
@@ -83,6 +84,16 @@ SIGNATURES = [
     ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] 0)?"),
     ("cc-by", "cc", "cc by(?: licen[cs]e)?(?: [1-4] 0)?"),
     ("cc-by", "commons", "creative commons attribution(?: licen[cs]e)?(?: [1-4] 0)?"),
+    # Short names.
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl ?(?:v)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl ?(?:v)?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?(?:v)?2 1"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl ?(?:v)?3(?: 0)?"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl ?(?:v)?3(?: 0)?"),
+    ("apache-2.0", "apache", "apache ?(?:v)?2(?: 0)?"),
+    ("mit", "licen", "mit licen[cs]ed"),
+    ("mit-0", "mit-0|mit 0", "mit 0"),
+    ("bsd", "licen", "bsd licen[cs]ed"),
     ("public-domain", "domain", "public domain"),
     ("all-rights-reserved", "reserved", "all rights reserved"),
 ]
@@ -140,15 +151,18 @@ def rules() -> list[tuple[int, float, str | None, str, str]]:
 
 
 def _notice_pattern() -> str:
-    """Any sentence, or any signature with the strongest context that stands before it."""
+    """Any sentence, or any signature with the strongest context that stands before it.
+
+    The number in "GPL, 3-clause BSD" belongs to the second name, so none ends before "clause".
+    """
     sentences = "|".join(sentence for *_, sentence in _sentences())
     contexts = "|".join(context.format("") for *_, context in sorted(CONTEXTS, reverse=True))
-    return f"(?<= )(?:{sentences}|(?:{contexts})(?:{'|'.join(signature for *_, signature in SIGNATURES)}))(?= )"
+    return f"(?<= )(?:{sentences}|(?:{contexts})(?:{'|'.join(signature for *_, signature in SIGNATURES)}))(?= (?!clause ))"
 
 
 def _holds_keyword(text: Column) -> Column:
     """Can any rule or base phrase match in the raw text?"""
-    keywords = sorted({keyword for _, _, _, keyword, _ in rules()} | {"licen"})
+    keywords = sorted({k for _, _, _, keyword, _ in rules() for k in keyword.split("|")} | {"licen"})
     return bind(F.lower(text), lambda lower: reduce(or_, [F.contains(lower, F.lit(k)) for k in keywords]))
 
 
@@ -193,7 +207,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_words",
         n_base.alias("n_base"),
-        F.when(n_base > 0, _words_before(F.substr("words", F.lit(1), F.regexp_instr("words", F.lit(place)) - 1))).alias("first_word"),
+        F.when(n_base > 0, _words_before(F.regexp_extract("words", f"(?s)^(.*? ){phrases} ", 1))).alias("first_word"),
         F.when(n_base > 0, _words_before(F.regexp_extract("words", f"(?s)^(.* ){phrases} ", 1))).alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, F.transform(hits, lambda h: h["label"]))), ",").alias("labels"),

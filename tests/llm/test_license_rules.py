@@ -18,7 +18,7 @@ def expected(text):
 def test_base_places_match_brute_force(make_docs):
     rng = random.Random(9)
     parts = ["MIT", "license", "License.", "apache", "GENERAL", "public", "é ", "permit", "mit\n", "2.0", "--", "mit license"]
-    texts = [None, "", "...", "mit licenses", "MIT-License" + " word" * 50_000 + " Apache  License"]
+    texts = [None, "", "...", "😀 " * 12 + "a b MIT license 😀 apache license", "mit licenses", "MIT-License" + " word" * 50_000 + " Apache  License"]
     texts += [rng.choice([" ", "\n", ", "]).join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(200)]
     got = {r.doc_id: tuple(r)[1:6] for r in scan_licenses(make_docs(texts)).collect()}
     assert got == {i: expected(t) for i, t in enumerate(texts)}
@@ -78,3 +78,28 @@ def test_license_texts_without_a_name(make_docs):
     }
     got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
     assert got == dict(enumerate(cases.values()))
+
+
+def test_a_number_belongs_to_the_name_behind_it(make_docs):
+    cases = {
+        "Artistic License, 2-clause BSD or MIT-0": "artistic-1.0,bsd-2-clause,mit-0",
+        "GNU General Public License, 3-clause BSD License": "bsd-3-clause,gpl",
+        "Apache License 2.0, 3-clause BSD": "apache,apache-2.0,bsd-3-clause",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_short_names(make_docs):
+    cases = {
+        "Licensed under GPLv3": "gpl-3.0", "GPL-3.0": "gpl-3.0", "Apache-2.0": "apache-2.0", "LGPL v2.1": "lgpl-2.1",
+        "MIT licensed": "mit", "AGPL3": "agpl-3.0", "gpl": "", "Apache 20": "",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(make_docs(list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_empty_table_and_clashing_columns(make_docs):
+    docs = make_docs(["MIT license"]).selectExpr("*", "'x' AS words", "1 AS labels", "2 AS n_words")
+    assert [r.labels for r in scan_licenses(docs).collect()] == ["mit"]
+    assert scan_licenses(docs.where("false")).count() == 0
