@@ -207,7 +207,8 @@ def _read(folder: str):
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     """One row per record of the archives that the manifest lists, payloads checked against their digests."""
-    return manifest.select("archive").repartition("archive").mapInArrow(_read(folder), _RECORD_SQL)
+    names = manifest.select("archive")
+    return names.repartition(max(names.count(), 1)).mapInArrow(_read(folder), _RECORD_SQL)
 
 
 def archive_pages(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
