@@ -278,6 +278,7 @@ def _compare(size: int, percent: int):
 def _confirmed(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, component_id) of the documents of all candidate groups."""
     members = materialize(connected_components(candidates, "a", "b"), "similar-candidates")
+    shared_tasks = 4 * members.count() // GROUP_DOCS + 1
     blocks = F.ceil(F.col("size") / GROUP_DOCS).cast("int")
     # Small groups share tasks; a group of several blocks gets a task for each two of them.
     tasks = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -286,11 +287,12 @@ def _confirmed(texts: DataFrame, candidates: DataFrame, size: int, percent: int)
         F.col("node").alias("doc_id"),
         "component",
         "blocks",
-        F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(4096))).alias("task"),
+        F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(shared_tasks))).alias("task"),
         F.least("own", "other").alias("i"),
         F.greatest("own", "other").alias("j"),
     )
-    sets = texts.join(tasks, "doc_id")
+    # The same join at every size; a broadcast of the candidates would only do for few of them.
+    sets = texts.join(tasks.hint("merge"), "doc_id")
     compare = lambda rows: rows.groupBy("task", "i", "j").applyInArrow(_compare(size, percent), "a bigint, b bigint")
     found = materialize(compare(sets.where("blocks = 1")), "similar-documents").select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
     if tasks.where("blocks > 1").isEmpty():
