@@ -6,6 +6,8 @@ its zones in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import secrets
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,11 @@ from realty_lake.operators import sales
 from realty_lake.plans import lake
 from realty_lake.plans.landing import land_deliveries, read_landed_zone
 from realty_lake.plans import landing
+from realty_lake.plans.publish import describe_tables, publish_lake
 from realty_lake.plans.reconcile import reconcile, reconcile_or_fail
+from realty_lake.plans.sharing import publish_shareable_sales
 from realty_lake.schemas import ANALYTIC_SCHEMA, RAW_COLUMNS
-from realty_lake.sources.tables import read_table
+from realty_lake.sources.tables import read_table, word_list
 from realty_lake.workspace import run_folder
 
 
@@ -143,3 +147,22 @@ SELECT v.batch, CAST(d.row_index AS VARCHAR) AS _c0,
        CAST(d.agent_comission_share AS VARCHAR) AS agent_comission_share
 FROM deal_drafts d JOIN valid v USING (plan_id)
 JOIN agent_rosters r ON r.plan_id = d.plan_id AND r.slot = d.row_index % v.num_agents"""
+
+
+def shareable_sales(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The analytic sales without personal data.  Tokens follow the key; without one each run draws its own."""
+    analytic = run_lake(spark, tables_dir).refresh.analytic
+    states = word_list(read_table(spark, tables_dir, "word_lists"), "state")
+    return publish_shareable_sales(analytic, states, key or secrets.token_bytes(32), run_folder(spark, "shared-sales"))
+
+
+SHAREABLE_SALES_SQL = f"""WITH {SALES_FACTS}
+SELECT date, CASE WHEN property_state IN (SELECT word FROM word_lists WHERE list_name = 'state') THEN property_state END AS property_state,
+       seller_id, buyer_id, agent_id, property_id, value, rate, share FROM facts"""
+
+
+def publish_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of the three zones as published under their names, in a database of this run."""
+    run = run_lake(spark, tables_dir)
+    tables = publish_lake(spark, run.raw_root, run.trusted_root, run.analytic_root, f"lake_{uuid.uuid4().hex[:12]}")
+    return describe_tables(spark, tables)

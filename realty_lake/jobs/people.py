@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from realty_lake.jobs import sql_parts as q
 from realty_lake.jobs.sales import facts
-from realty_lake.operators import graph, people, properties
+from realty_lake.operators import graph, people, price_index, properties
 
 
 def person_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +150,8 @@ def ownership_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 OWNERSHIP_CHAIN_BREAKS_SQL = f"""WITH {PROPERTY_HISTORY}
 SELECT property_id, sale_no, batch, previous_buyer_id, seller_id FROM history
 WHERE sale_no >= 2 AND seller_id IS NOT NULL AND previous_buyer_id IS NOT NULL AND seller_id <> previous_buyer_id"""
+
+
+def resale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A monthly price index from properties sold more than once."""
+    return price_index.resale_price_index(facts(spark, tables_dir))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from realty_lake.jobs import sql_parts as q
 from realty_lake.jobs.sql_parts import SALES_FACTS
-from realty_lake.operators import sales
+from realty_lake.operators import sales, settlement
 from realty_lake.operators.facts import analytic_rows, sales_facts
 from realty_lake.sources.tables import current_rows_dated, read_table
 
@@ -151,3 +152,32 @@ def self_dealing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 SELF_DEALING_SALES_SQL = f"""WITH {SALES_FACTS}
 SELECT source_file, _c0, seller_id AS person_id, property_id, value FROM facts
 WHERE seller_id IS NOT NULL AND seller_id = buyer_id"""
+
+
+def settle_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agent's monthly earnings as settled at month close, as known now, and the difference due."""
+    return settlement.settle_commissions(read_table(spark, tables_dir, "landed_sales"))
+
+
+def _exact_rate(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '0\\.[0-9]+') THEN CAST({x} AS DECIMAL(12,10)) END"
+
+
+SETTLE_COMMISSIONS_SQL = f"""
+WITH dated AS (
+  SELECT *, CAST(date_trunc('month', {q.stamp_date(q.stamp('source_file'))}) AS DATE) AS month FROM landed_sales),
+sides AS (
+  SELECT *, landed_at = max(landed_at) OVER (PARTITION BY source_file) AS is_current,
+         coalesce(landed_at = max(landed_at) FILTER (WHERE landed_at < month + INTERVAL 1 MONTH + INTERVAL 1 DAY)
+                  OVER (PARTITION BY source_file), false) AS is_settled
+  FROM dated WHERE month IS NOT NULL),
+amounts AS (
+  SELECT *, {q.person_id('agent_cpf')} AS agent_id,
+         coalesce(round(CAST({q.value('property_value')} AS DECIMAL(9,0)) * ({_exact_rate('total_comission_percentage')})
+                        * ({_exact_rate('agent_comission_share')}), 2), 0) AS amount
+  FROM sides WHERE is_current OR is_settled)
+SELECT agent_id, month, count(*) FILTER (WHERE is_settled) AS settled_sales, count(*) FILTER (WHERE is_current) AS current_sales,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_settled), 0) AS DECIMAL(20,2)) AS settled_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_current), 0) AS DECIMAL(20,2)) AS current_amount,
+       CAST(current_amount - settled_amount AS DECIMAL(20,2)) AS due
+FROM amounts WHERE agent_id IS NOT NULL GROUP BY agent_id, month"""

@@ -18,14 +18,14 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
     """Sales of properties with an 11-digit number, repeats counted once, numbered per property.
 
     Order per property: batch stamp, _c0 as a number, then source file.
-    Adds sale_no, previous_value, change and previous_buyer_id; keeps
+    Adds sale_no, previous_batch, previous_value, change and previous_buyer_id; keeps
     buyer_name for the owner table.  Numbering does not gather a property's
     sales in one task (see :func:`number_within`).
     """
     rows = one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z")).select(
         "property_id", "batch", "c0_num", "source_file", "_c0", "seller_id", "buyer_id", "buyer_name", "value"
     )
-    numbered = number_within(rows, "property_id", ["batch", "c0_num", "source_file", "_c0"], ["value", "buyer_id"])
+    numbered = number_within(rows, "property_id", ["batch", "c0_num", "source_file", "_c0"], ["batch", "value", "buyer_id"])
     return numbered.select(
         "property_id",
         F.col("seq").cast("int").alias("sale_no"),
@@ -34,6 +34,7 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
         "buyer_id",
         "buyer_name",
         "value",
+        F.col("prev_batch").alias("previous_batch"),
         F.col("prev_value").alias("previous_value"),
         (F.try_divide("value", "prev_value") - F.lit(1)).alias("change"),
         F.col("prev_buyer_id").alias("previous_buyer_id"),

@@ -29,6 +29,7 @@ CHECKS = [
     (sales.price_outliers, sales.PRICE_OUTLIERS_SQL),
     (sales.state_share_shift, sales.STATE_SHARE_SHIFT_SQL),
     (sales.self_dealing_sales, sales.SELF_DEALING_SALES_SQL),
+    (sales.settle_commissions, sales.SETTLE_COMMISSIONS_SQL),
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.phone_format_profile, quality.PHONE_FORMAT_PROFILE_SQL),
     (quality.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
