@@ -20,9 +20,10 @@ lean towards the average, as if ``PRIOR_BYTES`` ordinary bytes were added.
 
 Toxic text reads as smoothly as any other, so its words are judged apart.  For every word the
 labelled documents that hold it are counted, toxic ones and others.  A word is evidence when
-its share of toxic documents is higher than chance gives the best of all toxic documents' words
-(a likelihood-ratio test whose limit grows with their number).  These words meet the blocks in
-shards too.  A document is rejected when the log odds of its distinct evidence words, added to
+most of them are toxic, by more than chance gives the best of all toxic documents' words (a
+likelihood-ratio test whose limit grows with their number), and they make up ``TOXIC_SHARE`` of all
+toxic documents: else the ordinary words of a toxic text with many copies would count, and add up
+in long clean ones.  These words meet the blocks in shards too.  A document is rejected when the log odds of its distinct evidence words, added to
 those of the labels, make it ``TOXIC_ODDS`` times likelier to be toxic than not.
 
 Texts must come in the same order when read twice, as from a stored table; a block whose
@@ -58,6 +59,8 @@ BLOCK_BYTES = 8 << 20
 PRIOR_BYTES = 100
 UPPER, SPREADS = 0.95, 6.0
 TOXIC_ODDS = 20.0
+#: Least share of the toxic documents that hold a word, for it to be evidence.
+TOXIC_SHARE = 0.01
 
 #: What the labels say of a document, and what a row of counts is about.
 POOR, TRUSTED, TOXIC = range(3)
@@ -240,7 +243,8 @@ def toxic_words(counts: DataFrame) -> tuple[DataFrame, float]:
     surplus = lambda seen, part: F.when(seen > 0, seen * F.log(seen / (held * part))).otherwise(0.0)
     ratio = 2 * (surplus(F.col("toxic"), F.lit(share)) + surplus(F.col("n"), F.lit(1 - share)))
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1) * (others + 1) / (F.col("n") + 0.5))
-    evidence = words.where((F.col("toxic") > held * share) & (ratio > float(limit)))
+    telling = (F.col("toxic") > F.col("n")) & (F.col("toxic") > held * share) & (F.col("toxic") >= TOXIC_SHARE * toxic)
+    evidence = words.where(telling & (ratio > float(limit)))
     return evidence.select(F.col("code").alias("word"), weight.alias("weight")), float(np.log((toxic + 0.5) / (others + 0.5)))
 
 

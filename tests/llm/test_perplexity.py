@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 from realty_lake.llm import perplexity
-from realty_lake.llm.perplexity import Shorter, _shorter_runs, labelled_counts, score_documents, surprises, trusted_style
+from realty_lake.llm.perplexity import (
+    DOCUMENT, WORD, Shorter, _shorter_runs, labelled_counts, score_documents, surprises, toxic_words, trusted_style,
+)
 
 
 def test_probabilities_add_up_to_one(spark):
@@ -85,3 +87,12 @@ def test_toxic_documents_are_rejected_by_their_words(make_docs, spark):
     kept = {r.doc_id for r in trusted_style(make_docs(texts), labels).collect()}
     assert not [i for i in range(300, 600) if toxic[i] and i in kept]
     assert len([i for i in range(300, 600) if not toxic[i] and i in kept]) >= 235
+
+
+def test_evidence_words_are_telling_and_common(spark):
+    """Ordinary words that toxic texts hold a little more often, or that one copied toxic text holds, are none."""
+    others = [(DOCUMENT, 0, 9_000, 1_000)]
+    words = [(WORD, 1, 0, 500), (WORD, 2, 800, 200), (WORD, 3, 0, 9), (WORD, 4, 10, 30), (WORD, 5, 5_000, 0)]
+    counts = spark.createDataFrame(others + words, "kind int, code long, n long, toxic long")
+    evidence, _ = toxic_words(counts)
+    assert sorted(r.word for r in evidence.collect()) == [1, 4]
