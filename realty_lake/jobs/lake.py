@@ -6,22 +6,26 @@ its zones in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from realty_lake.jobs import sql_parts as q
 from realty_lake.jobs.sql_parts import SALES_FACTS
 from realty_lake.operators import sales
 from realty_lake.plans import lake
+from realty_lake.plans.expiry import expire_personal_data as expire
 from realty_lake.plans.landing import land_deliveries, read_landed_zone
 from realty_lake.plans import landing
 from realty_lake.plans.publish import describe_tables, publish_lake
 from realty_lake.plans.reconcile import reconcile, reconcile_or_fail
 from realty_lake.plans.sharing import publish_shareable_sales
-from realty_lake.schemas import ANALYTIC_SCHEMA, RAW_COLUMNS
+from realty_lake.schemas import ANALYTIC_SCHEMA, RAW_COLUMNS, ROLES
 from realty_lake.sources.tables import read_table, word_list
+from realty_lake.sources.zones import scan_analytic
 from realty_lake.workspace import run_folder
 
 
@@ -166,3 +170,27 @@ def publish_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_lake(spark, tables_dir)
     tables = publish_lake(spark, run.raw_root, run.trusted_root, run.analytic_root, f"lake_{uuid.uuid4().hex[:12]}")
     return describe_tables(spark, tables)
+
+
+def expire_personal_data(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """The analytic sales after the data of people without a deal since ``cutoff`` left all zones."""
+    run = run_lake(spark, tables_dir)
+    expire(spark, run.raw_root, run.trusted_root, run.analytic_root, cutoff)
+    return scan_analytic(spark, run.analytic_root)
+
+
+def _unless_expired(role: str, cleaned: str) -> str:
+    expired = f"CASE WHEN {role}_id IS NULL THEN date < DATE '2024-01-01' ELSE {role}_id IN (SELECT person_id FROM expired) END"
+    return f"CASE WHEN NOT coalesce({expired}, false) THEN {cleaned} END"
+
+
+# The file's name stands for its path, which differs from run to run.
+EXPIRE_PERSONAL_DATA_SQL = f"""WITH {SALES_FACTS},
+people AS ({" UNION ALL ".join(f"SELECT {r}_id AS person_id, date FROM facts" for r in ROLES)}),
+expired AS (SELECT person_id FROM people WHERE person_id IS NOT NULL GROUP BY person_id HAVING max(date) < DATE '2024-01-01')
+SELECT _c0, {", ".join(f"{_unless_expired(r, f'{r}_cpf')} AS {r}_cpf" for r in ROLES)},
+       property_address, property_id, property_value, total_comission_percentage, agent_comission_share,
+       regexp_extract(source_file, 'transactions/(.*)$', 1) AS file,
+       {", ".join(f"{_unless_expired(r, q.phone(f'{r}_phone'))} AS {r}_phone" for r in ROLES)},
+       {", ".join(f"{_unless_expired(r, q.name(f'{r}_name'))} AS {r}_name" for r in ROLES)},
+       property_state, date FROM facts"""

@@ -66,7 +66,7 @@ def arrow_filesystem(root: str):
     return filesystem, path.rstrip("/")
 
 
-def _file_writer(root: str, header: str):
+def _file_writer(root: str, header: str | None):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
 
@@ -87,7 +87,8 @@ def _file_writer(root: str, header: str):
             filesystem.create_dir(folder, recursive=True)
             state["tmp"] = f"{folder}/.{leaf}.{uuid.uuid4().hex}.tmp"
             state["stream"] = filesystem.open_output_stream(state["tmp"])
-            state["stream"].write((header + "\n").encode("utf-8"))
+            if header is not None:
+                state["stream"].write((header + "\n").encode("utf-8"))
             state["name"] = name
 
         for pdf in batches:
@@ -118,13 +119,13 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COL
     is evaluated, e.g. by :func:`land_files`.
     """
     order = F.col("_c0").try_cast("bigint") if "_c0" in columns else F.lit(0)
-    prepared = (
-        rows.select(F.col("file"), csv_line(columns).alias("line"), order.alias("_order"))
-        .repartition(F.col("file"))
-        .sortWithinPartitions("file", "_order")
-        .select("file", "line")
-    )
-    return prepared.mapInPandas(_file_writer(root, csv_header(columns)), MANIFEST_SCHEMA)
+    return _write_lines(rows.select("file", csv_line(columns).alias("line"), order.alias("place")), root, csv_header(columns))
+
+
+def _write_lines(lines: DataFrame, root: str, header: str | None) -> DataFrame:
+    """Write (file, line, place) as files with their lines by place; the lazy manifest."""
+    prepared = lines.repartition(F.col("file")).sortWithinPartitions("file", "place").select("file", "line")
+    return prepared.mapInPandas(_file_writer(root, header), MANIFEST_SCHEMA)
 
 
 def land_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -165,18 +166,19 @@ def _header_reader(root: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = arrow_filesystem(root)
         for files in batches:
-            columns = []
-            for path in files["path"]:
-                with filesystem.open_input_stream(base + path[len(root) :]) as stream:
+            names, columns = files["path"].str.slice(len(root)), []
+            for name in names:
+                with filesystem.open_input_stream(base + name) as stream:
                     columns.append(header(stream))
-            yield pd.DataFrame({"filepath": files["filepath"], "columns": columns})
+            yield pd.DataFrame({"filepath": files["filepath"], "file": names.str.lstrip("/"), "columns": columns})
 
     return read
 
 
 def read_headers(spark: SparkSession, root: str) -> DataFrame:
-    """(filepath, columns) of every CSV under ``root``; tasks read only the start of each file.
+    """(filepath, file, columns) of every CSV under ``root``; tasks read only the start of each file.
 
+    ``filepath`` is the file's URI and ``file`` its path relative to ``root``.
     A blank name is the row index ``_c0``, and the lake's own columns are found in any case.
     """
     files = (
@@ -186,7 +188,7 @@ def read_headers(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", F.col("_metadata.file_path").alias("filepath"))
     )
-    return files.mapInPandas(_header_reader(qualified(spark, root.rstrip("/"))), "filepath string, columns array<string>")
+    return files.mapInPandas(_header_reader(qualified(spark, root.rstrip("/"))), "filepath string, file string, columns array<string>")
 
 
 def _extra_names(headers: DataFrame) -> list[str]:
@@ -197,6 +199,30 @@ def _extra_names(headers: DataFrame) -> list[str]:
     return [r.name for r in extra.where(~F.col("key").isin(own)).orderBy("key").collect()]
 
 
+def read_fields(spark: SparkSession, root: str, headers: DataFrame) -> DataFrame:
+    """(filepath, fields): every CSV row's fields by position, as many as the longest of ``headers`` has."""
+    width = headers.agg(F.max(F.size("columns"))).first()[0]
+    by_position = _scan_files(spark, root, all_strings([f"_{i}" for i in range(max(width or 0, 1))]))
+    return by_position.select("filepath", F.array(*[F.col(c) for c in by_position.columns if c != "filepath"]).alias("fields"))
+
+
+def rewrite_files(rows: DataFrame, root: str) -> DataFrame:
+    """Replace files by ``rows``: (file, columns, place, fields), each file with its own columns.
+
+    ``file`` and ``columns`` are those of :func:`read_headers`; rows are ordered by ``place``.
+    The new lines are stored first, so files may be rewritten from their own rows.  Returns
+    the manifest (file, n_rows).
+    """
+    line = F.array_join(F.transform(F.slice("fields", 1, F.size("columns")), csv_field), ",")
+    # A blank line would be no row.
+    lines = rows.select("file", "place", F.when(line == "", '""').otherwise(line).alias("line"))
+    header = F.array_join(F.transform("columns", lambda c: csv_field(F.when(c != "_c0", c))), ",")
+    headers = rows.groupBy("file").agg(F.first("columns").alias("columns")).select("file", F.lit(-1).cast("bigint").alias("place"), header.alias("line"))
+    stored = materialize(lines.unionByName(headers), "rewritten-lines")
+    written = materialize(_write_lines(stored, root, None), "rewriting-manifest")
+    return written.withColumn("n_rows", F.col("n_rows") - 1)
+
+
 @dataclass(frozen=True)
 class RawZone:
     """The rows of a raw zone, and the files left out because they lack a needed column."""
@@ -239,10 +265,7 @@ def read_raw_zone(spark: SparkSession, root: str, needed: Sequence[str] = ()) ->
         F.array(*map(F.lit, names)),
         lambda name: F.array_position(F.transform("columns", lambda c: F.lower(c)), F.lower(name)).cast("int") - 1,
     )
-    width = headers.agg(F.max(F.size("columns"))).first()[0]
-    by_position = _scan_files(spark, root, all_strings([f"_{i}" for i in range(max(width, 1))]))
-    fields = F.array(*[F.col(c) for c in by_position.columns if c != "filepath"])
-    placed = by_position.select("filepath", fields.alias("fields")).join(usable.select("filepath", places.alias("places")), "filepath")
+    placed = read_fields(spark, root, headers).join(usable.select("filepath", places.alias("places")), "filepath")
     rows = placed.select(*[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names)], "filepath")
     return RawZone(rows, files.where(F.size("missing") > 0).select("filepath", "missing"))
 
