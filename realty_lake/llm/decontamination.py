@@ -6,9 +6,11 @@
    depend on the corpus, and the sketch alone yields the singular vectors
    (a Nystrom approximation).
 2. Benchmark items are projected and compared with every stretch of the
-   documents that has an item's length, in steps of ``STEP_WORDS`` words; pairs
-   above a cosine limit are candidates.
-3. A candidate counts when the longest common subsequence of words covers
+   documents that has an item's length, in steps of ``STEP_WORDS`` words; where the
+   cosine peaks above a limit, the stretch is a candidate.  The limit is low enough
+   for items of 15 words with a fifth of them replaced.
+3. Candidates with too few of the item's words, in any order, are passed over.  One
+   of the others counts when the longest common subsequence of words covers
    enough of the item, and also of its answer, the item's last words.
 
 Items are the stated query set; they are compared in blocks of ``ITEM_BLOCK``.
@@ -34,10 +36,12 @@ from realty_lake.workspace import materialize
 TERMS = 1 << 13
 RANK = 48
 PASSAGE_WORDS = 32
-STEP_WORDS = 8
+STEP_WORDS = 4
 MIN_ITEM_WORDS = 8
 ITEM_BLOCK = 4_096
-MIN_COSINE = 0.75
+MIN_COSINE = 0.6
+# Words before and after a stretch that may belong to the item too.
+MARGIN_WORDS = 8
 MIN_COVERED = 0.6
 ANSWER_WORDS = 8
 MIN_ANSWER_COVERED = 0.5
@@ -160,6 +164,25 @@ def common_subsequence(a: list[int], b: list[int]) -> list[int]:
     return lengths
 
 
+def _peaks(cosines: np.ndarray) -> np.ndarray:
+    """Where a column is above the limit and not below its neighbours."""
+    found = cosines >= MIN_COSINE
+    found[1:] &= cosines[1:] >= cosines[:-1]
+    found[:-1] &= cosines[:-1] > cosines[1:]
+    return found
+
+
+def _sharing_words(item: np.ndarray, words: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Whether words[lo:hi] holds enough words of the item for their common subsequence to count."""
+    member = np.zeros(1 << 16, dtype=bool)
+    member[item >> np.uint64(48)] = True
+    shared = np.zeros(len(lo), dtype=np.int32)
+    for i in range(int((hi - lo).max(initial=0))):
+        at = lo + i
+        shared += member[words[np.minimum(at, hi - 1)] >> np.uint64(48)] & (at < hi)
+    return shared >= MIN_COVERED * len(item)
+
+
 def _search(space, items):
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("cosine", pa.float64()), ("covered", pa.float64())])
 
@@ -183,16 +206,20 @@ def _search(space, items):
             for k, own in by_steps.items():
                 stretch = unit((sums[np.minimum(np.arange(len(starts)) + k, last)] - sums[:-1]).astype(np.float32))
                 cosines = stretch @ targets[k].T
-                for at, q in zip(*np.nonzero(cosines >= MIN_COSINE)):
+                for q, peaks in enumerate(_peaks(cosines).T):
+                    at = np.flatnonzero(peaks)
                     item = lists[own[q]]
-                    lo, hi = bounds[doc[at]], bounds[doc[at] + 1]
-                    nearby = words[max(lo, starts[at] - STEP_WORDS) : min(hi, starts[at] + (k + 1) * STEP_WORDS)].tolist()
-                    lengths = common_subsequence(item, nearby)
-                    covered = lengths[-1] / len(item)
-                    answer = lengths[-1] - lengths[-1 - ANSWER_WORDS] if len(item) > ANSWER_WORDS else lengths[-1]
-                    if covered >= MIN_COVERED and answer >= MIN_ANSWER_COVERED * ANSWER_WORDS:
-                        pair = (ids[doc[at]], queries[own[q]][0])
-                        best[pair] = max(best.get(pair, (0.0,)), (covered, float(cosines[at, q]), int(starts[at] - lo)))
+                    lo = np.maximum(bounds[doc[at]], starts[at] - MARGIN_WORDS)
+                    hi = np.minimum(bounds[doc[at] + 1], starts[at] + k * STEP_WORDS + MARGIN_WORDS)
+                    likely = _sharing_words(queries[own[q]][1], words, lo, hi)
+                    for stretch_at, first, end in zip(at[likely], lo[likely], hi[likely]):
+                        lengths = common_subsequence(item, words[first:end].tolist())
+                        covered = lengths[-1] / len(item)
+                        answer = lengths[-1] - lengths[-1 - ANSWER_WORDS] if len(item) > ANSWER_WORDS else lengths[-1]
+                        if covered >= MIN_COVERED and answer >= MIN_ANSWER_COVERED * ANSWER_WORDS:
+                            pair = (ids[doc[stretch_at]], queries[own[q]][0])
+                            start = int(starts[stretch_at] - bounds[doc[stretch_at]])
+                            best[pair] = max(best.get(pair, (0.0,)), (covered, float(cosines[stretch_at, q]), start))
             rows = [(d, i, start, cosine, covered) for (d, i), (covered, cosine, start) in best.items()]
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
 
