@@ -42,6 +42,8 @@ ITEM_BLOCK = 4_096
 MIN_COSINE = 0.6
 # Words before and after a stretch that may belong to the item too.
 MARGIN_WORDS = 8
+WINDOWS_AT_ONCE = 4_096
+STRETCHES_AT_ONCE = 1_024
 MIN_COVERED = 0.6
 ANSWER_WORDS = 8
 MIN_ANSWER_COVERED = 0.5
@@ -164,23 +166,36 @@ def common_subsequence(a: list[int], b: list[int]) -> list[int]:
     return lengths
 
 
+def _cosines(targets: np.ndarray, sums: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Cosine of each target with each stretch from place i to ``ends[i]`` of the running sums."""
+    cosines = np.empty((len(targets), len(ends)), dtype=np.float32)
+    for lo in range(0, len(ends), STRETCHES_AT_ONCE):
+        hi = min(lo + STRETCHES_AT_ONCE, len(ends))
+        stretches = (sums[ends[lo:hi]] - sums[lo:hi]).astype(np.float32)
+        norms = np.sqrt(np.einsum("ij,ij->i", stretches, stretches))
+        np.divide(targets @ stretches.T, np.maximum(norms, 1e-9), out=cosines[:, lo:hi])
+    return cosines
+
+
 def _peaks(cosines: np.ndarray) -> np.ndarray:
-    """Where a column is above the limit and not below its neighbours."""
-    found = cosines >= MIN_COSINE
-    found[1:] &= cosines[1:] >= cosines[:-1]
-    found[:-1] &= cosines[:-1] > cosines[1:]
-    return found
+    """Places where a row is above the limit and not below its neighbours."""
+    at = np.flatnonzero(cosines >= MIN_COSINE)
+    padded = np.concatenate([[-1], cosines, [-1]])
+    return at[(cosines[at] >= padded[at]) & (cosines[at] > padded[at + 2])]
 
 
-def _sharing_words(item: np.ndarray, words: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """Whether words[lo:hi] holds enough words of the item for their common subsequence to count."""
-    member = np.zeros(1 << 16, dtype=bool)
-    member[item >> np.uint64(48)] = True
-    shared = np.zeros(len(lo), dtype=np.int32)
-    for i in range(int((hi - lo).max(initial=0))):
-        at = lo + i
-        shared += member[words[np.minimum(at, hi - 1)] >> np.uint64(48)] & (at < hi)
-    return shared >= MIN_COVERED * len(item)
+def _sharing_words(item: np.ndarray, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the windows at ``starts`` hold enough words of the item for a common subsequence to count.
+
+    ``windows`` are views of the words' upper 16 bits; chance hits only let more windows pass.
+    """
+    member = np.zeros(1 << 16, dtype=np.uint8)
+    member[item >> np.uint64(48)] = 1
+    enough = np.empty(len(starts), dtype=bool)
+    for lo in range(0, len(starts), WINDOWS_AT_ONCE):
+        found = member[windows[starts[lo : lo + WINDOWS_AT_ONCE]]]
+        enough[lo : lo + WINDOWS_AT_ONCE] = np.einsum("ij->i", found, dtype=np.uint32, casting="safe") >= MIN_COVERED * len(item)
+    return enough
 
 
 def _search(space, items):
@@ -203,15 +218,17 @@ def _search(space, items):
             doc = np.searchsorted(bounds, starts, side="right") - 1
             last = np.searchsorted(starts, bounds[1:])[doc]
             best: dict[tuple[int, int], tuple] = {}
+            longest = max(by_steps, default=0) * STEP_WORDS + 2 * MARGIN_WORDS
+            short_hashes = np.append((words >> np.uint64(48)).astype(np.uint16), np.zeros(longest, np.uint16))
             for k, own in by_steps.items():
-                stretch = unit((sums[np.minimum(np.arange(len(starts)) + k, last)] - sums[:-1]).astype(np.float32))
-                cosines = stretch @ targets[k].T
-                for q, peaks in enumerate(_peaks(cosines).T):
-                    at = np.flatnonzero(peaks)
+                windows = np.lib.stride_tricks.sliding_window_view(short_hashes, k * STEP_WORDS + 2 * MARGIN_WORDS)
+                cosines = _cosines(targets[k], sums, np.minimum(np.arange(len(starts)) + k, last))
+                for q, row in enumerate(cosines):
+                    at = _peaks(row)
                     item = lists[own[q]]
                     lo = np.maximum(bounds[doc[at]], starts[at] - MARGIN_WORDS)
                     hi = np.minimum(bounds[doc[at] + 1], starts[at] + k * STEP_WORDS + MARGIN_WORDS)
-                    likely = _sharing_words(queries[own[q]][1], words, lo, hi)
+                    likely = _sharing_words(queries[own[q]][1], windows, lo)
                     for stretch_at, first, end in zip(at[likely], lo[likely], hi[likely]):
                         lengths = common_subsequence(item, words[first:end].tolist())
                         covered = lengths[-1] / len(item)
@@ -219,7 +236,7 @@ def _search(space, items):
                         if covered >= MIN_COVERED and answer >= MIN_ANSWER_COVERED * ANSWER_WORDS:
                             pair = (ids[doc[stretch_at]], queries[own[q]][0])
                             start = int(starts[stretch_at] - bounds[doc[stretch_at]])
-                            best[pair] = max(best.get(pair, (0.0,)), (covered, float(cosines[stretch_at, q]), start))
+                            best[pair] = max(best.get(pair, (0.0,)), (covered, float(row[stretch_at]), start))
             rows = [(d, i, start, cosine, covered) for (d, i), (covered, cosine, start) in best.items()]
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
 
