@@ -81,7 +81,7 @@ def compact_zone(
     stored = spark.read.schema(layout.schema).parquet(zone_root)
     in_folders = stored.withColumn("folder", _folder())
     value = F.col(layout.value or key).cast("string").alias("part_value")
-    counts = current_stored_rows(in_folders, log).groupBy("folder", key, value).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = current_stored_rows(in_folders, log).groupBy("folder", key).agg(F.count(F.lit(1)).alias("n_rows"))
     sizes = counts.join(in_folders.groupBy("folder").agg(F.count(F.lit(1)).alias("n_stored")), "folder")
     before = materialize(
         sizes.join(_file_sizes(spark, zone_root, target), "folder").withColumn("new_files", _new_files(target)), "partition-sizes"
@@ -101,7 +101,8 @@ def compact_zone(
         merged = current_stored_rows(stored, log).join(rewritten, same_part).withColumn(FILE_CHUNK, chunk)
         overwrite_partitions(merged.select(*layout.schema.fieldNames(), FILE_CHUNK), zone_root, key, check)
     after = _file_sizes(spark, zone_root, target).select("folder", F.col("n_files").alias("files_after"))
-    rows = current_stored_rows(spark.read.schema(layout.schema).parquet(zone_root), log).groupBy(value).agg(F.count(F.lit(1)).alias("n_rows"))
-    report = before.select("folder", "part_value", F.col("n_files").alias("files_before")).join(after, "folder")
-    report = report.join(rows.withColumnRenamed("part_value", "_value"), F.col("part_value").eqNullSafe(F.col("_value")))
+    # Several values may share a folder and its files.
+    compacted = spark.read.schema(layout.schema).parquet(zone_root).withColumn("folder", _folder())
+    rows = current_stored_rows(compacted, log).groupBy("folder", value).agg(F.count(F.lit(1)).alias("n_rows"))
+    report = rows.join(before.select("folder", F.col("n_files").alias("files_before")), "folder").join(after, "folder")
     return Compaction(materialize(report.select("part_value", "n_rows", "files_before", "files_after"), "compaction"), n_rewritten)

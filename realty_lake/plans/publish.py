@@ -3,8 +3,8 @@
 The tables are external: they point at the zones' folders and leave the files alone.  Publishing
 again replaces the entries, so new columns and partitions appear and vanished ones go.
 
-States too long for a folder name stand in the ``trusted`` table as their folder's hash; the
-zone's own reader gives their text.
+Texts too long for a state stand in the ``trusted`` table as the name of the folder they share;
+the zone's own reader gives their text.
 """
 
 from __future__ import annotations

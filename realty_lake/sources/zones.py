@@ -7,11 +7,12 @@ gets a few well-sized files instead of one file per task and key, and
 adaptive execution splits a skewed key (such as a very common state) over
 several writers.
 
-A partition value must fit in one folder name.  The state rule can return a
-whole address when it holds no '/', which can run past the 255-byte limit of
-file systems, so values over :data:`MAX_FOLDER_VALUE_BYTES` are stored under a
-folder named by their hash.  Folders only serve pruning: every row keeps its
-state in the files' column :data:`STATE_TEXT`, and scans read it from there.
+The state rule returns a whole address when it holds no '/'.  Such texts can run past
+the 255-byte limit of folder names, and nearly each is a value of its own, so a folder
+for each would make folders and small files grow with the sales.  Values over
+:data:`MAX_FOLDER_VALUE_BYTES` therefore share :data:`SHARED_FOLDERS` folders by their
+hash.  Folders only serve pruning: every row keeps its state in the files' column
+:data:`STATE_TEXT`, and scans read it from there.
 
 Columns that raw files brought beyond the lake's own are stored as text and
 found again in the files, so readers needn't know them.
@@ -31,16 +32,19 @@ from realty_lake.schemas import TRUSTED_COLUMNS, all_strings, extra_columns, quo
 
 log = logging.getLogger(__name__)
 
-# Longest partition value, in UTF-8 bytes, written as a folder name as is.
-MAX_FOLDER_VALUE_BYTES = 80
+# Longest partition value, in UTF-8 bytes, with a folder of its own; names of states are shorter.
+MAX_FOLDER_VALUE_BYTES = 20
+# Number of folders for all longer values.
+SHARED_FOLDERS = 16
 # Data column holding the state.
 STATE_TEXT = "property_state_text"
-_HASHED_PREFIX = "_hash_"
+_SHARED_PREFIX = "_long_"
 
 
 def _folder_safe(c: Column) -> Column:
     too_long = F.octet_length(c) > MAX_FOLDER_VALUE_BYTES
-    return F.when(too_long, F.concat(F.lit(_HASHED_PREFIX), F.sha2(c, 256))).otherwise(c)
+    place = F.pmod(F.xxhash64(c), F.lit(SHARED_FOLDERS)).cast("string")
+    return F.when(too_long, F.concat(F.lit(_SHARED_PREFIX), place)).otherwise(c)
 
 
 def _write_partitioned(df: DataFrame, root: str, key: str) -> None:
@@ -100,7 +104,8 @@ def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None
     extra = stored_extra_columns(spark, root)
     stored = spark.read.schema(trusted_storage_schema(all_strings(extra))).parquet(root)
     if states is not None:
-        stored = stored.where(F.col("property_state").isin(*[_folder_safe(F.lit(s)) for s in states]))
+        in_folders = F.col("property_state").isin(*[_folder_safe(F.lit(s)) for s in states])
+        stored = stored.where(in_folders & F.col(STATE_TEXT).isin(*states))
     return from_trusted_storage(stored, extra).select(*map(quoted, trusted_columns(extra)))
 
 
