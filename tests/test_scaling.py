@@ -41,3 +41,10 @@ def test_addresses_without_a_state_share_folders(spark, tmp_path):
     assert "property_state=SP" in folders and len(folders) <= SHARED_FOLDERS + 1
     assert sorted(r.property_state for r in scan_trusted(spark, root).collect()) == sorted([*addresses, "SP"])
     assert [r.property_state for r in scan_trusted(spark, root, addresses[:1]).collect()] == addresses[:1]
+
+
+def test_current_rows_are_kept_without_shuffling_them(spark):
+    landed = read_table(without_small_tables(spark), tables_dir("odd"), "landed_sales")
+    for rows in (current_rows(landed), current_rows_dated(landed)):
+        plan = plan_of(rows)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
