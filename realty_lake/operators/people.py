@@ -16,17 +16,18 @@ from realty_lake.functions import normalize_phone, person_id, phone_number, stam
 from realty_lake.operators.facts import one_per_row_key
 from realty_lake.operators.ordering import number_within
 from realty_lake.schemas import ROLES
+from realty_lake.workspace import materialize
 
 
 def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def appearances(facts: DataFrame) -> DataFrame:
+def appearances(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (sale row, role) with a bare taxpayer number.
 
-    Columns: source_file, _c0, c0_num, batch, date, role, role_order,
-    person_id, raw_name, raw_phone.  The three roles are unfolded with one
+    Columns: source_file, _c0, c0_num, batch, date, the ``keep`` columns, role,
+    role_order, person_id, raw_name, raw_phone.  The three roles are unfolded with one
     explode, so the sales are scanned once.
     """
     roles = F.array(
@@ -41,8 +42,8 @@ def appearances(facts: DataFrame) -> DataFrame:
             for i, role in enumerate(ROLES)
         ]
     )
-    unfolded = facts.select("source_file", "_c0", "c0_num", "batch", "date", F.explode(roles).alias("a"))
-    return unfolded.select("source_file", "_c0", "c0_num", "batch", "date", "a.*").where(
+    sale = ["source_file", "_c0", "c0_num", "batch", "date", *keep]
+    return facts.select(*sale, F.explode(roles).alias("a")).select(*sale, "a.*").where(
         F.col("person_id").isNotNull()
     )
 
@@ -103,11 +104,28 @@ def phone_history_scd2(facts: DataFrame) -> DataFrame:
 
 
 def phone_history_of(appearances_: DataFrame) -> DataFrame:
-    """The versioned phone history from appearances (see :func:`appearances`)."""
+    """The versioned phone history from appearances (see :func:`appearances`).
+
+    Most people keep one number, and their only version is a grouped minimum; just the
+    appearances of the others are put in order.
+    """
     order = ["batch", "c0_num", "role_order", "number"]
-    apps = appearances_.select(
+    known = appearances_.select(
         "person_id", "batch", "c0_num", "role_order", phone_number("raw_phone").alias("number")
     ).where(F.col("number").isNotNull())
+    people = materialize(
+        known.groupBy("person_id").agg(
+            F.min(F.struct("batch", "number")).alias("first"), F.min("number").alias("lowest"), F.max("number").alias("highest")
+        ).select("person_id", "first.*", (F.col("lowest") == F.col("highest")).alias("constant")),
+        "phone-numbers",
+    )
+    since = people.where("constant").select("person_id", "number", stamp_time("batch").alias("valid_from"))
+    constant = since.select(
+        "person_id", F.lit(1).alias("version"), "number", "valid_from",
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    changing = materialize(people.where(~F.col("constant")).select("person_id"), "people-with-new-numbers")
+    apps = known.join(changing, "person_id", "left_semi")
     changes = number_within(apps, "person_id", order, ["number"]).where(
         ~F.col("prev_number").eqNullSafe(F.col("number"))
     )
@@ -120,7 +138,7 @@ def phone_history_of(appearances_: DataFrame) -> DataFrame:
     history = versions.join(following, ["person_id", "version"], "left")
     return history.select(
         "person_id", "version", "number", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
-    )
+    ).unionByName(constant)
 
 
 def name_variants_per_cpf(facts: DataFrame) -> DataFrame:

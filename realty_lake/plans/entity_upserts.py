@@ -75,9 +75,7 @@ class EntityStore:
 
 
 def _appearance_rows(delivered: DataFrame) -> DataFrame:
-    apps = appearances(sales_facts(delivered))
-    landed = delivered.select("source_file", "landed_at").distinct()
-    return apps.join(landed, "source_file").withColumn("filepath", F.col("source_file"))
+    return appearances(sales_facts(delivered), keep=("landed_at",)).withColumn("filepath", F.col("source_file"))
 
 
 def _sale_rows(delivered: DataFrame) -> DataFrame:

@@ -48,3 +48,25 @@ def test_current_rows_are_kept_without_shuffling_them(spark):
     for rows in (current_rows(landed), current_rows_dated(landed)):
         plan = plan_of(rows)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def appearance(person, batch, number):
+    return (person, batch, 0, 0, number)
+
+
+def test_only_people_with_new_numbers_are_put_in_order(spark, monkeypatch):
+    ordered = []
+    numbered = people.number_within
+    monkeypatch.setattr(people, "number_within", lambda df, *a: ordered.extend(r.person_id for r in df.collect()) or numbered(df, *a))
+    old, new = "2024-01-01-000000", "2024-02-01-000000"
+    rows = [appearance("a", new, "11900000001"), appearance("a", old, "+11 90000-0001"), appearance("b", old, "11900000002"), appearance("b", new, "11900000003"), appearance("c", None, "11900000004")]
+    apps = spark.createDataFrame(rows, "person_id string, batch string, c0_num long, role_order int, raw_phone string")
+    history = people.phone_history_of(apps).orderBy("person_id", "version").collect()
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    assert [tuple(r) for r in history] == [
+        ("a", 1, "11900000001", first, None, True),
+        ("b", 1, "11900000002", first, second, False),
+        ("b", 2, "11900000003", second, None, True),
+        ("c", 1, "11900000004", None, None, True),
+    ]
+    assert set(ordered) == {"b"}
