@@ -10,10 +10,21 @@ from realty_lake.operators.facts import one_per_row_key
 from realty_lake.operators.ordering import number_within
 
 
+# Time order of a property's sales.
+SALE_ORDER = ["batch", "c0_num", "source_file", "_c0"]
+
+
 def _count() -> Column:
     return F.count(F.lit(1))
 
 
+def _known_sales(facts: DataFrame) -> DataFrame:
+    """Sales of properties with an 11-digit number, repeats counted once."""
+    return one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z")).select(
+        "property_id", "batch", "c0_num", "source_file", "_c0", "seller_id", "buyer_id", "buyer_name", "value"
+    )
+
+
 def sales_of_properties(facts: DataFrame) -> DataFrame:
     """Sales of properties with an 11-digit number, repeats counted once, numbered per property.
 
@@ -22,10 +33,7 @@ def sales_of_properties(facts: DataFrame) -> DataFrame:
     buyer_name for the owner table.  Numbering does not gather a property's
     sales in one task (see :func:`number_within`).
     """
-    rows = one_per_row_key(facts).where(F.col("property_id").rlike(r"^[0-9]{11}\z")).select(
-        "property_id", "batch", "c0_num", "source_file", "_c0", "seller_id", "buyer_id", "buyer_name", "value"
-    )
-    numbered = number_within(rows, "property_id", ["batch", "c0_num", "source_file", "_c0"], ["batch", "value", "buyer_id"])
+    numbered = number_within(_known_sales(facts), "property_id", SALE_ORDER, ["batch", "value", "buyer_id"])
     return numbered.select(
         "property_id",
         F.col("seq").cast("int").alias("sale_no"),
@@ -51,12 +59,11 @@ def property_sales_history(facts: DataFrame) -> DataFrame:
 def property_latest_owner(facts: DataFrame) -> DataFrame:
     """Per property: the buyer of its latest sale, that sale's date and price, and its sale count.
 
-    An aggregation (max by sale number), so no property's sales are ever
-    gathered in one place.
+    An aggregation (the last in the order of :func:`sales_of_properties`), so no
+    property's sales are ever gathered in one place, nor put in order.
     """
-    history = sales_of_properties(facts)
-    latest = F.max_by(F.struct("buyer_id", "buyer_name", "batch", "value"), "sale_no")
-    per_property = history.groupBy("property_id").agg(latest.alias("s"), _count().alias("n_sales"))
+    latest = F.max(F.struct(*SALE_ORDER, "buyer_id", "buyer_name", "value"))
+    per_property = _known_sales(facts).groupBy("property_id").agg(latest.alias("s"), _count().alias("n_sales"))
     return per_property.select(
         "property_id",
         F.col("s.buyer_id").alias("owner_id"),

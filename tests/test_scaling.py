@@ -70,3 +70,10 @@ def test_only_people_with_new_numbers_are_put_in_order(spark, monkeypatch):
         ("c", 1, "11900000004", None, None, True),
     ]
     assert set(ordered) == {"b"}
+
+
+def test_the_latest_owner_is_found_without_ordering_all_sales(spark, monkeypatch):
+    monkeypatch.setattr(properties, "number_within", None)
+    sales = [("f", str(i), i, batch, "1" * 11, "s", buyer, f"Dr. {buyer}", 5) for i, (batch, buyer) in enumerate([("2024-02-01", "x"), ("2024-03-01", "y"), (None, "z")])]
+    rows = spark.createDataFrame(sales, "source_file string, _c0 string, c0_num long, batch string, property_id string, seller_id string, buyer_id string, buyer_name string, value long")
+    assert [tuple(r) for r in properties.property_latest_owner(rows).collect()] == [("1" * 11, "y", "y", dt.date(2024, 3, 1), 5, 3)]
