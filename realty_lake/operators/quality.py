@@ -8,6 +8,7 @@ rows of a file or a person into one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,17 +40,28 @@ def _stacked(df: DataFrame, columns: Sequence[str], name: str = "column_name", v
 
 
 def column_profile(landed: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Per text column: rows, NULLs, distinct values, length range and values with outer white space."""
-    values = _stacked(landed.select(*columns), columns)
-    v = F.col("value")
-    return values.groupBy("column_name").agg(
-        _count().alias("n_rows"),
-        F.count_if(v.isNull()).alias("n_null"),
-        F.countDistinct(v).alias("n_distinct"),
-        F.min(F.length(v)).cast("int").alias("min_length"),
-        F.max(F.length(v)).cast("int").alias("max_length"),
-        F.count_if(has_outer_space(v)).alias("n_outer_space"),
-    )
+    """Per text column: rows, NULLs, distinct values, length range and values with outer white space.
+
+    Each column's values are counted on their own, so a task holds those of one column at a time.
+    """
+    v, n = F.col("value"), F.col("n")
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, n)), F.lit(0))
+
+    def profile(name: str) -> DataFrame:
+        return landed.select(F.col(name).alias("value")).groupBy("value").agg(_count().alias("n")).agg(
+            F.lit(name).alias("column_name"),
+            F.sum("n").alias("n_rows"),
+            total(v.isNull()).alias("n_null"),
+            F.count(v).alias("n_distinct"),
+            F.min(F.length(v)).cast("int").alias("min_length"),
+            F.max(F.length(v)).cast("int").alias("max_length"),
+            total(has_outer_space(v)).alias("n_outer_space"),
+        )
+
+    # Without rows there is no profile.
+    return reduce(DataFrame.unionByName, map(profile, columns)).where(F.col("n_rows") > 0)
 
 
 def phone_format_profile(landed: DataFrame) -> DataFrame:

@@ -77,3 +77,11 @@ def test_the_latest_owner_is_found_without_ordering_all_sales(spark, monkeypatch
     sales = [("f", str(i), i, batch, "1" * 11, "s", buyer, f"Dr. {buyer}", 5) for i, (batch, buyer) in enumerate([("2024-02-01", "x"), ("2024-03-01", "y"), (None, "z")])]
     rows = spark.createDataFrame(sales, "source_file string, _c0 string, c0_num long, batch string, property_id string, seller_id string, buyer_id string, buyer_name string, value long")
     assert [tuple(r) for r in properties.property_latest_owner(rows).collect()] == [("1" * 11, "y", "y", dt.date(2024, 3, 1), 5, 3)]
+
+
+def test_columns_are_profiled_one_at_a_time(spark):
+    rows = spark.createDataFrame([(" x", None), (" x", None), ("é", None), (None, None)], "a string, b string")
+    profile = quality.column_profile(rows, ["a", "b"])
+    assert sorted(map(tuple, profile.collect())) == [("a", 4, 1, 2, 1, 2, 2), ("b", 4, 4, 0, None, None, 0)]
+    assert "Expand" not in plan_of(profile)
+    assert quality.column_profile(rows.limit(0), ["a"]).count() == 0
