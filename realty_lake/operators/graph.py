@@ -81,6 +81,8 @@ def people_network_components(facts: DataFrame) -> DataFrame:
     A person whose counterparts have no valid id is linked to themselves, so everyone has a row.
     """
     sides = F.coalesce("seller_id", "buyer_id"), F.coalesce("buyer_id", "seller_id")
-    edges = facts.select(sides[0].alias("src"), sides[1].alias("dst")).where(F.col("src").isNotNull())
-    components = connected_components(edges)
-    return components.select(F.col("node").alias("person_id"), "component", "size")
+    # Eleven digits sort alike as numbers, which are a third as large to shuffle.
+    numbers = [side.cast("bigint").alias(name) for side, name in zip(sides, ("src", "dst"))]
+    components = connected_components(facts.select(*numbers).where(F.col("src").isNotNull()))
+    text = lambda c: F.lpad(F.col(c).cast("string"), 11, "0")
+    return components.select(text("node").alias("person_id"), text("component").alias("component"), "size")

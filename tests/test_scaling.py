@@ -85,3 +85,12 @@ def test_columns_are_profiled_one_at_a_time(spark):
     assert sorted(map(tuple, profile.collect())) == [("a", 4, 1, 2, 1, 2, 2), ("b", 4, 4, 0, None, None, 0)]
     assert "Expand" not in plan_of(profile)
     assert quality.column_profile(rows.limit(0), ["a"]).count() == 0
+
+
+def test_networks_are_searched_by_number(spark, monkeypatch):
+    kinds, search = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: kinds.extend(dict(edges.dtypes).values()) or search(edges))
+    sales = spark.createDataFrame([("00000000012", "00000000003"), ("99999999999", None)], "seller_id string, buyer_id string")
+    found = {tuple(r) for r in graph.people_network_components(sales).collect()}
+    assert found == {("00000000012", "00000000003", 2), ("00000000003", "00000000003", 2), ("99999999999", "99999999999", 1)}
+    assert set(kinds) == {"bigint"}
