@@ -22,6 +22,7 @@ from realty_lake.functions import cpf_is_valid, flatten_address, state_or_null
 from realty_lake.operators.properties import sales_of_properties
 from realty_lake.operators.sales import median_and_mad
 from realty_lake.schemas import CPF_COLUMNS
+from realty_lake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,11 +110,14 @@ def deal_anomaly_scores(facts: DataFrame) -> DataFrame:
     (rate, share) pair is (-log10 of its share of sales); the agent share's
     robust z-score against the agent's own deals; buyer equal to seller;
     taxpayer numbers failing their check digits; price or rates that do not
-    parse.  Every baseline is a grouped aggregate joined back by key.
+    parse.  Every baseline is a grouped aggregate joined back by key.  The baselines are
+    stored first: Spark then knows how small they are and broadcasts them, instead of
+    sending all sales of a large state to one task.
     """
     states = median_and_mad(facts, "property_state", "value").withColumnsRenamed({"med": "state_med", "mad": "state_mad"})
     agents = median_and_mad(facts, "agent_id", "share").withColumnsRenamed({"med": "agent_med", "mad": "agent_mad"})
     terms = facts.groupBy("rate", "share").agg(F.count(F.lit(1)).alias("pair_n"))
+    states, agents, terms = (materialize(df, "deal-baselines") for df in (states, agents, terms))
     n_total = facts.agg(F.count(F.lit(1))).scalar()
     rows = (
         facts.join(states, "property_state", "left")

@@ -94,3 +94,9 @@ def test_networks_are_searched_by_number(spark, monkeypatch):
     found = {tuple(r) for r in graph.people_network_components(sales).collect()}
     assert found == {("00000000012", "00000000003", 2), ("00000000003", "00000000003", 2), ("99999999999", "99999999999", 1)}
     assert set(kinds) == {"bigint"}
+
+
+def test_scoring_deals_does_not_gather_a_states_sales(spark):
+    session = without_small_tables(spark, "20000")
+    scored = model.deal_anomaly_scores(facts(session, tables_dir("sf0.01")))
+    assert "SortMergeJoin" not in plan_of(scored.select(F.sum("score")))
