@@ -59,5 +59,6 @@ def shareable_sales(analytic: DataFrame, states: Column, key: bytes) -> DataFram
 
 def publish_shareable_sales(analytic: DataFrame, states: Column, key: bytes, root: str) -> DataFrame:
     """Write the shareable sales to ``root``, replacing an earlier copy; return them read back."""
-    shareable_sales(analytic, states, key).write.mode("overwrite").parquet(root)
+    # Tokens have 4 bits a letter, which the default codec can't use.
+    shareable_sales(analytic, states, key).write.mode("overwrite").option("compression", "zstd").parquet(root)
     return analytic.sparkSession.read.parquet(root)
