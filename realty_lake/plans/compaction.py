@@ -60,6 +60,13 @@ def _file_sizes(spark: SparkSession, zone_root: str, target: int) -> DataFrame:
     )
 
 
+def _files_of_values(spark: SparkSession, zone_root: str, layout: ZoneLayout, value: Column) -> DataFrame:
+    """Number of data files that hold rows of each partition value; several values may share a folder."""
+    stored = spark.read.schema(layout.schema).parquet(zone_root)
+    held = stored.select(value, F.col("_metadata.file_path").alias("file")).distinct()
+    return held.groupBy(F.col("part_value").alias("_value")).agg(F.count(F.lit(1)).alias("n_files"))
+
+
 def _new_files(target: int) -> Column:
     """Files that a partition is rewritten to; NULL to leave it alone.
 
@@ -86,6 +93,7 @@ def compact_zone(
     before = materialize(
         sizes.join(_file_sizes(spark, zone_root, target), "folder").withColumn("new_files", _new_files(target)), "partition-sizes"
     )
+    files_before = materialize(_files_of_values(spark, zone_root, layout, value), "files-of-values")
     rewritten = before.where("new_files is not null").select(F.col(key).alias("rewritten"), "new_files", F.col("n_rows").alias("expected"))
     n_rewritten = rewritten.count()
     same_part = F.col(key).eqNullSafe(F.col("rewritten"))
@@ -100,9 +108,7 @@ def compact_zone(
         chunk = F.pmod(F.xxhash64("filepath", *stored.columns[:1]), F.col("new_files")).cast("int")
         merged = current_stored_rows(stored, log).join(rewritten, same_part).withColumn(FILE_CHUNK, chunk)
         overwrite_partitions(merged.select(*layout.schema.fieldNames(), FILE_CHUNK), zone_root, key, check)
-    after = _file_sizes(spark, zone_root, target).select("folder", F.col("n_files").alias("files_after"))
-    # Several values may share a folder and its files.
-    compacted = spark.read.schema(layout.schema).parquet(zone_root).withColumn("folder", _folder())
-    rows = current_stored_rows(compacted, log).groupBy("folder", value).agg(F.count(F.lit(1)).alias("n_rows"))
-    report = rows.join(before.select("folder", F.col("n_files").alias("files_before")), "folder").join(after, "folder")
+    report = current_stored_rows(spark.read.schema(layout.schema).parquet(zone_root), log).groupBy(value).agg(F.count(F.lit(1)).alias("n_rows"))
+    for name, files in (("files_before", files_before), ("files_after", _files_of_values(spark, zone_root, layout, value))):
+        report = report.join(files.withColumnRenamed("n_files", name), F.col("part_value").eqNullSafe(F.col("_value"))).drop("_value")
     return Compaction(materialize(report.select("part_value", "n_rows", "files_before", "files_after"), "compaction"), n_rewritten)
