@@ -23,6 +23,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,9 @@ from realty_lake.schemas import ADDED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, all_stri
 from realty_lake.workspace import materialize, qualified
 
 MANIFEST_SCHEMA = "file string, n_rows bigint"
+_LINE_OPTIONS = {
+    "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_field(c: Column) -> Column:
@@ -42,8 +46,13 @@ def csv_field(c: Column) -> Column:
 
 
 def csv_line(columns: Sequence[str]) -> Column:
-    """A whole CSV line (without line feed) from string columns."""
-    return F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
+    """A whole CSV line (without line feed) from string columns.
+
+    Fields are quoted as by :func:`csv_field`, except that outer white space alone, which
+    readers of the zone keep, needs no quotes.  One writer for the line takes a fraction of
+    the time of separate rules for each field.
+    """
+    return F.to_csv(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]), _LINE_OPTIONS)
 
 
 def csv_header(columns: Sequence[str]) -> str:
@@ -67,8 +76,8 @@ def arrow_filesystem(root: str):
 
 
 def _file_writer(root: str, header: str | None):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
 
         filesystem, base = arrow_filesystem(root)
         written: list[tuple[str, int]] = []
@@ -91,20 +100,22 @@ def _file_writer(root: str, header: str | None):
                 state["stream"].write((header + "\n").encode("utf-8"))
             state["name"] = name
 
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            files = pdf["file"].to_numpy()
-            lines = pdf["line"].to_numpy()
-            cuts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1).tolist(), len(files)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if files[lo] != state["name"]:
+            runs, lines, lo = pc.run_end_encode(batch.column("file")), batch.column("line"), 0
+            for name, hi in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if state["stream"] is None or name != state["name"]:
                     finish()
-                    start(files[lo])
-                state["stream"].write(("\n".join(lines[lo:hi]) + "\n").encode("utf-8"))
+                    start(name)
+                one_list = pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), lines.slice(lo, hi - lo))
+                state["stream"].write(pc.binary_join(one_list, "\n")[0].as_buffer())
+                state["stream"].write(b"\n")
                 state["n"] += hi - lo
+                lo = hi
         finish()
-        yield pd.DataFrame(written, columns=["file", "n_rows"])
+        names, counts = zip(*written) if written else ((), ())
+        yield pa.record_batch([pa.array(names, pa.string()), pa.array(counts, pa.int64())], names=["file", "n_rows"])
 
     return write
 
@@ -125,7 +136,7 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COL
 def _write_lines(lines: DataFrame, root: str, header: str | None) -> DataFrame:
     """Write (file, line, place) as files with their lines by place; the lazy manifest."""
     prepared = lines.repartition(F.col("file")).sortWithinPartitions("file", "place").select("file", "line")
-    return prepared.mapInPandas(_file_writer(root, header), MANIFEST_SCHEMA)
+    return prepared.mapInArrow(_file_writer(root, header), MANIFEST_SCHEMA)
 
 
 def land_files(rows: DataFrame, root: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:

@@ -12,7 +12,8 @@ from oracle import tables_dir
 from realty_lake.jobs.sales import facts
 from realty_lake.operators import graph, model, people, properties, quality
 from realty_lake.schemas import TRUSTED_COLUMNS
-from realty_lake.sources.tables import current_rows, current_rows_dated, read_table
+from realty_lake.sources.raw_zone import csv_line, land_files, scan_raw_zone
+from realty_lake.sources.tables import current_rows, current_rows_dated, file_in_zone, read_table
 from realty_lake.sources.zones import SHARED_FOLDERS, scan_trusted, write_trusted
 
 
@@ -100,3 +101,19 @@ def test_scoring_deals_does_not_gather_a_states_sales(spark):
     session = without_small_tables(spark, "20000")
     scored = model.deal_anomaly_scores(facts(session, tables_dir("sf0.01")))
     assert "SortMergeJoin" not in plan_of(scored.select(F.sum("score")))
+
+
+def test_landing_searches_no_field_by_regular_expressions(spark, tmp_path):
+    texts = ["plain", " outer ", "\t", 'a "b"', '"', "a,b", "line\nfeed", "line\rfeed", "\\", '\\"', "#", "é", None]
+    rows = spark.createDataFrame([("s3://x/transactions/a/b.csv", str(i), t) for i, t in enumerate(texts)], "source_file string, _c0 string, seller_name string")
+    plan = plan_of(rows.select(file_in_zone(), csv_line(["_c0", "seller_name"]))).lower()
+    assert "rlike" not in plan and "regexp" not in plan
+    land_files(rows.withColumn("file", file_in_zone()), str(tmp_path), ["_c0", "seller_name"])
+    assert (tmp_path / "a" / "b.csv").exists()
+    assert {int(r._c0): r.seller_name for r in scan_raw_zone(spark, str(tmp_path)).collect()} == dict(enumerate(texts))
+
+
+def test_files_inside_a_zone(spark):
+    names = {"s3://x/transactions/a.csv": "a.csv", "/transactions/transactions/b=1/c.csv": "b=1/c.csv", "/x/d.csv": "d.csv", "e.csv": "e.csv", "/transactions/": "", None: None}
+    rows = spark.createDataFrame([(n,) for n in names], "source_file string")
+    assert {r.source_file: r.file for r in rows.select("source_file", file_in_zone().alias("file")).collect()} == names
