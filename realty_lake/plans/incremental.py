@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from realty_lake.operators.facts import analytic_rows
 from realty_lake.schemas import ANALYTIC_COLUMNS
-from realty_lake.sources.zones import STATE_TEXT, from_trusted_storage, to_trusted_storage, trusted_storage_schema
+from realty_lake.sources.zones import STATE_TEXT, STORAGE_OPTIONS, from_trusted_storage, to_trusted_storage, trusted_storage_schema
 from realty_lake.streaming.upserts import ensure_table, in_values, read_partitioned, stage
 
 LOG_SCHEMA = T.StructType(
@@ -114,7 +114,8 @@ def apply_increment(
     run_id = F.lit(uuid.uuid4().hex)
     delivered = increment.join(winners, ["source_file", "landed_at"], "left_semi")
     rows = layout.stored_rows(delivered).withColumn("run_id", run_id).select(*layout.schema.fieldNames())
-    rows.hint("rebalance", layout.partition).write.mode("append").partitionBy(layout.partition).parquet(zone_root)
+    balanced = rows.hint("rebalance", layout.partition)
+    balanced.write.mode("append").options(**STORAGE_OPTIONS).partitionBy(layout.partition).parquet(zone_root)
     entries = fresh.select("source_file", "landed_at", F.lit(None).cast("array<string>").alias("parts"), run_id.alias("run_id"))
     if publish:
         part = F.col(layout.partition).cast("string")

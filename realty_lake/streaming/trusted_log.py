@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from realty_lake.operators.facts import analytic_rows
-from realty_lake.sources.zones import from_trusted_storage, to_trusted_storage, trusted_storage_schema
+from realty_lake.sources.zones import STORAGE_OPTIONS, from_trusted_storage, to_trusted_storage, trusted_storage_schema
 
 _EXTRA = T.StructType([T.StructField("landed_at", T.TimestampNTZType(), True)])
 
@@ -27,6 +27,7 @@ def start_trusted_log(deliveries: DataFrame, table_root: str, checkpoint: str) -
         stored.writeStream.format("parquet")
         .option("path", table_root)
         .option("checkpointLocation", checkpoint)
+        .options(**STORAGE_OPTIONS)
         .partitionBy("property_state")
         .outputMode("append")
         .trigger(availableNow=True)

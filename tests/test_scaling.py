@@ -6,6 +6,7 @@ All rows below are made up for the tests.
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from oracle import tables_dir
@@ -117,3 +118,12 @@ def test_files_inside_a_zone(spark):
     names = {"s3://x/transactions/a.csv": "a.csv", "/transactions/transactions/b=1/c.csv": "b=1/c.csv", "/x/d.csv": "d.csv", "e.csv": "e.csv", "/transactions/": "", None: None}
     rows = spark.createDataFrame([(n,) for n in names], "source_file string")
     assert {r.source_file: r.file for r in rows.select("source_file", file_in_zone().alias("file")).collect()} == names
+
+
+def test_zones_keep_no_dictionary_of_values_that_hardly_repeat(spark, tmp_path):
+    rows = spark.range(500).select(*[F.concat(F.lit(c), "id").alias(c) for c in TRUSTED_COLUMNS[:-1]], F.lit("SP").alias("property_state"))
+    write_trusted(rows, str(tmp_path / "trusted"))
+    group = pq.ParquetFile(next((tmp_path / "trusted").rglob("*.parquet"))).metadata.row_group(0)
+    columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+    assert {c.compression for c in columns.values()} == {"ZSTD"}
+    assert not columns["seller_cpf"].has_dictionary_page and columns["property_state_text"].has_dictionary_page
