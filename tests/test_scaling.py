@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import tables_dir
 from realty_lake.jobs.sales import facts
+from realty_lake.functions import batch_date
 from realty_lake.operators import graph, model, people, properties, quality
 from realty_lake.schemas import TRUSTED_COLUMNS
 from realty_lake.sources.raw_zone import csv_line, land_files, scan_raw_zone
@@ -127,3 +128,8 @@ def test_zones_keep_no_dictionary_of_values_that_hardly_repeat(spark, tmp_path):
     columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
     assert {c.compression for c in columns.values()} == {"ZSTD"}
     assert not columns["seller_cpf"].has_dictionary_page and columns["property_state_text"].has_dictionary_page
+
+
+def test_batch_dates_search_no_whole_path(spark):
+    plan = plan_of(spark.range(1).select(batch_date(F.concat(F.lit("s3://x/batch=2024-02-03-1/part-"), F.col("id")))))
+    assert "regexp_extract" not in plan.lower()
