@@ -5,7 +5,8 @@ build_analytic: trusted zone -> batch date from each row's raw file -> Parquet b
 refresh_lake:  both, in order, stopping before the analytic zone if the first fails.
 
 Each step is a single scan, one projection of native expressions and one
-partitioned write: there is no shuffle besides the rebalance before writing.
+partitioned write: there is no shuffle besides the rebalance before writing, which
+the trusted zone skips when it is large.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from realty_lake.schemas import NEEDED_COLUMNS, extra_columns, quoted, trusted_c
 from realty_lake.sources.raw_zone import read_raw_zone
 from realty_lake.sources.zones import (
     TableShape,
+    direct_writers,
     scan_analytic,
     scan_trusted,
     scan_trusted_partitions,
@@ -62,7 +64,8 @@ def build_trusted(spark: SparkSession, raw_root: str, trusted_root: str, rejecte
     n_rejected = raw.rejected.count()
     if n_rejected:
         log.warning("%d raw files lack a needed column and are left out: %s", n_rejected, rejected_root or raw_root)
-    write_trusted(clean_sales(raw.rows), trusted_root)
+    writers = direct_writers(raw.n_bytes, spark.sparkContext.defaultParallelism)
+    write_trusted(clean_sales(raw.rows), trusted_root, writers)
     return scan_trusted(spark, trusted_root)
 
 

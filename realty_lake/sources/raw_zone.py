@@ -181,13 +181,13 @@ def _header_reader(root: str):
             for name in names:
                 with filesystem.open_input_stream(base + name) as stream:
                     columns.append(header(stream))
-            yield pd.DataFrame({"filepath": files["filepath"], "file": names.str.lstrip("/"), "columns": columns})
+            yield pd.DataFrame({"filepath": files["filepath"], "file": names.str.lstrip("/"), "columns": columns, "n_bytes": files["length"]})
 
     return read
 
 
 def read_headers(spark: SparkSession, root: str) -> DataFrame:
-    """(filepath, file, columns) of every CSV under ``root``; tasks read only the start of each file.
+    """(filepath, file, columns, n_bytes) of every CSV under ``root``; tasks read only the start of each file.
 
     ``filepath`` is the file's URI and ``file`` its path relative to ``root``.
     A blank name is the row index ``_c0``, and the lake's own columns are found in any case.
@@ -197,9 +197,9 @@ def read_headers(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .load(root)
-        .select("path", F.col("_metadata.file_path").alias("filepath"))
+        .select("path", F.col("_metadata.file_path").alias("filepath"), "length")
     )
-    return files.mapInPandas(_header_reader(qualified(spark, root.rstrip("/"))), "filepath string, file string, columns array<string>")
+    return files.mapInPandas(_header_reader(qualified(spark, root.rstrip("/"))), "filepath string, file string, columns array<string>, n_bytes bigint")
 
 
 def _extra_names(headers: DataFrame) -> list[str]:
@@ -236,10 +236,11 @@ def rewrite_files(rows: DataFrame, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawZone:
-    """The rows of a raw zone, and the files left out because they lack a needed column."""
+    """The rows of a raw zone, the files left out because they lack a needed column, and the size of all."""
 
     rows: DataFrame
     rejected: DataFrame
+    n_bytes: int
 
 
 REJECTED_SCHEMA = "filepath string, missing array<string>"
@@ -264,10 +265,11 @@ def read_raw_zone(spark: SparkSession, root: str, needed: Sequence[str] = ()) ->
     meets its file's column places in a join with one row per file.
     """
     headers = read_headers(spark, root)
-    layouts = [r.columns for r in headers.select("columns").distinct().limit(2).collect()]
-    if layouts in ([], [RAW_COLUMNS]):
-        return RawZone(_scan_files(spark, root, RAW_SCHEMA), spark.createDataFrame([], REJECTED_SCHEMA))
+    layouts = headers.groupBy("columns").agg(F.sum("n_bytes").alias("n_bytes")).limit(2).collect()
+    if [r.columns for r in layouts] in ([], [RAW_COLUMNS]):
+        return RawZone(_scan_files(spark, root, RAW_SCHEMA), spark.createDataFrame([], REJECTED_SCHEMA), sum(r.n_bytes for r in layouts))
     headers = materialize(headers, "raw-headers")
+    n_bytes = headers.agg(F.sum("n_bytes")).first()[0]
     missing = F.array_except(F.array(*map(F.lit, needed)), "columns") if needed else F.array().cast("array<string>")
     files = headers.withColumn("missing", missing)
     usable = files.where(F.size("missing") == 0)
@@ -278,7 +280,7 @@ def read_raw_zone(spark: SparkSession, root: str, needed: Sequence[str] = ()) ->
     )
     placed = read_fields(spark, root, headers).join(usable.select("filepath", places.alias("places")), "filepath")
     rows = placed.select(*[F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names)], "filepath")
-    return RawZone(rows, files.where(F.size("missing") > 0).select("filepath", "missing"))
+    return RawZone(rows, files.where(F.size("missing") > 0).select("filepath", "missing"), n_bytes)
 
 
 def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ dynamic-overwrite session setting cannot silently keep stale partitions).
 Rows are rebalanced by the partition key before writing: each partition then
 gets a few well-sized files instead of one file per task and key, and
 adaptive execution splits a skewed key (such as a very common state) over
-several writers.
+several writers.  There are few states, so a large trusted zone does without that
+shuffle: each writer holds enough rows of every state for a file of its own.
 
 The state rule returns a whole address when it holds no '/'.  Such texts can run past
 the 255-byte limit of folder names, and nearly each is a value of its own, so a folder
@@ -36,6 +37,8 @@ log = logging.getLogger(__name__)
 MAX_FOLDER_VALUE_BYTES = 20
 # Number of folders for all longer values.
 SHARED_FOLDERS = 16
+# Raw text for each task that writes unshuffled rows by state.  A task can sort as much in memory.
+WRITER_BYTES = 128 << 20
 # Data column holding the state.
 STATE_TEXT = "property_state_text"
 _SHARED_PREFIX = "_long_"
@@ -52,9 +55,9 @@ def _folder_safe(c: Column) -> Column:
     return F.when(too_long, F.concat(F.lit(_SHARED_PREFIX), place)).otherwise(c)
 
 
-def _write_partitioned(df: DataFrame, root: str, key: str) -> None:
+def _write_partitioned(df: DataFrame, root: str, key: str, writers: int = 0) -> None:
     (
-        df.hint("rebalance", key)
+        (df.coalesce(writers) if writers else df.hint("rebalance", key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .options(**STORAGE_OPTIONS)
@@ -97,12 +100,21 @@ def from_trusted_storage(stored: DataFrame, extra: list[str] = ()) -> DataFrame:
     return stored.select(*[state if c == "property_state" else F.col(c) for c in TRUSTED_COLUMNS], *map(quoted, extra))
 
 
-def write_trusted(df: DataFrame, root: str) -> None:
+def write_trusted(df: DataFrame, root: str, writers: int = 0) -> None:
     """Replace the trusted zone at ``root`` with ``df``, partitioned by property_state.
 
-    An empty or NULL state goes to the default partition.
+    An empty or NULL state goes to the default partition.  ``writers`` tasks write the rows
+    where they are read, each a file for every state it meets; without it the rows are
+    shuffled by state first.
     """
-    _write_partitioned(to_trusted_storage(df, extra_columns(df.columns)), root, "property_state")
+    _write_partitioned(to_trusted_storage(df, extra_columns(df.columns)), root, "property_state", writers)
+
+
+def direct_writers(n_bytes: int, cores: int) -> int:
+    """How many tasks should write ``n_bytes`` of raw text by state without a shuffle; 0 when
+    there is too little for ``cores`` tasks, which would leave small files."""
+    writers = n_bytes // WRITER_BYTES
+    return writers if writers >= cores else 0
 
 
 def scan_trusted(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ from oracle import tables_dir
 from realty_lake.jobs.sales import facts
 from realty_lake.functions import batch_date
 from realty_lake.operators import graph, model, people, properties, quality
-from realty_lake.schemas import TRUSTED_COLUMNS
+from realty_lake.plans import lake
+from realty_lake.schemas import RAW_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.sources import zones
 from realty_lake.sources.raw_zone import csv_line, land_files, scan_raw_zone
 from realty_lake.sources.tables import current_rows, current_rows_dated, file_in_zone, read_table
 from realty_lake.sources.zones import SHARED_FOLDERS, scan_trusted, write_trusted
@@ -130,6 +132,23 @@ def test_zones_keep_no_dictionary_of_values_that_hardly_repeat(spark, tmp_path):
     assert not columns["seller_cpf"].has_dictionary_page and columns["property_state_text"].has_dictionary_page
 
 
+def test_a_large_trusted_zone_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    raw, plans, write = str(tmp_path / "transactions"), [], zones._write_partitioned
+    rows = spark.range(60).select((F.col("id") % 3).cast("string").alias("file"), *[F.concat(F.lit("x / S"), F.col("id") % 2).alias(c) for c in RAW_COLUMNS])
+    land_files(rows.withColumn("file", F.concat(F.lit("2024-01-0"), F.col("file"), F.lit(".csv"))), raw)
+    monkeypatch.setattr(zones, "_write_partitioned", lambda df, root, key, writers=0: plans.append(writers) or write(df, root, key, writers))
+    shuffled = lake.build_trusted(spark, raw, str(tmp_path / "small")).collect()
+    monkeypatch.setattr(zones, "WRITER_BYTES", 1)
+    direct = lake.build_trusted(spark, raw, str(tmp_path / "large")).collect()
+    assert plans[0] == 0 and plans[1] == sum(p.stat().st_size for p in (tmp_path / "transactions").glob("*.csv"))
+    assert len(direct) == 60 and sorted(direct) == sorted(shuffled)
+
+
+def test_only_enough_text_for_all_cores_is_written_without_a_shuffle():
+    size = zones.WRITER_BYTES
+    assert [zones.direct_writers(n, 4) for n in (0, 4 * size - 1, 4 * size, 9 * size)] == [0, 0, 4, 9]
+
+
 def test_batch_dates_search_no_whole_path(spark):
     plan = plan_of(spark.range(1).select(batch_date(F.concat(F.lit("s3://x/batch=2024-02-03-1/part-"), F.col("id")))))
     assert "regexp_extract" not in plan.lower()
