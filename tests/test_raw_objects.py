@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from realty_lake.schemas import RAW_COLUMNS
 from realty_lake.streaming.raw_objects import raw_object_stream
-from realty_lake.streaming.trusted_log import read_trusted_log, start_trusted_log
+from realty_lake.streaming.trusted_log import WRITERS_PER_CORE, read_trusted_log, start_trusted_log
 
 
 def write(folder, name, number, modified, columns=RAW_COLUMNS):
@@ -45,3 +45,17 @@ def test_another_header_stops_the_stream(spark, tmp_path):
     query = start_trusted_log(raw_object_stream(spark, str(tmp_path / "raw")), str(tmp_path / "log"), str(tmp_path / "state"))
     with pytest.raises(StreamingQueryException, match="header"):
         query.awaitTermination()
+
+
+def test_many_small_objects_share_writers(spark, tmp_path):
+    writers = WRITERS_PER_CORE * spark.sparkContext.defaultParallelism
+    for i in range(writers + 5):
+        write(tmp_path / "raw", f"2024-03-01-{i:06}.csv", i, dt.datetime(2024, 1, 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")
+    try:
+        start_trusted_log(raw_object_stream(spark, str(tmp_path / "raw")), str(tmp_path / "log"), str(tmp_path / "state")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read_trusted_log(spark, str(tmp_path / "log")).count() == writers + 5
+    # Spark names files after the task that wrote them.
+    assert len({path.name.split("-")[1] for path in (tmp_path / "log").rglob("*.parquet")}) <= writers
