@@ -43,10 +43,13 @@ WRITER_BYTES = 128 << 20
 STATE_TEXT = "property_state_text"
 _SHARED_PREFIX = "_long_"
 # Columns in which nearly every sale has a value of its own: a dictionary of them takes time to
-# build and saves no space.
+# build and saves no space, and their least and greatest values, which take time too, let no reader skip a file.
 _DISTINCT_COLUMNS = ["_c0", *CPF_COLUMNS, *PHONE_COLUMNS, *NAME_COLUMNS, "property_address", "property_id", "person_id", "raw_name", "raw_phone"]
 # Write options of all Parquet tables that hold sales.
-STORAGE_OPTIONS = {"compression": "zstd", **{f"parquet.enable.dictionary#{c}": "false" for c in _DISTINCT_COLUMNS}}
+STORAGE_OPTIONS = {
+    "compression": "zstd",
+    **{f"{option}#{c}": "false" for option in ("parquet.enable.dictionary", "parquet.column.statistics.enabled") for c in _DISTINCT_COLUMNS},
+}
 
 
 def _folder_safe(c: Column) -> Column:

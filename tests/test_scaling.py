@@ -14,7 +14,7 @@ from realty_lake.jobs.sales import facts
 from realty_lake.functions import batch_date
 from realty_lake.operators import graph, model, people, properties, quality
 from realty_lake.plans import lake
-from realty_lake.schemas import RAW_COLUMNS, TRUSTED_COLUMNS
+from realty_lake.schemas import RAW_COLUMNS, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from realty_lake.sources import zones
 from realty_lake.sources.raw_zone import csv_line, land_files, scan_raw_zone
 from realty_lake.sources.tables import current_rows, current_rows_dated, file_in_zone, read_table
@@ -152,3 +152,12 @@ def test_only_enough_text_for_all_cores_is_written_without_a_shuffle():
 def test_batch_dates_search_no_whole_path(spark):
     plan = plan_of(spark.range(1).select(batch_date(F.concat(F.lit("s3://x/batch=2024-02-03-1/part-"), F.col("id")))))
     assert "regexp_extract" not in plan.lower()
+
+
+def test_trusted_files_hold_no_useless_statistics(spark, tmp_path):
+    write_trusted(spark.createDataFrame([["x"] * len(TRUSTED_COLUMNS)], TRUSTED_SCHEMA), str(tmp_path / "zone"))
+    (path,) = (tmp_path / "zone").rglob("*.parquet")
+    group = pq.ParquetFile(path).metadata.row_group(0)
+    columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+    measured = {c for c, stored in columns.items() if stored.statistics and stored.statistics.has_min_max}
+    assert "property_id" not in measured and "filepath" in measured
